@@ -510,7 +510,7 @@ def most_common_value_at_rank(df: DataFrame, column: str, values: list, top_n: i
 def multicolumn_sum_equal(df: DataFrame, columns: list[str], sum_total: float,
                           group_by: list[str] | None = None, row_condition=None) -> DataFrame:
     """Groups whose column totals do not add up to ``sum_total``."""
-    total = reduce(lambda a, b: a + b, [F.coalesce(F.sum(c), F.lit(0)) for c in columns])
+    total = reduce(lambda a, b: a + b, [F.sum(c) for c in columns])
     base = _filtered(df, row_condition)
     return (base.groupBy(*(group_by or [])).agg(total.alias("total"))
             .where(fails(F.col("total") == F.lit(sum_total))))
@@ -739,7 +739,7 @@ def within_n_moving_stdevs(df: DataFrame, column: str, date_column: str,
     series = df.groupBy(*groups, p.alias("period")).agg(F.sum(column).alias("total"))
     v = F.col("total")
     if take_logs:
-        v = F.when(v.isNull() | (v == 0), F.lit(0.0)).otherwise(F.try_ln(v) if hasattr(F, "try_ln") else F.ln(v))
+        v = F.when(v.isNull() | (v == 0), F.lit(0.0)).otherwise(F.ln(v))
     series = series.withColumn("v", v)
     order = Window.partitionBy(*groups).orderBy("period")
     if take_diffs:

@@ -118,4 +118,4 @@ def first_load(landing: DataFrame, window_hours: int = RELOAD_WINDOW_HOURS) -> D
 
 def file_day(source_file_col: str = "source_file"):
     """The ``YYYY-MM-DD`` day in a daily file's name, as a date."""
-    return F.to_date(F.regexp_extract(F.col(source_file_col), r"(\d{4}-\d{2}-\d{2})\.csv$", 1))
+    return F.try_to_date(F.regexp_extract(F.col(source_file_col), r"(\d{4}-\d{2}-\d{2})\.csv$", 1))
