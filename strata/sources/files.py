@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# CSV writers trim values by default; text must land exactly as it is.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.csv") -> DataFrame:
     """Every CSV file of a feed folder (and its subfolders) as one table.
 
@@ -46,6 +50,7 @@ def write_daily_drop(df: DataFrame, root: str, day: dt.date | None = None,
     (df.hint("rebalance", date_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)
+     .options(**_KEEP_SPACES)
      .partitionBy(date_col)
      .csv(root))
 
@@ -58,7 +63,7 @@ def read_daily_drops(spark: SparkSession, root: str, schema: T.StructType) -> Da
 
 def export_tsv(df: DataFrame, path: str) -> None:
     """Headerless tab-separated lines; NULL as an empty field."""
-    df.write.mode("overwrite").option("sep", "\t").option("header", False).csv(path)
+    df.write.mode("overwrite").option("sep", "\t").option("header", False).options(**_KEEP_SPACES).csv(path)
 
 
 def reload_tsv(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
