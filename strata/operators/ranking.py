@@ -24,6 +24,9 @@ def _as_col(c) -> Column:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    if not keys:
+        # Without keys the right side is a single global aggregate row.
+        return left.join(F.broadcast(right), how=how if how != "inner" else "cross")
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys])
@@ -96,7 +99,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                   .groupBy(*group_cols)
                   .agg(F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_lo"),
                        F.max(F.when(F.col("_rank") == hi, F.col("_v"))).alias("_hi"),
-                       F.first(frac).alias("_frac"))
+                       F.max(frac).alias("_frac"))
                   .select(*group_cols,
                           (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias(name)))
         picks.append(picked)
