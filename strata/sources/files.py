@@ -61,15 +61,20 @@ def read_daily_drops(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return df.select(*[f.name for f in schema.fields])
 
 
+# NULL marker of bulk-load text files, so NULL and empty text stay distinct.
+TSV_NULL = "\\N"
+
+
 def export_tsv(df: DataFrame, path: str) -> None:
-    """Headerless tab-separated lines; NULL as an empty field."""
-    df.write.mode("overwrite").option("sep", "\t").option("header", False).options(**_KEEP_SPACES).csv(path)
+    """Headerless tab-separated lines; NULL written as ``\\N``."""
+    (df.write.mode("overwrite").option("sep", "\t").option("header", False)
+     .option("nullValue", TSV_NULL).options(**_KEEP_SPACES).csv(path))
 
 
 def reload_tsv(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
     """Empty the target and bulk-load tab-separated lines into it by position."""
-    rows = spark.read.schema(schema).option("sep", "\t").option("header", False) \
-        .option("mode", "FAILFAST").csv(path)
+    rows = (spark.read.schema(schema).option("sep", "\t").option("header", False)
+            .option("nullValue", TSV_NULL).option("mode", "FAILFAST").csv(path))
     rows.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
