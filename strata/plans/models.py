@@ -171,12 +171,27 @@ def customer_asof_dates(changes: DataFrame, probes: DataFrame) -> DataFrame:
 def gender_asof(customers: DataFrame, probes: DataFrame) -> DataFrame:
     """Gender rows of the customer version in force on each probe day.
 
-    Output is keyed by (customerid, date) of the probe; a day with two rows of
-    the in-force version yields two rows.
+    One pass over the customers: each (customer, change date) becomes one
+    row holding that day's genders (a day has one or two rows, so the list
+    is tiny). Probe days are unioned in, and an ordered window per customer
+    carries the latest change forward. The window holds distinct days only,
+    so its size per customer is bounded by the calendar, not by the number
+    of loans. Output is keyed by the probe's (customerid, date); a version
+    with two rows yields two rows.
     """
-    asof = customer_asof_dates(customers, probes).where(F.col("asof_date").isNotNull())
-    versions = customers.select("customerid", F.col("date").alias("asof_date"), "gender")
-    return asof.join(versions, ["customerid", "asof_date"]).select("customerid", "date", "gender")
+    versions = (customers.groupBy("customerid", "date")
+                .agg(F.collect_list(F.struct("gender")).alias("_genders"))
+                .withColumn("_is_change", F.lit(1)))
+    p = (probes.select("customerid", "date").distinct()
+         .withColumn("_genders", F.lit(None).cast(versions.schema["_genders"].dataType))
+         .withColumn("_is_change", F.lit(0)))
+    w = (Window.partitionBy("customerid")
+         .orderBy(F.col("date"), F.col("_is_change").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = versions.unionByName(p).withColumn(
+        "_in_force", F.last("_genders", ignorenulls=True).over(w))
+    return (carried.where((F.col("_is_change") == 0) & F.col("_in_force").isNotNull())
+            .select("customerid", "date", F.inline("_in_force")))
 
 
 # ---------------------------------------------------------------- gold

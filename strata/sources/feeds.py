@@ -93,7 +93,12 @@ def current_load(landing: DataFrame, window_hours: int = RELOAD_WINDOW_HOURS) ->
     so its size is bounded by the number of days the feed covers (a century
     of files is under 40,000 rows). It is broadcast instead of shuffling the
     feed by file, which would put a whole (possibly hot) file in one task.
-    The record-id de-duplication then shuffles on a uniformly spread UUID.
+
+    Rows that share a ``record_id`` are exact copies (the loader re-emits a
+    row unchanged), so de-duplicating whole rows keeps one row per record.
+    Grouping on every column is a hash aggregate with map-side combining,
+    and because no column can be pruned from it, every consumer of the
+    current load shares one exchange instead of recomputing it.
     """
     cols = landing.columns
     latest = F.broadcast(file_latest_emission(landing))
@@ -101,7 +106,7 @@ def current_load(landing: DataFrame, window_hours: int = RELOAD_WINDOW_HOURS) ->
             .where(F.col("emitted_at") >
                    F.col("_file_latest") - F.make_interval(hours=F.lit(window_hours)))
             .select(*cols))
-    return kept.dropDuplicates(["record_id"])
+    return kept.distinct()
 
 
 def first_load(landing: DataFrame, window_hours: int = RELOAD_WINDOW_HOURS) -> DataFrame:
