@@ -120,7 +120,8 @@ def equal_expression(df: DataFrame, expression, compare_df: DataFrame | None = N
     if keys:
         joined = a.join(b, keys, "full")
     else:
-        joined = a.join(broadcast_if_small(b), how="inner")
+        # Two global aggregates: the compared value is a scalar subquery.
+        joined = a.select("*", b.select("compare_expression").scalar().alias("compare_expression"))
     av = F.coalesce(F.col("expression"), F.lit(0))
     bv = F.coalesce(F.col("compare_expression"), F.lit(0))
     diff = F.abs(av - bv)
@@ -585,9 +586,8 @@ def rowcount_comparison(df: DataFrame, compare_df: DataFrame) -> DataFrame:
 
     ``fewer_failures`` is the excess of A over B plus one (1 when equal), else 0.
     """
-    a = df.agg(F.count(F.lit(1)).alias("count_a"))
-    b = compare_df.agg(F.count(F.lit(1)).alias("count_b"))
-    both = a.join(F.broadcast(b), how="inner")
+    count_b = compare_df.select(F.count(F.lit(1))).scalar()
+    both = df.agg(F.count(F.lit(1)).alias("count_a")).select("count_a", count_b.alias("count_b"))
     return both.select(
         "count_a", "count_b",
         F.abs(F.col("count_a") - F.col("count_b")).alias("equal_failures"),
@@ -688,12 +688,12 @@ def data_for_every_n_datepart(df: DataFrame, date_col: str, date_part: str = "da
                      .alias("date_" + date_part)))
     seen = base.select(period.alias("_p")).distinct()
     if interval:
-        first = bounds.select(F.col("_s").alias("_first"))
-        spine = spine.join(F.broadcast(first), how="inner").withColumn(
-            "_bucket", F.floor(F.datediff(F.col("date_" + date_part), F.col("_first")) / interval))
-        seen = seen.join(F.broadcast(first), how="inner").withColumn(
-            "_bucket", F.floor(F.datediff(F.col("_p"), F.col("_first")) / interval)).select("_bucket").distinct()
-        gaps = spine.join(seen, "_bucket", "left_anti").drop("_bucket", "_first")
+        first = bounds.select("_s").scalar()
+        spine = spine.withColumn(
+            "_bucket", F.floor(F.datediff(F.col("date_" + date_part), first) / interval))
+        seen = seen.withColumn(
+            "_bucket", F.floor(F.datediff(F.col("_p"), first) / interval)).select("_bucket").distinct()
+        gaps = spine.join(seen, "_bucket", "left_anti").drop("_bucket")
     else:
         gaps = spine.join(seen, spine["date_" + date_part] == seen["_p"], "left_anti")
     if exclusion_condition is not None:

@@ -25,8 +25,9 @@ def _as_col(c) -> Column:
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     if not keys:
-        # Without keys the right side is a single global aggregate row.
-        return left.join(F.broadcast(right), how=how if how != "inner" else "cross")
+        # Without keys the right side is one global aggregate row: its values
+        # become scalar subqueries instead of a join.
+        return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys])

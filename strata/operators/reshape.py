@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.ranking import exact_quantiles
+from strata.operators.ranking import exact_quantiles, rank_within_groups
 
 _AGGS = {"sum": F.sum, "count": F.count, "avg": F.avg, "max": F.max, "min": F.min}
 _CMPS = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<>": lambda a, b: a != b,
@@ -169,11 +169,13 @@ def column_values(df: DataFrame, column: str, max_records: int | None = None,
     """
     freq = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
     order = [F.col(count_col).desc(), F.col(column).asc_nulls_last()]
-    ranked = freq.orderBy(*order)
-    if max_records is not None:
-        ranked = ranked.limit(max_records)
+    if max_records is None:
+        # Any number of distinct values: rank them range-partitioned.
+        ranked = rank_within_groups(freq, [], order, rank_col)
+        return ranked.select(F.col(rank_col).cast("int").alias(rank_col), column, count_col)
+    top = freq.orderBy(*order).limit(max_records)
     w = Window.orderBy(*order)
-    return ranked.select(F.row_number().over(w).cast("int").alias(rank_col), column, count_col)
+    return top.select(F.row_number().over(w).cast("int").alias(rank_col), column, count_col)
 
 
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
