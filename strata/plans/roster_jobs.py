@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.joins import anti_join_null_safe
+from strata.operators.ranking import with_previous
 from strata.session import new_run_dir
 from strata.sources import files as FS
 from strata.sources import roster as RO
@@ -64,3 +66,27 @@ def split_roster_by_position(spark: SparkSession, root: str) -> DataFrame:
                                    T.StructType([T.StructField("position", T.StringType())]))
     return (listed.join(counts, "position", "left")
             .select("position", F.coalesce("players", F.lit(0)).cast("bigint").alias("players")))
+
+
+def roster_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Players who joined or left each team between consecutive usable answers.
+
+    Answers of a team are ordered by request time (ties: response id); each
+    answer is compared with the one before it. A retried call that repeats a
+    body shows no change. The previous answer comes from a skew-safe rank, and
+    the comparisons are anti-joins on (answer, player).
+    """
+    answers = RO.usable_answers(_answers(spark, root)).select("team_id", "response_id", "requested_at")
+    pairs = with_previous(answers, ["team_id"], ["requested_at", "response_id"], ["response_id"]).where(
+        F.col("prev_response_id").isNotNull()).select("team_id", "response_id", "requested_at",
+                                                      "prev_response_id")
+    players = RO.flatten_roster(_answers(spark, root)).select("response_id", "player_id").distinct()
+    now = pairs.join(players, "response_id")
+    before = pairs.join(players.withColumnRenamed("response_id", "prev_response_id"), "prev_response_id")
+    key_now = players.select(F.col("response_id").alias("prev_response_id"), "player_id")
+    joined = anti_join_null_safe(now, key_now, ["prev_response_id", "player_id"]).withColumn(
+        "change", F.lit("joined"))
+    left = anti_join_null_safe(before, players, ["response_id", "player_id"]).withColumn(
+        "change", F.lit("left"))
+    cols = ["team_id", "response_id", "requested_at", "player_id", "change"]
+    return joined.select(*cols).unionByName(left.select(*cols))

@@ -51,3 +51,17 @@ SELECT photo,
        nullif(split_part(split_part(photo, 'size=', 2), '&', 1), '') AS param_size
 FROM s
 """
+
+ROSTER_CHANGES_SQL = _PLAYERS + """,
+a AS (SELECT team_id, response_id, requested_at,
+             lag(response_id) OVER (PARTITION BY team_id ORDER BY requested_at, response_id) AS prev_id FROM ok),
+pp AS (SELECT DISTINCT response_id, pl.id AS player_id FROM p)
+SELECT a.team_id, a.response_id, a.requested_at, x.player_id, 'joined' AS change
+FROM a JOIN pp x ON x.response_id = a.response_id
+WHERE a.prev_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pp y WHERE y.response_id = a.prev_id AND y.player_id IS NOT DISTINCT FROM x.player_id)
+UNION ALL
+SELECT a.team_id, a.response_id, a.requested_at, y.player_id, 'left'
+FROM a JOIN pp y ON y.response_id = a.prev_id
+WHERE NOT EXISTS (SELECT 1 FROM pp x WHERE x.response_id = a.response_id AND x.player_id IS NOT DISTINCT FROM y.player_id)
+"""

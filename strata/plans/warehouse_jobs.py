@@ -181,3 +181,64 @@ def reconcile_aggregates(spark: SparkSession, source_root: str, tolerance_percen
                                group_by=["date"], tolerance_percent=tolerance_percent)
     return diffs.select(F.col("col_1").alias("date"), F.col("expression").cast("double").alias("a"),
                         F.col("compare_expression").cast("double").alias("b"))
+
+
+def loan_exposure_by_risk(spark: SparkSession, source_root: str, start: dt.date = RANGE_START,
+                          end: dt.date = RANGE_END) -> DataFrame:
+    """Finance's risk view: per day and channel, loans of risky versus other customers.
+
+    Built on the enriched gold rows (loans with same-day drivers): loan count,
+    loan total and current-debt total for customers flagged risky (raw health
+    score below 100) and for the rest, with the risky share of the loan total.
+    """
+    feeds = W.load_feeds(spark, source_root)
+    enriched = W.enriched_range(feeds, start, end)
+    risky = F.col("isriskycustomer")
+    out = enriched.groupBy("date", "evaluationchannel").agg(
+        F.count_if(risky).alias("risky_loans"),
+        F.count_if(~risky).alias("other_loans"),
+        F.sum(F.when(risky, F.col("loanamount"))).alias("risky_amount"),
+        F.sum(F.when(~risky, F.col("loanamount"))).alias("other_amount"),
+        F.sum(F.when(risky, F.col("currentdebt"))).alias("risky_debt"),
+    )
+    return out.withColumn("risky_share", F.try_divide(
+        F.coalesce(F.col("risky_amount"), F.lit(0.0)),
+        F.coalesce(F.col("risky_amount"), F.lit(0.0)) + F.coalesce(F.col("other_amount"), F.lit(0.0))))
+
+
+def late_line_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per feed and file day: lines, late lines and the largest lateness in days.
+
+    A line is late when its business date is before the day of the file that
+    carried it; such lines are only picked up by re-running their own date,
+    so this sizes the re-runs a load needs. Counts use each feed's current load.
+    """
+    from strata.sources.feeds import file_day
+    parts = []
+    for feed in ("customer_cdc", "customer_drivers", "loan_trx"):
+        rows = _feed(spark, source_root, feed).select("date", file_day().alias("file_day"))
+        lateness = F.datediff(F.col("file_day"), F.col("date"))
+        parts.append(rows.groupBy("file_day").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(lateness > 0).alias("late_lines"),
+            F.coalesce(F.max(F.when(lateness > 0, lateness)), F.lit(0)).alias("max_days_late"),
+        ).select(F.lit(feed).alias("feed"), "file_day", "lines", "late_lines", "max_days_late"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def customer_history_scd2(spark: SparkSession, source_root: str) -> DataFrame:
+    """Type-2 customer history: every customer version with its validity range.
+
+    One row per current-load customer row: the version's attributes, valid
+    from its change date to the customer's next change date (exclusive),
+    ``is_current`` for the latest version. Gold rows of any past day can be
+    rebuilt from it with an equi-join on the version in force.
+    """
+    customers = M.bronze_customer_cdc(_feed(spark, source_root, "customer_cdc"))
+    dates = customers.select("customerid", "date").distinct()
+    w = Window.partitionBy("customerid").orderBy("date")
+    ranges = dates.withColumn("valid_to", F.lead("date").over(w))
+    return (customers.join(ranges, ["customerid", "date"])
+            .select("customerid", F.col("date").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"),
+                    "firstname", "lastname", "phone", "email", "gender", "address", "is_active"))

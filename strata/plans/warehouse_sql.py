@@ -187,3 +187,39 @@ UNION ALL SELECT 'loan_transactions_w_drivers', 'customerid', 'not_null', (SELEC
 SELECT table_name, column_name, test, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM t
 """
+
+LOAN_EXPOSURE_BY_RISK_SQL = f"""
+SELECT date, evaluationchannel,
+       count(*) FILTER (WHERE isriskycustomer) AS risky_loans,
+       count(*) FILTER (WHERE NOT isriskycustomer) AS other_loans,
+       sum(loanamount) FILTER (WHERE isriskycustomer) AS risky_amount,
+       sum(loanamount) FILTER (WHERE NOT isriskycustomer) AS other_amount,
+       sum(currentdebt) FILTER (WHERE isriskycustomer) AS risky_debt,
+       coalesce(sum(loanamount) FILTER (WHERE isriskycustomer), 0)
+         / nullif(coalesce(sum(loanamount) FILTER (WHERE isriskycustomer), 0)
+                  + coalesce(sum(loanamount) FILTER (WHERE NOT isriskycustomer), 0), 0) AS risky_share
+FROM ({ENRICHED_LOANS_SQL}) e
+GROUP BY ALL
+"""
+
+LATE_LINE_REPORT_SQL = f"""
+WITH {CURRENT_LOAD_CTES},
+u AS (
+  SELECT 'customer_cdc' AS feed, date, source_file FROM cus_cur
+  UNION ALL SELECT 'customer_drivers', date, source_file FROM drv_cur
+  UNION ALL SELECT 'loan_trx', date, source_file FROM loan_cur),
+d AS (SELECT feed, date,
+             TRY_CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.csv$', 1) AS DATE) AS file_day FROM u)
+SELECT feed, file_day, count(*) AS lines, count(*) FILTER (WHERE file_day - date > 0) AS late_lines,
+       coalesce(max(file_day - date) FILTER (WHERE file_day - date > 0), 0) AS max_days_late
+FROM d GROUP BY ALL
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+WITH {CURRENT_LOAD_CTES},
+d AS (SELECT DISTINCT customerId, date FROM cus_cur),
+r AS (SELECT customerId, date, lead(date) OVER (PARTITION BY customerId ORDER BY date) AS valid_to FROM d)
+SELECT c.customerId AS customerid, c.date AS valid_from, r.valid_to, r.valid_to IS NULL AS is_current,
+       firstName AS firstname, lastName AS lastname, phone, email, gender, address, is_active
+FROM cus_cur c JOIN r ON r.customerId = c.customerId AND r.date = c.date
+"""
