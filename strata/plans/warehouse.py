@@ -94,8 +94,11 @@ def warehouse_checks(spark: SparkSession, warehouse: str, run_at: dt.datetime |
     """Run the fifteen column tests, append them to the results table, return them."""
     results = run_checks(warehouse_tables(spark, warehouse), WAREHOUSE_SUITE).select(
         "table_name", "column_name", "test", "failures", "status")
-    append_results(spark, results, _p(warehouse, CHECK_RESULTS), run_at)
-    return results
+    stamp = run_at or dt.datetime.now()
+    table = append_results(spark, results, _p(warehouse, CHECK_RESULTS), stamp)
+    # Return this run's rows as written, so the suite is evaluated once.
+    return (table.where(F.col("run_at") == F.lit(stamp).cast("timestamp_ntz"))
+            .select("table_name", "column_name", "test", "failures", "status"))
 
 
 def run_day(spark: SparkSession, feeds: Feeds, day: dt.date, warehouse: str,
