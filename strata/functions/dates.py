@@ -140,6 +140,24 @@ def date_part(datepart: str, column) -> Column:
 
 # ---------------------------------------------------------------- relative periods
 
+def now(tz: str | None = None, as_of=None) -> Column:
+    """Current wall-clock time in ``tz`` (UTC when none), or the given as-of time."""
+    base = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), base) if tz else base
+
+
+def current_timestamp_in_utc() -> Column:
+    return F.localtimestamp()
+
+
+def day_of_month(column) -> Column:
+    return F.dayofmonth(_c(column).cast("date"))
+
+
+def day_of_year(column) -> Column:
+    return F.dayofyear(_c(column).cast("date"))
+
+
 def today(as_of=None) -> Column:
     """The as-of date (a literal), or the current date when none is given."""
     return F.lit(as_of).cast("date") if as_of is not None else F.current_date()
@@ -197,8 +215,8 @@ def next_month_number(as_of=None) -> Column:
 
 def periods_since(column, period_name: str = "day", as_of=None) -> Column:
     """Age of a row in boundaries crossed up to the as-of time."""
-    now = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
-    return datediff(column, now, period_name)
+    current = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    return datediff(column, current, period_name)
 
 
 # ---------------------------------------------------------------- table jobs

@@ -132,6 +132,15 @@ def equal_expression(df: DataFrame, expression, compare_df: DataFrame | None = N
     return joined.select(*keys, av.alias("expression"), bv.alias("compare_expression")).where(bad)
 
 
+def table_aggregation_equal_other_table(df: DataFrame, expression, compare_df: DataFrame,
+                                        compare_expression=None, group_by=None, compare_group_by=None,
+                                        row_condition=None, compare_row_condition=None,
+                                        tolerance: float = 0.0, tolerance_percent: float | None = None) -> DataFrame:
+    """An aggregate of one table equals that of another, per group."""
+    return equal_expression(df, expression, compare_df, compare_expression, group_by, compare_group_by,
+                            row_condition, compare_row_condition, tolerance, tolerance_percent)
+
+
 # ----------------------------------------------------------- keys and nulls
 
 def unique(df: DataFrame, column: str, row_condition=None) -> DataFrame:
@@ -761,6 +770,36 @@ def within_n_moving_stdevs(df: DataFrame, column: str, date_column: str,
 
 # ----------------------------------------------------------- schema contract
 
+def columns_match_set(schema: DataFrame, table: str, column_list: list[str],
+                      ordered: bool = False) -> DataFrame:
+    """Columns present on one side only (or, ordered, at a different position).
+
+    ``schema`` is :func:`schema_table` output; names compare upper-cased.
+    Output: table_name, column_name, issue.
+    """
+    spark = schema.sparkSession
+    have = (schema.where(F.col("table_name") == table)
+            .select(F.upper("column_name").alias("name"), "ordinal"))
+    want = spark.createDataFrame([(c.upper(), i + 1) for i, c in enumerate(column_list)],
+                                 "name string, want_ordinal int")
+    keys = ["name"]
+    joined = have.join(want, keys, "full")
+    issue = (F.when(F.col("ordinal").isNull(), F.lit("missing"))
+             .when(F.col("want_ordinal").isNull(), F.lit("unexpected")))
+    if ordered:
+        issue = issue.when(F.col("ordinal") != F.col("want_ordinal"), F.lit("wrong position"))
+    return joined.select(F.lit(table).alias("table_name"), F.col("name").alias("column_name"),
+                         issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def column_count_equal_other_table(schema: DataFrame, table: str, compare_table: str) -> DataFrame:
+    """One row when two tables have different column counts."""
+    counts = schema.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
+    a = counts.where(F.col("table_name") == table).select(F.col("n").alias("n_a"))
+    b = counts.where(F.col("table_name") == compare_table).select("n").scalar()
+    return a.select("n_a", b.alias("n_b")).where(F.col("n_a") != F.col("n_b"))
+
+
 def schema_table(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, ordinal, column_name, data_type) for every table's columns."""
     spark = next(iter(tables.values())).sparkSession

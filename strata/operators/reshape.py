@@ -113,9 +113,15 @@ def union_relations(relations: dict[str, DataFrame], column_override: dict | Non
 
 
 def _like_to_regex(pattern: str) -> str:
-    out = []
+    out, escaped = [], False
     for ch in pattern:
-        out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+        if escaped:
+            out.append(re.escape(ch))
+            escaped = False
+        elif ch == "\\":
+            escaped = True
+        else:
+            out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
     return "^" + "".join(out) + "$"
 
 
@@ -144,6 +150,14 @@ def relations_by_pattern(spark: SparkSession, table_pattern: str, exclude: str =
                            source_column_name=source_column_name)
 
 
+def relations_by_prefix(spark: SparkSession, prefix: str, exclude: str = "",
+                        schema: str | None = None,
+                        source_column_name: str = "_source_relation") -> DataFrame:
+    """Union of every catalog table whose name starts with ``prefix`` (case-insensitive)."""
+    escaped = prefix.replace("%", "\\%").replace("_", "\\_")
+    return relations_by_pattern(spark, escaped + "%", exclude, schema, source_column_name)
+
+
 def star(df: DataFrame, except_: list[str] | None = None, prefix: str = "", suffix: str = "",
          relation_alias: str | None = None) -> DataFrame:
     """All columns but ``except_`` (case-insensitive), renamed prefix + name + suffix."""
@@ -152,6 +166,13 @@ def star(df: DataFrame, except_: list[str] | None = None, prefix: str = "", suff
     return df.select(*[src(c).alias(f"{prefix}{c}{suffix}") for c in df.columns if c.lower() not in drop])
 
 
+def nullcheck(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The listed string columns with exactly '' turned into NULL."""
+    wanted = {c.lower() for c in columns}
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c.lower() in wanted else F.col(c)
+                       for c in df.columns])
+
+
 def nullcheck_table(df: DataFrame) -> DataFrame:
     """Every string column with exactly '' turned into NULL; other columns unchanged."""
     return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
@@ -160,7 +181,8 @@ def nullcheck_table(df: DataFrame) -> DataFrame:
 
 
 def column_values(df: DataFrame, column: str, max_records: int | None = None,
-                  rank_col: str = "rank_no", count_col: str = "row_count") -> DataFrame:
+                  rank_col: str = "rank_no", count_col: str = "row_count",
+                  default: list | None = None) -> DataFrame:
     """Distinct values (NULL included) with counts, most frequent first.
 
     Ties go to the smaller value, NULL last. Counting is a partial
@@ -168,6 +190,14 @@ def column_values(df: DataFrame, column: str, max_records: int | None = None,
     keeps the top k.
     """
     freq = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
+    if default is not None:
+        # When the column has no values at all, the defaults stand in (count 0).
+        empty = df.limit(1).count() == 0
+        if empty:
+            dtype = df.schema[column].dataType
+            freq = df.sparkSession.createDataFrame(
+                [(v, 0) for v in default],
+                T.StructType([T.StructField(column, dtype), T.StructField(count_col, T.LongType())]))
     order = [F.col(count_col).desc(), F.col(column).asc_nulls_last()]
     if max_records is None:
         # Any number of distinct values: rank them range-partitioned.
@@ -195,6 +225,12 @@ def key_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def hash_value(column) -> Column:
+    """MD5 of one value as text; NULL for NULL."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.md5(c.cast("string"))
+
+
 def surrogate_key(df: DataFrame, fields: list[str], name: str = "surrogate_key") -> DataFrame:
     """Add an MD5 key of the fields as text, NULL as '', joined with '-'."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -207,6 +243,24 @@ def percentiles(df: DataFrame, group_by: list[str], column: str, quantiles: dict
     return exact_quantiles(df, group_by, column, quantiles)
 
 
+def with_group_quantile(df: DataFrame, partition_by: list[str], column: str, quantile: float,
+                        name: str = "quantile") -> DataFrame:
+    """Each row with the exact interpolated quantile of its partition (a window form).
+
+    The quantile is computed per partition with the skew-safe ranking and
+    joined back on the partition keys (NULL keys match), so no partition is
+    sorted inside one task.
+    """
+    from strata.operators.ranking import _null_safe_join
+    q = exact_quantiles(df, partition_by, column, {name: quantile})
+    return _null_safe_join(df, q, partition_by, "left")
+
+
+def median(df: DataFrame, group_by: list[str], column: str) -> DataFrame:
+    """Exact median per group."""
+    return exact_quantiles(df, group_by, column, {"median": 0.5})
+
+
 def approximate_percentiles(df: DataFrame, group_by: list[str], column: str,
                             quantiles: dict[str, float], accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles per group with a bounded-memory sketch.

@@ -110,6 +110,10 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
             df = df.where(F.expr(check.where) if isinstance(check.where, str) else check.where)
         if check.test in _GROUPED:
             violations = _GROUPED[check.test](df, check.column, check.params)
+        elif callable(getattr(C, check.test, None)):
+            # Any check of the library by name: (table, column, **params) -> violations.
+            fn = getattr(C, check.test)
+            violations = fn(df, check.column, **check.params) if check.column else fn(df, **check.params)
         else:
             raise ValueError(f"unknown test: {check.test}")
         calc = check.fail_calc if check.fail_calc is not None else F.count(F.lit(1))

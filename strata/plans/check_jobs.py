@@ -361,7 +361,9 @@ def audit_schemas(spark: SparkSession, root: str, contract: dict | None = None)
     rule is a join or aggregate over it, so adding tables adds rows, not code.
     """
     contract = contract or FEED_CONTRACT
-    tables = {name: _t(spark, root, name) for name in contract}
+    names = set(contract) | {spec["count_equal_table"] for spec in contract.values()
+                             if "count_equal_table" in spec}
+    tables = {name: _t(spark, root, name) for name in sorted(names)}
     cols = C.schema_table(tables).withColumn("upper_name", F.upper("column_name"))
     rules = []
     for table, spec in contract.items():
@@ -387,6 +389,19 @@ def audit_schemas(spark: SparkSession, root: str, contract: dict | None = None)
             rules.append(t.where((F.col("upper_name") == name) & ~F.col("data_type").isin(allowed)).select(
                 "table_name", F.lit("expect_column_values_to_be_in_type_list").alias("rule"),
                 F.concat(F.col("column_name"), F.lit(" has type "), F.col("data_type")).alias("detail")))
+        for key, ordered in (("match_set", False), ("match_ordered", True)):
+            if key in spec:
+                rules.append(C.columns_match_set(cols, table, spec[key], ordered).select(
+                    "table_name",
+                    F.lit("expect_table_columns_to_match_ordered_list" if ordered
+                          else "expect_table_columns_to_match_set").alias("rule"),
+                    F.concat_ws(" ", "column_name", "issue").alias("detail")))
+        if "count_equal_table" in spec:
+            other = spec["count_equal_table"]
+            rules.append(C.column_count_equal_other_table(cols, table, other).select(
+                F.lit(table).alias("table_name"),
+                F.lit("expect_table_column_count_to_equal_other_table").alias("rule"),
+                F.format_string(f"%d columns, {other} has %d", "n_a", "n_b").alias("detail")))
         counts = t.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
         if "count_equal" in spec:
             rules.append(counts.where(F.col("n") != spec["count_equal"]).select(

@@ -151,3 +151,29 @@ def test_column_values_ranks_nulls_last_on_ties(spark):
     df = spark.createDataFrame([("a",), (None,), ("b",), ("b",)], "c string")
     got = [(r.rank_no, r.c, r.row_count) for r in R.column_values(df, "c").collect()]
     assert got == [(1, "b", 2), (2, "a", 1), (3, None, 1)]
+
+
+def test_prefix_union_and_column_nullcheck(spark):
+    a = spark.createDataFrame([(1, "")], "id int, s string")
+    b = spark.createDataFrame([(2, "x")], "id int, s string")
+    a.createOrReplaceTempView("events_2024_01")
+    b.createOrReplaceTempView("events_2024_02")
+    spark.createDataFrame([(3, "y")], "id int, s string").createOrReplaceTempView("eventsx")
+    u = R.relations_by_prefix(spark, "EVENTS_", exclude="%02")
+    assert [(r._source_relation, r.id) for r in u.collect()] == [("events_2024_01", 1)]
+    assert R.nullcheck(a, ["S"]).first().s is None
+
+
+def test_group_quantile_window_form_and_default_values(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 5.0)], "g string, v double")
+    got = sorted((r.g or "", r.v, r.quantile) for r in R.with_group_quantile(df, ["g"], "v", 0.5).collect())
+    assert got == [("", 5.0, 5.0), ("a", 1.0, 2.0), ("a", 3.0, 2.0)]
+    empty = spark.createDataFrame([], "c string")
+    vals = R.column_values(empty, "c", default=["n/a"]).collect()
+    assert [(r.c, r.row_count) for r in vals] == [("n/a", 0)]
+    assert df.select(R.hash_value("g").alias("h")).collect()[2].h is None
+
+
+def test_now_in_zone_is_a_wall_clock(spark):
+    r = spark.range(1).select(D.now("America/Los_Angeles", dt.datetime(2021, 6, 7, 14, 35, 20)).alias("t")).first()
+    assert r.t == dt.datetime(2021, 6, 7, 7, 35, 20)

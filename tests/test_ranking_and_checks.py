@@ -160,3 +160,26 @@ def test_date_gaps_and_freshness(spark):
     assert C.recency(ts, "t", "day", 1, dt.datetime(2024, 1, 2)).first().passed is True
     assert C.recency(ts.limit(0), "t", "day", 1, dt.datetime(2024, 1, 2)).first().passed is True
     assert C.recent_data(ts.limit(0), "t", "day", 1, dt.datetime(2024, 1, 2)).first().passed is False
+
+
+def test_suite_runs_library_checks_by_name_with_thresholds(spark):
+    from strata.operators.suite import Check, run_checks
+    df = _data(spark)
+    suite = [Check("t", "a", "not_null"),
+             Check("t", "s", "consistent_casing", severity="warn"),
+             Check("t", "b", "between", {"min_value": 0.5}, warn_if=">0", error_if=">1"),
+             Check("t", "a", "unique", where="idx > 1"),
+             Check("t", None, "row_count_equal", {"value": 4})]
+    got = [(r.test, r.failures, r.status) for r in run_checks({"t": df}, suite).collect()]
+    assert got == [("not_null", 1, "fail"), ("consistent_casing", 1, "warn"), ("between", 1, "warn"),
+                   ("unique", 0, "pass"), ("row_count_equal", 0, "pass")]
+
+
+def test_schema_rules(spark):
+    t = spark.createDataFrame([(1, "x")], "id int, name string")
+    u = spark.createDataFrame([(1,)], "id int")
+    schema = C.schema_table({"t": t, "u": u})
+    got = sorted((r.column_name, r.issue) for r in C.columns_match_set(schema, "t", ["name", "ID"], True).collect())
+    assert got == [("ID", "wrong position"), ("NAME", "wrong position")]
+    assert C.columns_match_set(schema, "t", ["name", "id"]).count() == 0
+    assert C.column_count_equal_other_table(schema, "t", "u").count() == 1
