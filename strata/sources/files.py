@@ -37,6 +37,18 @@ def land(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def land_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+              num_partitions: int = 8) -> None:
+    """Replace a landing table in an external database over JDBC (full refresh).
+
+    At most ``num_partitions`` connections write in parallel, so a large
+    DataFrame does not open one connection per Spark partition.
+    """
+    (df.coalesce(num_partitions).write.mode("overwrite")
+     .option("truncate", True)
+     .jdbc(url, table, properties=properties or {}))
+
+
 def write_daily_drop(df: DataFrame, root: str, day: dt.date | None = None,
                      date_col: str = "date") -> None:
     """Write a day's extract (or several days) to the raw zone as CSV.
