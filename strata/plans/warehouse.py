@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.suite import Check, append_results, run_checks
-from strata.operators.upsert import overwrite, read_table, upsert
+from strata.operators.upsert import guard_schema, overwrite, read_table, upsert
 from strata.plans import models as M
+from strata.session import path_exists
 from strata.sources.feeds import current_load, read_table as read_source
 
 SILVER_CUSTOMERS = "silver/customer_information"
@@ -108,12 +109,21 @@ def run_day(spark: SparkSession, feeds: Feeds, day: dt.date, warehouse: str,
     Gold takes gender from the customer table as it stands after this day's
     upsert. Returns the day's rows of each table.
     """
-    customers = upsert(spark, M.customer_batch(feeds.customers, day),
-                       _p(warehouse, SILVER_CUSTOMERS), M.CUSTOMER_KEY)
-    drivers = upsert(spark, M.clean_drivers(feeds.drivers, day),
-                     _p(warehouse, SILVER_DRIVERS), M.DRIVER_KEY, partition_by="date")
-    loans = upsert(spark, M.clean_loans(feeds.loans, day),
-                   _p(warehouse, SILVER_LOANS), M.LOAN_KEY, partition_by="date")
+    customer_batch = M.customer_batch(feeds.customers, day)
+    driver_batch = M.clean_drivers(feeds.drivers, day)
+    loan_batch = M.clean_loans(feeds.loans, day)
+    # Every batch schema is checked against its existing target before the
+    # first write, so a drifting feed leaves all tables of the day untouched.
+    gold_batch = M.enrich_loans(loan_batch, driver_batch,
+                                customer_batch.select(F.lit(day).alias("date"), "customerid", "gender"))
+    for table, batch in ((SILVER_CUSTOMERS, customer_batch), (SILVER_DRIVERS, driver_batch),
+                         (SILVER_LOANS, loan_batch), (GOLD_ENRICHED, gold_batch),
+                         (GOLD_AGG, M.aggregate_loans(gold_batch))):
+        if path_exists(spark, _p(warehouse, table)):
+            guard_schema(spark.read.parquet(_p(warehouse, table)).schema, batch.schema)
+    customers = upsert(spark, customer_batch, _p(warehouse, SILVER_CUSTOMERS), M.CUSTOMER_KEY)
+    drivers = upsert(spark, driver_batch, _p(warehouse, SILVER_DRIVERS), M.DRIVER_KEY, partition_by="date")
+    loans = upsert(spark, loan_batch, _p(warehouse, SILVER_LOANS), M.LOAN_KEY, partition_by="date")
     day_loans = loans.where(F.col("date") == F.lit(day))
     day_drivers = drivers.where(F.col("date") == F.lit(day))
     genders = customers.select(F.lit(day).alias("date"), "customerid", "gender")

@@ -175,3 +175,16 @@ def test_upsert_accepts_reordered_and_differently_cased_columns(spark):
     batch = batch.select("V", "K", batch.P.cast("int").alias("P"), "DATE")
     got = upsert(spark, batch, path, ["date", "k", "p"])
     assert [r.v for r in got.collect()] == [3.0]
+
+
+def test_daily_run_refuses_drift_before_any_write(spark):
+    feeds = _sample_feeds(spark)
+    wh = new_run_dir(spark, "test_run_drift")
+    W.run_day(spark, feeds, D1, wh, check=False)
+    before = spark.read.parquet(f"{wh}/{W.SILVER_CUSTOMERS}").count()
+    drifted = W.Feeds(customers=feeds.customers, drivers=feeds.drivers,
+                      loans=feeds.loans.withColumn("paymentperiod", feeds.loans.paymentperiod.cast("string")))
+    with pytest.raises(SchemaDriftError):
+        W.run_day(spark, drifted, D2, wh, check=False)
+    assert spark.read.parquet(f"{wh}/{W.SILVER_CUSTOMERS}").count() == before
+    assert spark.read.parquet(f"{wh}/{W.SILVER_CUSTOMERS}").where(f"date = '{D2}'").count() == 0
