@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import broadcast_if_small
 from strata.operators.ranking import exact_quantiles, with_previous
 
 
