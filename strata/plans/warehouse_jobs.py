@@ -242,3 +242,37 @@ def customer_history_scd2(spark: SparkSession, source_root: str) -> DataFrame:
             .select("customerid", F.col("date").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"),
                     "firstname", "lastname", "phone", "email", "gender", "address", "is_active"))
+
+
+def driver_coverage_gaps(spark: SparkSession, source_root: str, start: dt.date = RANGE_START,
+                         end: dt.date = RANGE_END) -> DataFrame:
+    """Loans that gold leaves out because their customer has no driver line that day.
+
+    Per day and channel: the number and total amount of current-load loans
+    with no same-day driver row (keys compared as exact text), so Finance can
+    see what the inner join to the drivers drops.
+    """
+    feeds = W.load_feeds(spark, source_root)
+    loans = M.clean_loans(feeds.loans, start=start, end=end)
+    drivers = M.clean_drivers(feeds.drivers, start=start, end=end).select("date", "customerid").distinct()
+    missing = loans.join(drivers, ["date", "customerid"], "left_anti")
+    return missing.groupBy("date", "evaluationchannel").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("loanamount").alias("amount"))
+
+
+def loan_rate_outliers(spark: SparkSession, source_root: str, tolerance: float = 0.5) -> DataFrame:
+    """Loan lines whose rate is far from the median rate of their period and channel.
+
+    The median is exact (interpolated) per (paymentPeriod, evaluationChannel),
+    NULL groups included, computed with the skew-safe ranking; a line is an
+    outlier when its rate differs from that median by more than ``tolerance``
+    times the median. Lines or groups without a rate are not flagged.
+    """
+    from strata.operators.reshape import with_group_quantile
+    loans = _feed(spark, source_root, "loan_trx", current=False).select(
+        "record_id", "paymentPeriod", "evaluationChannel", "interest_rate")
+    scored = with_group_quantile(loans, ["paymentPeriod", "evaluationChannel"], "interest_rate", 0.5,
+                                 "median_rate")
+    deviation = F.abs(F.col("interest_rate") - F.col("median_rate"))
+    return (scored.where(deviation > F.lit(tolerance) * F.col("median_rate"))
+            .select("record_id", "paymentPeriod", "evaluationChannel", "interest_rate", "median_rate"))

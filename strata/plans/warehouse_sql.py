@@ -223,3 +223,21 @@ SELECT c.customerId AS customerid, c.date AS valid_from, r.valid_to, r.valid_to
        firstName AS firstname, lastName AS lastname, phone, email, gender, address, is_active
 FROM cus_cur c JOIN r ON r.customerId = c.customerId AND r.date = c.date
 """
+
+DRIVER_COVERAGE_GAPS_SQL = f"""
+WITH {CURRENT_LOAD_CTES}, {_CLEAN_DRIVERS}, {_CLEAN_LOANS}
+SELECT l.date, l.evaluationchannel, count(*) AS loans, sum(l.loanamount) AS amount
+FROM loans l
+WHERE l.date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+  AND NOT EXISTS (SELECT 1 FROM drv d WHERE d.date = l.date AND d.customerid = l.customerid)
+GROUP BY ALL
+"""
+
+LOAN_RATE_OUTLIERS_SQL = """
+WITH m AS (SELECT paymentPeriod, evaluationChannel, quantile_cont(interest_rate, 0.5) AS median_rate
+           FROM loan_trx GROUP BY ALL)
+SELECT l.record_id, l.paymentPeriod, l.evaluationChannel, l.interest_rate, m.median_rate
+FROM loan_trx l JOIN m ON l.paymentPeriod IS NOT DISTINCT FROM m.paymentPeriod
+                     AND l.evaluationChannel IS NOT DISTINCT FROM m.evaluationChannel
+WHERE abs(l.interest_rate - m.median_rate) > 0.5 * m.median_rate
+"""
