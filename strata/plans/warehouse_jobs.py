@@ -276,3 +276,27 @@ def loan_rate_outliers(spark: SparkSession, source_root: str, tolerance: float =
     deviation = F.abs(F.col("interest_rate") - F.col("median_rate"))
     return (scored.where(deviation > F.lit(tolerance) * F.col("median_rate"))
             .select("record_id", "paymentPeriod", "evaluationChannel", "interest_rate", "median_rate"))
+
+
+def file_load_timeline(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per feed and daily file, every load: when it ran, its rows, and which is current.
+
+    A file loaded twice shows two loads; the current one (the latest) is the
+    load the warehouse reads. Rows re-emitted unchanged count in ``rows`` and
+    once in ``records``. The three feeds are numbered in one pass.
+    """
+    from strata.sources.feeds import number_loads
+    cols = ["source_file", "emitted_at", "record_id"]
+    rows = None
+    for feed in ("customer_cdc", "customer_drivers", "loan_trx"):
+        part = _feed(spark, source_root, feed, current=False).select(F.lit(feed).alias("feed"), *cols)
+        rows = part if rows is None else rows.unionByName(part)
+    loads = number_loads(rows, file_cols=("feed", "source_file"))
+    per_load = loads.groupBy("feed", "source_file", "load_no").agg(
+        F.min("emitted_at").alias("first_emitted"), F.max("emitted_at").alias("last_emitted"),
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("record_id").alias("records"))
+    # One row per daily file of each feed: bounded by the calendar.
+    latest = per_load.groupBy("feed", "source_file").agg(F.max("load_no").alias("_last"))
+    return per_load.join(F.broadcast(latest), ["feed", "source_file"]).select(
+        "feed", "source_file", "load_no", "first_emitted", "last_emitted", "rows", "records",
+        (F.col("load_no") == F.col("_last")).alias("is_current"))

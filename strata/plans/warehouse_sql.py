@@ -241,3 +241,20 @@ FROM loan_trx l JOIN m ON l.paymentPeriod IS NOT DISTINCT FROM m.paymentPeriod
                      AND l.evaluationChannel IS NOT DISTINCT FROM m.evaluationChannel
 WHERE abs(l.interest_rate - m.median_rate) > 0.5 * m.median_rate
 """
+
+FILE_LOAD_TIMELINE_SQL = """
+WITH u AS (
+  SELECT 'customer_cdc' AS feed, source_file, emitted_at, record_id FROM customer_cdc
+  UNION ALL SELECT 'customer_drivers', source_file, emitted_at, record_id FROM customer_drivers
+  UNION ALL SELECT 'loan_trx', source_file, emitted_at, record_id FROM loan_trx),
+g AS (SELECT *, CASE WHEN emitted_at > lag(emitted_at) OVER w + INTERVAL 12 HOUR
+                     OR lag(emitted_at) OVER w IS NULL THEN 1 ELSE 0 END AS brk
+      FROM u WINDOW w AS (PARTITION BY feed, source_file ORDER BY emitted_at, record_id)),
+n AS (SELECT *, sum(brk) OVER (PARTITION BY feed, source_file ORDER BY emitted_at, record_id
+                               ROWS UNBOUNDED PRECEDING) AS load_no FROM g),
+l AS (SELECT feed, source_file, load_no, min(emitted_at) AS first_emitted, max(emitted_at) AS last_emitted,
+             count(*) AS rows, count(DISTINCT record_id) AS records FROM n GROUP BY ALL)
+SELECT feed, source_file, CAST(load_no AS INTEGER) AS load_no, first_emitted, last_emitted, rows, records,
+       load_no = max(load_no) OVER (PARTITION BY feed, source_file) AS is_current
+FROM l
+"""
