@@ -714,12 +714,11 @@ def within_n_stdevs(df: DataFrame, column: str, group_by: list[str] | None = Non
                     sigma_threshold: float = 3) -> DataFrame:
     """Groups whose sum lies more than ``sigma`` sample deviations from the mean sum.
 
-    The mean and deviation are scalar subqueries over the per-group sums.
+    The mean and deviation come from one scalar subquery over the per-group sums.
     """
     sums = df.groupBy(*(group_by or [])).agg(F.sum(column).alias("s"))
-    mean = sums.select(F.avg("s")).scalar()
-    sd = sums.select(F.stddev_samp("s")).scalar()
-    z = F.try_divide(F.col("s") - mean, sd)
+    stats = sums.select(F.struct(F.avg("s").alias("mean"), F.stddev_samp("s").alias("sd"))).scalar()
+    z = F.try_divide(F.col("s") - stats["mean"], stats["sd"])
     return sums.withColumn("z", z).where(F.abs(F.col("z")) > F.lit(sigma_threshold))
 
 

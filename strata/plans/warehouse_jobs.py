@@ -18,7 +18,8 @@ from strata.operators.upsert import upsert
 from strata.plans import models as M
 from strata.plans import warehouse as W
 from strata.session import new_run_dir
-from strata.sources.feeds import current_load, read_table as read_source
+from strata.operators.reshape import with_group_quantile
+from strata.sources.feeds import current_load, file_day, number_loads, read_table as read_source
 
 # Business calendar of the landing data and the day the single-day jobs run.
 RANGE_START = dt.date(2024, 1, 1)
@@ -213,7 +214,6 @@ def late_line_report(spark: SparkSession, source_root: str) -> DataFrame:
     carried it; such lines are only picked up by re-running their own date,
     so this sizes the re-runs a load needs. Counts use each feed's current load.
     """
-    from strata.sources.feeds import file_day
     parts = []
     for feed in ("customer_cdc", "customer_drivers", "loan_trx"):
         rows = _feed(spark, source_root, feed).select("date", file_day().alias("file_day"))
@@ -268,7 +268,6 @@ def loan_rate_outliers(spark: SparkSession, source_root: str, tolerance: float =
     outlier when its rate differs from that median by more than ``tolerance``
     times the median. Lines or groups without a rate are not flagged.
     """
-    from strata.operators.reshape import with_group_quantile
     loans = _feed(spark, source_root, "loan_trx", current=False).select(
         "record_id", "paymentPeriod", "evaluationChannel", "interest_rate")
     scored = with_group_quantile(loans, ["paymentPeriod", "evaluationChannel"], "interest_rate", 0.5,
@@ -285,7 +284,6 @@ def file_load_timeline(spark: SparkSession, source_root: str) -> DataFrame:
     load the warehouse reads. Rows re-emitted unchanged count in ``rows`` and
     once in ``records``. The three feeds are numbered in one pass.
     """
-    from strata.sources.feeds import number_loads
     cols = ["source_file", "emitted_at", "record_id"]
     rows = None
     for feed in ("customer_cdc", "customer_drivers", "loan_trx"):
