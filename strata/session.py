@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files of ranked slices are removed once no plan uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
