@@ -298,3 +298,24 @@ def file_load_timeline(spark: SparkSession, source_root: str) -> DataFrame:
     return per_load.join(F.broadcast(latest), ["feed", "source_file"]).select(
         "feed", "source_file", "load_no", "first_emitted", "last_emitted", "rows", "records",
         (F.col("load_no") == F.col("_last")).alias("is_current"))
+
+
+def customer_activity_changes(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per month: new customers, deactivations and reactivations.
+
+    Each customer's versions are its distinct change days (a day with several
+    rows is active if any row is active); each version is compared with the
+    customer's previous one. The window runs over distinct days per customer,
+    so its size is bounded by the calendar. A NULL activity flag is neither a
+    deactivation nor a reactivation.
+    """
+    customers = M.bronze_customer_cdc(_feed(spark, source_root, "customer_cdc"))
+    versions = customers.groupBy("customerid", "date").agg(F.bool_or("is_active").alias("active"))
+    w = Window.partitionBy("customerid").orderBy("date")
+    prev = versions.withColumn("_prev", F.lag("active").over(w)).withColumn(
+        "_first", F.row_number().over(w) == 1)
+    month = F.trunc("date", "month").alias("month")
+    return prev.groupBy(month).agg(
+        F.count_if(F.col("_first")).alias("new_customers"),
+        F.count_if(~F.col("_first") & F.col("_prev") & ~F.col("active")).alias("deactivated"),
+        F.count_if(~F.col("_first") & ~F.col("_prev") & F.col("active")).alias("reactivated"))

@@ -258,3 +258,15 @@ SELECT feed, source_file, CAST(load_no AS INTEGER) AS load_no, first_emitted, la
        load_no = max(load_no) OVER (PARTITION BY feed, source_file) AS is_current
 FROM l
 """
+
+CUSTOMER_ACTIVITY_CHANGES_SQL = f"""
+WITH {CURRENT_LOAD_CTES},
+v AS (SELECT customerId, date, bool_or(is_active) AS active FROM cus_cur GROUP BY 1, 2),
+p AS (SELECT *, lag(active) OVER (PARTITION BY customerId ORDER BY date) AS prev,
+             row_number() OVER (PARTITION BY customerId ORDER BY date) = 1 AS first FROM v)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+       count(*) FILTER (WHERE first) AS new_customers,
+       count(*) FILTER (WHERE NOT first AND prev AND NOT active) AS deactivated,
+       count(*) FILTER (WHERE NOT first AND NOT prev AND active) AS reactivated
+FROM p GROUP BY 1
+"""
