@@ -55,7 +55,8 @@ def _close(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+            # Values were rounded to 6 decimals; allow one step across a rounding edge.
+            return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=2.5e-6)
         except (TypeError, ValueError):
             return False
     return a == b
