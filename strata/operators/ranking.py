@@ -40,15 +40,20 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list,
 
     Rows are range-partitioned on (group, order) and sorted in each slice; a
     checkpoint pins the slice layout so retried tasks number rows the same
-    way. Groups may be NULL (NULL is a group of its own). Ties in the order
-    are numbered in slice order.
+    way. ``num_slices`` fixes the slice count; by default it follows the
+    session's shuffle partitioning. Groups may be NULL (NULL is a group of
+    its own). Ties in the order are numbered in slice order.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in group_cols] + \
            [(_as_col(o) if not isinstance(o, str) else F.col(o).asc_nulls_last()) for o in order_cols]
-    sliced = (df.repartitionByRange(n, *keys)
+    # Without an explicit count the slices follow the session's shuffle sizing
+    # and adaptive execution merges small neighbours; merged slices stay
+    # contiguous ranges in (group, order) order, which is all the numbering needs.
+    ranged = (df.repartitionByRange(num_slices, *keys) if num_slices
+              else df.repartitionByRange(*keys))
+    sliced = (ranged
               .sortWithinPartitions(*keys)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
