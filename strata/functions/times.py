@@ -23,14 +23,20 @@ def convert_timezone(column, target_tz: str | None = None, source_tz: str | None
                               _c(column).cast("timestamp_ntz"))
 
 
+_UNIT = {"seconds": 1_000_000, "milliseconds": 1_000, "microseconds": 1}
+
+
+def _epoch() -> Column:
+    """The epoch as a wall-clock value; arithmetic against it ignores the session time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def from_unixtimestamp(epochs, fmt: str = "seconds") -> Column:
-    """Epoch seconds (or milli/microseconds) to a UTC wall-clock timestamp."""
-    c = _c(epochs)
-    fn = {"seconds": F.timestamp_seconds, "milliseconds": F.timestamp_millis,
-          "microseconds": F.timestamp_micros}[fmt]
-    return fn(c).cast("timestamp_ntz")
+    """Epoch seconds (or milli/microseconds) to a UTC wall-clock timestamp; fractions kept."""
+    micros = F.round(_c(epochs) * F.lit(_UNIT[fmt])).cast("bigint")
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def to_unixtimestamp(column) -> Column:
     """UTC wall-clock timestamp to epoch seconds, fraction kept."""
-    return F.unix_micros(_c(column).cast("timestamp")) / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", _epoch(), _c(column).cast("timestamp_ntz")) / F.lit(1_000_000.0)
