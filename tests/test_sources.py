@@ -142,3 +142,13 @@ def test_current_load_keeps_latest_load_once_per_record(spark):
     assert sorted(r.record_id for r in current_load(df).collect()) == ["r2", "r3", "r4"]
     bronze = M.bronze_loan_transactions(current_load(df))
     assert bronze.where(F.col("customerid") == "C").count() == 1
+
+
+def test_materialize_table_twice_and_as_view(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    location = f"{new_run_dir(spark, 'test_publish')}/silver_t.db"
+    FS.materialize(spark, df, "silver_t", "items", "table", location)
+    table = FS.materialize(spark, df, "silver_t", "items", "table", location)
+    assert table.count() == 2 and spark.catalog.databaseExists("silver_t")
+    view = FS.materialize(spark, df.where("id = 1"), "gold_t", "items", "view")
+    assert [r.id for r in view.collect()] == [1]
