@@ -19,6 +19,7 @@ their 64-bit hashes are.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,9 +65,14 @@ def unpack(data: bytes, *kinds: type) -> list[np.ndarray]:
     return columns
 
 
-def _row_key(doc_id: int | None, text: bytes) -> int:
-    """Tells rows apart; rows with the same id and text get the same answer anyway."""
-    return xxhash.xxh3_64_intdigest(text, (doc_id or 0) & 0xFFFFFFFFFFFFFFFF) - (1 << 63)
+def _row_group(doc_id: int | None, groups: int) -> int:
+    """Group of documents in which a text meets the reports on it."""
+    return xxhash.xxh3_64_intdigest(str(_LAST if doc_id is None else doc_id)) % groups
+
+
+def _check(text: bytes) -> int:
+    """Tells rows apart that share an id."""
+    return xxhash.xxh32_intdigest(text)
 
 
 def _batch(names: str, *columns: list) -> pa.RecordBatch:
@@ -79,7 +85,7 @@ def _phrases(window: int, blocks: int):
     """Pack the phrases of all texts by block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
-        hashes, ids, keys = [], [], []
+        hashes, ids, checks = [], [], []
 
         def flush() -> pa.RecordBatch:
             sizes = np.array([len(h) for h in hashes])
@@ -102,7 +108,7 @@ def _phrases(window: int, blocks: int):
                     offsets = np.r_[0, np.cumsum(sizes[docs])]
                     at = (at - starts[docs][local] + offsets[local]).astype(np.uint32)
                     out.append((b, pack(np.diff(part, prepend=np.uint64(0)), at), pack(
-                        np.array(ids)[docs], np.array(keys)[docs], offsets[:-1].astype(np.int64))))
+                        np.array(ids)[docs], np.array(checks, np.uint32)[docs], offsets[:-1].astype(np.uint32))))
             return _batch("block phrases docs", *([r[i] for r in out] for i in range(3)))
 
         waiting = 0
@@ -113,11 +119,11 @@ def _phrases(window: int, blocks: int):
                 if len(words) >= window:
                     hashes.append(np.fromiter(map(digest, words), np.uint64, len(words)))
                     ids.append(_LAST if doc_id is None else doc_id)
-                    keys.append(_row_key(doc_id, text))
+                    checks.append(_check(text))
                     waiting += len(words)
                 if waiting >= FLUSH_WORDS:
                     yield flush()
-                    hashes, ids, keys, waiting = [], [], [], 0
+                    hashes, ids, checks, waiting = [], [], [], 0
         if hashes:
             yield flush()
 
@@ -131,27 +137,29 @@ def _seen_before(groups: int):
         for batch in batches:
             for phrases, docs in zip(batch.column("phrases"), batch.column("docs")):
                 steps, at = unpack(phrases.as_py(), np.uint64, np.uint32)
-                ids, keys, offsets = unpack(docs.as_py(), np.int64, np.int64, np.int64)
+                ids, checks, offsets = unpack(docs.as_py(), np.int64, np.uint32, np.uint32)
                 local = np.searchsorted(offsets, at, "right") - 1
-                found.append((np.cumsum(steps, dtype=np.uint64), ids[local], keys[local],
-                              (at - offsets[local]).astype(np.uint32)))
+                found.append((np.cumsum(steps, dtype=np.uint64), ids[local], checks[local], at - offsets[local]))
         if not found:
             return
-        phrase, ids, keys, at = (np.concatenate(c) for c in zip(*found))
+        phrase, ids, checks, at = (np.concatenate(c) for c in zip(*found))
         found.clear()
         order = np.argsort(phrase, kind="stable")
-        phrase, ids = phrase[order], ids[order]
+        phrase, sorted_ids = phrase[order], ids[order]
         starts = np.flatnonzero(np.r_[True, phrase[1:] != phrase[:-1]])
-        least = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.r_[starts, len(phrase)]))
-        again = order[ids > least]
-        keys, at = keys[again], at[again]
-        group = keys % groups
-        order = np.lexsort((at, keys, group))
-        keys, at, group = keys[order], at[order], group[order]
-        cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else []
-        parts = list(zip(cuts, [*cuts[1:], len(group)]))
-        yield _batch("block kind doc_id data", [int(group[a]) for a, _ in parts], [0] * len(parts), [None] * len(parts),
-                     [pack(np.diff(keys[a:b], prepend=0), at[a:b]) for a, b in parts])
+        least = np.repeat(np.minimum.reduceat(sorted_ids, starts), np.diff(np.r_[starts, len(phrase)]))
+        again = order[sorted_ids > least]
+        ids, checks, at = ids[again], checks[again], at[again]
+        order = np.lexsort((at, checks, ids))
+        ids, checks, at = ids[order], checks[order], at[order]
+        cuts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1])]) if len(ids) else []
+        by_group = defaultdict(list)
+        for start, end in zip(cuts, [*cuts[1:], len(ids)]):
+            by_group[_row_group(int(ids[start]), groups)].append((start, end))
+        out = [(group, None, pack(np.concatenate([at[a:b] for a, b in parts])),
+                pack(ids[[a for a, _ in parts]], checks[[a for a, _ in parts]],
+                     np.array([b - a for a, b in parts], np.uint32))) for group, parts in by_group.items()]
+        yield _batch("block kind doc_id data docs", [r[0] for r in out], [0] * len(out), *([r[i] for r in out] for i in (1, 2, 3)))
 
     return run
 
@@ -163,8 +171,8 @@ def _texts(groups: int):
         for batch in batches:
             ids = batch.column(0).to_pylist()
             texts = [v.as_py() or b"" for v in batch.column(1)]
-            yield _batch("block kind doc_id data", [_row_key(i, t) % groups for i, t in zip(ids, texts)],
-                         [1] * len(ids), ids, [small.compress(t) for t in texts])
+            yield _batch("block kind doc_id data docs", [_row_group(i, groups) for i in ids], [1] * len(ids), ids,
+                         [small.compress(t) for t in texts], [None] * len(ids))
 
     return run
 
@@ -175,24 +183,22 @@ def _factors(window: int):
                         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept_text", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain, block, reports, keys, at = zstandard.ZstdDecompressor(), None, [], None, None
+        plain, block, reports = zstandard.ZstdDecompressor(), None, defaultdict(list)
         for batch in batches:
             out = []
-            for own, kind, doc_id, data in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
+            for own, kind, doc_id, data, docs in zip(*(batch.column(i).to_pylist() for i in range(3)),
+                                                     batch.column(3), batch.column(4)):
                 if own != block:
-                    block, reports, keys = own, [], None
+                    block, reports = own, defaultdict(list)
                 if kind == 0:
-                    steps, places = unpack(data.as_py(), np.int64, np.uint32)
-                    reports.append((np.cumsum(steps), places))
+                    ids, checks, counts = unpack(docs.as_py(), np.int64, np.uint32, np.uint32)
+                    parts = np.split(unpack(data.as_py(), np.uint32)[0], np.cumsum(counts[:-1]))
+                    for row, places in zip(zip(ids.tolist(), checks.tolist()), parts):
+                        reports[row].append(places)
                     continue
-                if keys is None:
-                    keys = np.concatenate([np.empty(0, np.int64), *(k for k, _ in reports)])
-                    order = np.argsort(keys, kind="stable")
-                    keys, at = keys[order], np.concatenate([np.empty(0, np.uint32), *(p for _, p in reports)])[order]
-                    reports = []
                 text = plain.decompress(data.as_py())
-                words, key = text.split(), _row_key(doc_id, text)
-                starts = np.unique(at[np.searchsorted(keys, key):np.searchsorted(keys, key, "right")]).astype(np.int64)
+                words, row = text.split(), (_LAST if doc_id is None else doc_id, _check(text))
+                starts = np.unique(np.concatenate(reports[row])).astype(np.int64) if row in reports else ()
                 spans = []
                 if len(starts):
                     new = np.flatnonzero(np.r_[True, starts[1:] > starts[:-1] + window])
@@ -221,13 +227,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, text: str = "tex
     """
     rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    # Enough partitions that the phrases of one fit into a task's memory, and several blocks for each.
-    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // 6 // BLOCK_WORDS + 1)
-    blocks = 8 * partitions
+    # Enough blocks that the phrases of one fit into a task's memory.
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // 6 // BLOCK_WORDS + 1)
     seen = (rows.mapInArrow(_phrases(window, blocks), "block int, phrases binary, docs binary")
-            .repartition(partitions, "block")
-            .mapInArrow(_seen_before(blocks), "block int, kind int, doc_id bigint, data binary"))
-    texts = rows.mapInArrow(_texts(blocks), "block int, kind int, doc_id bigint, data binary")
-    return (seen.unionAll(texts).repartition(partitions, "block").sortWithinPartitions("block", "kind")
+            .repartitionById(blocks, "block")
+            .mapInArrow(_seen_before(blocks), "block int, kind int, doc_id bigint, data binary, docs binary"))
+    texts = rows.mapInArrow(_texts(blocks), "block int, kind int, doc_id bigint, data binary, docs binary")
+    return (seen.unionAll(texts).repartitionById(blocks, "block").sortWithinPartitions("block", "kind")
             .mapInArrow(_factors(window), "doc_id bigint, n_words bigint, n_removed bigint, "
                         "spans array<struct<start:bigint,end:bigint>>, kept_text string"))

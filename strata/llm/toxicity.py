@@ -5,8 +5,8 @@ abusive, and then flags neutral mentions of these groups. Here each training
 text that names a group is paired with a copy that names another one, and the
 fit is penalised for any difference between the two scores.
 
-The model is a logistic regression over the words that tell the labels apart.
-It is fitted on a bounded sample of labelled texts; scoring reads every text as
+The model is a logistic regression over the words and word beginnings that tell
+the labels apart; beginnings catch insults in all their inflected forms. It is fitted on a bounded sample of labelled texts; scoring reads every text as
 a whole, where it lies, with the fitted weights as a small lookup table.
 """
 
@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,32 +38,54 @@ IDENTITY_TERMS = (
 )
 
 
+STEMS = (4, 5, 6)
+
+
+def features(text: str | None, known: Collection[str] | None = None) -> set[str]:
+    """Lower-cased words of a text, and their beginnings written as ``begi*``.
+
+    ``known`` are the shortest beginnings of interest; other words are then not cut.
+    """
+    words = set(_WORD.findall((text or "").lower()))
+    cut = words if known is None else [w for w in words if w[:STEMS[0]] in known]
+    return words.union(*({w[:n] + "*" for w in cut if len(w) >= n} for n in STEMS))
+
+
+def beginnings(names: Iterable[str]) -> frozenset[str]:
+    """Shortest beginnings of the word beginnings among ``names``."""
+    return frozenset(n[:STEMS[0]] for n in names if n.endswith("*"))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word weights, weight of the text's length, and intercept."""
+    """Weights of words and word beginnings, and intercept."""
 
     weights: dict[str, float]
     intercept: float
 
+    @cached_property
+    def beginnings(self) -> frozenset[str]:
+        return beginnings(self.weights)
+
     def score(self, text: str | None) -> float:
         """Probability of label 1; a text without known words gets the intercept's."""
-        known = self.weights
-        z = self.intercept + sum(known[w] for w in set(_WORD.findall((text or "").lower())) if w in known)
+        z = self.intercept + sum(self.weights[w] for w in self.weights.keys() & features(text, self.beginnings))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text and distinct word."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of either label that have a feature, one row per feature and batch."""
     for batch in batches:
-        for row, label, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            words = list(set(_WORD.findall((text or "").lower())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row] * len(words), pa.int64()), pa.array([label] * len(words), pa.int32()),
-                 pa.array(words, pa.string())], names=["row", "label", "word"])
+        seen: tuple[Counter, Counter] = (Counter(), Counter())
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            seen[label].update(features(text.as_py()))
+        names = list(seen[0].keys() | seen[1].keys())
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[w] for w in names], pa.int64()) for c in seen)],
+                                         names=["feature", "in_0", "in_1"])
 
 
 def fit_rows(rows: Sequence[np.ndarray], labels: np.ndarray, n_words: int, swaps: Sequence[tuple[np.ndarray, np.ndarray]],
-             ridge: float = 1e-3, counterfactual: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
+             ridge: float = 1e-5, counterfactual: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression on sets of word numbers.
 
     ``swaps`` holds, for texts that name a group, the words lost and gained by
@@ -92,41 +116,45 @@ def fit_rows(rows: Sequence[np.ndarray], labels: np.ndarray, n_words: int, swaps
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id",
-          max_rows: int = 20_000, max_words: int = 2_000, min_texts: int = 5,
+          max_rows: int = 10_000, max_features: int = 1_000, min_texts: int = 5, min_apart: float = 5.0,
           identity_terms: Sequence[tuple[str, str]] = IDENTITY_TERMS, counterfactual: float = 1.0) -> ToxicityModel:
     """Fit the classifier on at most ``max_rows`` labelled texts.
 
     The sample takes the rows of ``labels`` in the order of a hash of their
-    ids. Its words are counted per label on the executors; the ``max_words``
-    that differ most between the labels, and the identity terms, become the
-    model's words. Labels other than 0 and 1, and NULL ids, are left out.
-    Without rows of both labels every score is the share of label 1 (or 0).
+    ids. Its words and word beginnings are counted per label on the executors;
+    those that differ by ``min_apart`` standard errors between the labels, the
+    ``max_features`` strongest of them, and the identity terms become the
+    model's features. Labels other than 0 and 1, and NULL
+    ids, are left out. Without texts of both labels every score is near the
+    only label (0 without any).
     """
     sample = (labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
               .select(F.col(key), F.col(label).cast("int").alias("label")).dropDuplicates([key])
               .orderBy(F.xxhash64(F.col(key)), key).limit(max_rows))
-    sample = checkpointed(sample)
-    texts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key)
-    words = checkpointed(texts.select(F.monotonically_increasing_id().alias("row"), "label", "text")
-                         .mapInArrow(_words_of, "row bigint, label int, word string"))
-    n = {r.label: r.n for r in words.groupBy("label").agg(F.countDistinct("row").alias("n")).collect()}
+    texts = checkpointed(docs.select(key, F.col(text).alias("text")).join(F.broadcast(checkpointed(sample)), key)
+                         .select("label", "text"))
+    n = {r.label: r.n for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(n) < 2:
-        share = 1.0 if 1 in n else 0.0
-        return ToxicityModel({}, 30.0 if share else -30.0)
-    counts = (words.groupBy("word").agg(F.sum("label").alias("in_1"), F.count("*").alias("texts"))
-              .filter(F.col("texts") >= min_texts))
-    p1 = (F.col("in_1") + 0.5) / (n[1] + 1)
-    p0 = (F.col("texts") - F.col("in_1") + 0.5) / (n[0] + 1)
-    overall = F.col("texts") / (n[0] + n[1])
-    apart = F.abs(p1 - p0) / F.sqrt(overall * (1 - overall) * (1 / n[0] + 1 / n[1]) + 1e-9)
-    chosen = [r.word for r in counts.withColumn("apart", apart).orderBy(F.desc("apart"), "word").limit(max_words).collect()]
+        return ToxicityModel({}, 10.0 if 1 in n else -10.0)
+    counts = (texts.mapInArrow(_count, "feature string, in_0 bigint, in_1 bigint").groupBy("feature")
+              .agg(F.sum("in_0").alias("in_0"), F.sum("in_1").alias("in_1"))
+              .filter(F.col("in_0") + F.col("in_1") >= min_texts))
+    overall = (F.col("in_0") + F.col("in_1")) / (n[0] + n[1])
+    apart = (F.abs((F.col("in_1") + 0.5) / (n[1] + 1) - (F.col("in_0") + 0.5) / (n[0] + 1))
+             / F.sqrt(overall * (1 - overall) * (1 / n[0] + 1 / n[1]) + 1e-9))
+    chosen = [r.feature for r in counts.filter(apart >= min_apart).orderBy(F.desc(apart), "feature")
+              .limit(max_features).collect()]
     partner = {a: b for pair in identity_terms for a, b in (pair, pair[::-1])}
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*chosen, *partner]))}
-    known = words.sparkSession.createDataFrame(list(vocabulary.items()), "word string, number int")
-    sets = (words.select("row", "label").distinct()
-            .join(words.join(F.broadcast(known), "word").groupBy("row").agg(F.collect_list("number").alias("numbers")),
-                  "row", "left").select("label", "numbers").toPandas())
-    rows = [np.array(x if x is not None else [], np.int64) for x in sets.numbers]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = beginnings(vocabulary)
+        for batch in batches:
+            found = [sorted(vocabulary[w] for w in vocabulary.keys() & features(t.as_py(), cut)) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["label", "numbers"])
+
+    sets = texts.mapInArrow(encode, "label int, numbers array<int>").toPandas()
+    rows = [np.asarray(x, np.int64) for x in sets.numbers]
     swaps, names = [], {vocabulary[a]: vocabulary[b] for a, b in partner.items()}
     for row in rows:
         out = [i for i in row.tolist() if i in names]
