@@ -18,32 +18,28 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def _strip_scheme(field) -> Column:
-    return F.regexp_replace(_c(field), SCHEME_PATTERN, "")
+def _parts(field, group: int) -> Column:
+    """Host (1) or path (2) of a URL; each ends at the query."""
+    return F.regexp_extract(F.regexp_replace(_c(field), SCHEME_PATTERN, ""), r"^([^/?]*)(?:/([^?]*))?", group)
 
 
 def url_host(field) -> Column:
-    """Text before the first '/', then before '?', after removing the scheme."""
-    s = _strip_scheme(field)
-    return F.split_part(F.split_part(s, F.lit("/"), F.lit(1)), F.lit("?"), F.lit(1))
+    """What stands before the first '/' or '?', after removing the scheme."""
+    return _parts(field, 1)
 
 
 def url_path(field) -> Column:
-    """Text after the host's first '/' and before '?', with no leading slash.
+    """What stands between the host's '/' and the query, '#fragment' included.
 
-    A '#fragment' is kept; '' when only a query follows the host; a bare host
-    with neither '/' nor '?' is returned whole.
+    '' when only a query follows the host. A bare host is its own path.
     """
-    s = _strip_scheme(field)
-    slash = F.locate("/", s)
-    first = F.coalesce(F.nullif(slash, F.lit(0)), F.locate("?", s) - 1)
-    return F.split_part(F.right(s, F.length(s) - first), F.lit("?"), F.lit(1))
+    bare = F.regexp_replace(_c(field), SCHEME_PATTERN, "")
+    return F.when(bare.rlike("[/?]"), _parts(field, 2)).otherwise(bare)
 
 
 def url_parameter(field, name: str) -> Column:
-    """Text after the first ``name=`` up to '&'; NULL when absent or empty."""
-    value = F.split_part(F.split_part(_c(field), F.lit(f"{name}="), F.lit(2)), F.lit("&"), F.lit(1))
-    return F.nullif(value, F.lit(""))
+    """What follows the first ``name=`` up to '&'; NULL when absent or empty."""
+    return F.nullif(F.regexp_extract(_c(field), rf"\Q{name}=\E([^&]*)", 1), F.lit(""))
 
 
 def add_url_parts(df: DataFrame, url_col: str, params: list[str]) -> DataFrame:

@@ -262,7 +262,7 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
     parts = partition_by or []
     ranked = with_previous(df, parts, [lower_bound_column, upper_bound_column], [])
     nxt = ranked.select(*parts, (F.col("_rank") - 1).alias("_rank"),
-                        F.col(lower_bound_column).alias("_next_lower"))
+                        F.col(lower_bound_column).alias("_next_lower"), F.lit(True).alias("_followed"))
     from strata.operators.ranking import _null_safe_join
     joined = _null_safe_join(ranked, nxt, parts + ["_rank"], "left")
     within = lo <= hi if zero_length_range_allowed else lo < hi
@@ -275,8 +275,8 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
         step = hi < nl
     else:
         raise ValueError(f"unknown gaps option: {gaps}")
-    ok = lo.isNotNull() & hi.isNotNull() & within & (nl.isNull() | step)
-    return joined.where(~F.coalesce(ok, F.lit(False))).drop("_rank", "_next_lower")
+    ok = lo.isNotNull() & hi.isNotNull() & within & (F.col("_followed").isNull() | step)
+    return joined.where(~F.coalesce(ok, F.lit(False))).drop("_rank", "_next_lower", "_followed")
 
 
 def consistent_casing(df: DataFrame, column: str, display_inconsistent_columns: bool = True) -> DataFrame:
@@ -676,34 +676,30 @@ def data_for_every_n_datepart(df: DataFrame, date_col: str, date_part: str = "da
                               interval: int | None = None, row_condition=None,
                               exclusion_condition=None, test_start_date=None,
                               test_end_date=None) -> DataFrame:
-    """Periods (or n-period buckets) between the bounds with no rows.
+    """Periods between the bounds with no rows, one row for each.
 
-    Bounds default to the data's min and max; the end is excluded. The spine
-    is generated from the one-row bounds with ``sequence``, so its size
-    follows the calendar, not the data. ``exclusion_condition`` keeps only
-    the gaps it selects.
+    A period is ``interval`` date parts long (``hour``, ``day``, ``week``,
+    ``month``, ``quarter`` or ``year``), counted from the lower bound. Bounds
+    default to the data's min and max; the end is excluded. The spine is
+    generated from the one-row bounds, so its size follows the calendar, not
+    the data. ``exclusion_condition`` keeps only the gaps it selects.
     """
     base = _filtered(df, row_condition)
-    period = F.date_trunc(date_part, F.col(date_col).cast("timestamp_ntz")).cast("date")
-    bounds = base.agg(F.min(period).alias("_s"), F.max(period).alias("_e"))
+    part = F.date_trunc(date_part, F.col(date_col).cast("timestamp_ntz")).cast("timestamp_ntz")
+    bounds = base.agg(F.min(part).alias("_s"), F.max(part).alias("_e"))
     if test_start_date is not None:
-        bounds = bounds.withColumn("_s", F.lit(test_start_date).cast("date"))
+        bounds = bounds.withColumn("_s", F.lit(test_start_date).cast("timestamp_ntz"))
     if test_end_date is not None:
-        bounds = bounds.withColumn("_e", F.lit(test_end_date).cast("date"))
-    unit = {"day": "1 day", "week": "7 days", "month": "1 month", "year": "1 year"}[date_part]
-    spine = (bounds.where(F.col("_s") < F.col("_e"))
-             .select(F.explode(F.expr(f"sequence(_s, date_sub(_e, 1), interval {unit})"))
-                     .alias("date_" + date_part)))
-    seen = base.select(period.alias("_p")).distinct()
-    if interval:
-        first = bounds.select("_s").scalar()
-        spine = spine.withColumn(
-            "_bucket", F.floor(F.datediff(F.col("date_" + date_part), first) / interval))
-        seen = seen.withColumn(
-            "_bucket", F.floor(F.datediff(F.col("_p"), first) / interval)).select("_bucket").distinct()
-        gaps = spine.join(seen, "_bucket", "left_anti").drop("_bucket")
-    else:
-        gaps = spine.join(seen, spine["date_" + date_part] == seen["_p"], "left_anti")
+        bounds = bounds.withColumn("_e", F.lit(test_end_date).cast("timestamp_ntz"))
+    size = interval or 1
+    parts = F.timestamp_diff(date_part, F.col("_s"), F.col("_e") - F.expr("INTERVAL 1 SECOND"))
+    spine = bounds.where(F.col("_s") < F.col("_e")).select(
+        "_s", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(parts / size))).alias("_bucket"))
+    first = bounds.select("_s").scalar()
+    seen = base.select(F.floor(F.timestamp_diff(date_part, first, part) / size).alias("_bucket")).distinct()
+    start = F.timestamp_add(date_part, F.col("_bucket") * size, F.col("_s"))
+    gaps = spine.join(seen, "_bucket", "left_anti").select(
+        (start if date_part == "hour" else start.cast("date")).alias("date_" + date_part))
     if exclusion_condition is not None:
         cond = F.expr(exclusion_condition) if isinstance(exclusion_condition, str) else exclusion_condition
         gaps = gaps.where(cond)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import path_exists
+from strata.operators.upsert import stored_schema
 
 _PERIOD = {
     "hour": dt.timedelta(hours=1),
@@ -52,23 +52,30 @@ def insert_by_period(spark: SparkSession, source: DataFrame, target: str, timest
     ``start_date`` for a new table or a full refresh) and stops one
     millisecond before ``stop_date`` (default: now). Rows at or before the
     start are never loaded. ``max_slices`` bounds how many slices this run
-    commits (the rest is picked up by the next run).
+    commits (the rest is picked up by the next run). Slices without rows are
+    passed over and do not count.
     """
     stop = (stop_date or dt.datetime.now()) - dt.timedelta(milliseconds=1)
     start = start_date
-    if not full_refresh and path_exists(spark, target):
+    fresh = full_refresh or stored_schema(spark, target) is None
+    if not fresh:
         newest = spark.read.parquet(target).agg(F.max(timestamp_field)).first()[0]
         if newest is not None:
             start = newest
     ts = F.col(timestamp_field)
-    first = True
-    for i, (lo, hi) in enumerate(period_slices(start, stop, period)):
-        if max_slices is not None and i >= max_slices:
+    done, following = 0, None
+    for lo, hi in period_slices(start, stop, period):
+        if max_slices is not None and done >= max_slices:
             break
+        if following is None:
+            following = source.where((ts > F.lit(lo)) & (ts < F.lit(stop))).agg(F.min(ts)).first()[0]
+            if following is None:
+                break
+        if following > hi:
+            continue
         piece = source.where((ts > F.lit(lo)) & (ts <= F.lit(hi)) & (ts < F.lit(stop)))
-        mode = "overwrite" if (full_refresh and first) else "append"
-        piece.write.mode(mode).parquet(target)
-        first = False
-    if full_refresh and first:
+        piece.write.mode("overwrite" if fresh and not done else "append").parquet(target)
+        done, following = done + 1, None
+    if fresh and not done:
         source.limit(0).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -2,15 +2,14 @@
 
 Sizes follow the calendar, not the data: a spine is generated with
 ``spark.range`` (distributed over tasks) from bounds computed as one small
-aggregate. Fiscal calendars join a few hundred weeks and a handful of years,
-so their range joins broadcast tables bounded by the calendar.
+aggregate. Fiscal attributes follow from each date alone, without a join.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import dates as D
@@ -74,70 +73,60 @@ def date_dimension(spark: SparkSession, start_date: dt.date, end_date: dt.date)
     return days.select(*D.calendar_columns(F.col("date_day")))
 
 
+def _closing_day(year: Column, month: int, week_start_day: int) -> Column:
+    """Last day of the fiscal year that closes around the end of ``month`` of a calendar year.
+
+    It is the week's last day nearest to the month's end, at most three days
+    before or after it.
+    """
+    month_end = F.last_day(F.make_date(year, F.lit(month), F.lit(1)))
+    # Days since the last week ended; weekday() counts from Monday = 0.
+    over = F.pmod(F.weekday(month_end) - F.lit(week_start_day - 2), F.lit(7))
+    return F.date_add(month_end, F.when(over <= 3, -over).otherwise(7 - over).cast("int"))
+
+
 def fiscal_year_dates(dates: DataFrame, year_end_month: int = 12, week_start_day: int = 1,
                       shift_year: int = 1) -> DataFrame:
     """52/53-week fiscal years over a date dimension.
 
-    Among the weeks that start in ``year_end_month``, the week whose end lies
-    nearest the month's end closes the fiscal year (numbered calendar year -
-    ``shift_year``); the next year starts the day after. The first year has
-    no start and is dropped. ``week_start_day`` uses ISO weekdays (Monday = 1).
-    Each day gets its year bounds, week bounds and week number in the year.
+    A fiscal year closes with the week that ends nearest to the end of
+    ``year_end_month`` and is numbered calendar year - ``shift_year``; the next
+    one starts the day after. ``week_start_day`` uses ISO weekdays (Monday =
+    1). Each day gets its year bounds, week bounds and week number in the year,
+    all from its own date. Only fiscal years that ``dates`` covers as a whole
+    are returned.
     """
-    year_month_end = (dates.where(F.col("month_of_year") == year_end_month)
-                      .select((F.col("year_number") - shift_year).alias("fiscal_year_number"),
-                              "month_end_date").distinct())
-    weeks = (dates.where(F.col("day_of_week") == week_start_day)
-             .select("year_number", "month_of_year", F.col("date_day").alias("week_start_date"),
-                     F.date_add("date_day", 6).alias("week_end_date")))
-    year_week_ends = (weeks.where(F.col("month_of_year") == year_end_month)
-                      .select((F.col("year_number") - shift_year).alias("fiscal_year_number"),
-                              "week_end_date").distinct())
-    closest = Window.partitionBy("fiscal_year_number").orderBy(
-        F.abs(F.datediff("month_end_date", "week_end_date")))
-    at_month_end = (year_week_ends.join(year_month_end, "fiscal_year_number")
-                    .withColumn("closest_to_month_end", F.rank().over(closest)))
-    by_end = Window.orderBy("week_end_date")
-    year_range = (at_month_end.where(F.col("closest_to_month_end") == 1)
-                  .select("fiscal_year_number",
-                          F.date_add(F.lag("week_end_date").over(by_end), 1).alias("fiscal_year_start_date"),
-                          F.col("week_end_date").alias("fiscal_year_end_date")))
-    day = F.col("date_day")
-    # The week containing a day starts on the latest week_start_day on or before it.
-    offset = F.pmod(F.col("day_of_week") - F.lit(week_start_day), F.lit(7))
-    with_week = dates.select("date_day", F.date_sub(day, offset).alias("week_start_date"))
-    joined = (with_week
-              .join(F.broadcast(year_range),
-                    (day >= F.col("fiscal_year_start_date")) & (day <= F.col("fiscal_year_end_date")))
-              .join(F.broadcast(weeks.select("week_start_date", "week_end_date")), "week_start_date"))
-    w = Window.partitionBy("fiscal_year_number").orderBy("week_start_date")
-    return joined.select(
-        "date_day", "fiscal_year_number", "fiscal_year_start_date", "fiscal_year_end_date",
-        "week_start_date", "week_end_date",
-        F.dense_rank().over(w).alias("fiscal_week_of_year"))
+    day, year = F.col("date_day"), F.year("date_day")
+    closings = [_closing_day(year + k, year_end_month, week_start_day) for k in (-2, -1, 0, 1)]
+    # The year a day belongs to closes on the first closing day that is not before it.
+    number = F.when(day <= closings[1], year - 1).when(day <= closings[2], year).otherwise(year + 1)
+    start = F.when(day <= closings[1], closings[0]).when(day <= closings[2], closings[1]).otherwise(closings[2])
+    end = F.when(day <= closings[1], closings[1]).when(day <= closings[2], closings[2]).otherwise(closings[3])
+    since = F.datediff(day, start) - 1
+    covered = dates.agg(F.min("date_day").alias("first"), F.max("date_day").alias("last"))
+    whole = (start >= covered.select("first").scalar()) & (end <= covered.select("last").scalar())
+    return dates.where(whole).select(
+        day, (number - shift_year).alias("fiscal_year_number"), F.date_add(start, 1).alias("fiscal_year_start_date"),
+        end.alias("fiscal_year_end_date"), F.date_sub(day, since % 7).alias("week_start_date"),
+        F.date_add(day, 6 - since % 7).alias("week_end_date"),
+        (F.floor(since / 7) + 1).cast("int").alias("fiscal_week_of_year"))
 
 
 def fiscal_periods(dates: DataFrame, year_end_month: int = 12, week_start_day: int = 1,
                    shift_year: int = 1) -> DataFrame:
     """4-5-4 fiscal periods and quarters on top of :func:`fiscal_year_dates`.
 
-    With w = (week - 1) mod 13 the period of the quarter is 1 for w 0-3, 2 for
-    4-8 and 3 for 9-12; week 53 joins the last period. The week of the
-    period is ranked per period number across all years.
+    A quarter has 13 weeks: four in its first period, five in its second and
+    four in its third. A 53rd week extends the year's last period.
     """
-    fy = fiscal_year_dates(dates, year_end_month, week_start_day, shift_year)
-    week = F.col("fiscal_week_of_year")
-    w13 = F.pmod(week - 1, F.lit(13))
-    quarter = F.least(F.floor((week - 1) / 13), F.lit(3)).cast("int")
-    period_of_quarter = (F.when(week == 53, 3).when(w13 <= 3, 1).when(w13 <= 8, 2).otherwise(3))
-    periods = fy.select("date_day", "fiscal_year_number", "week_start_date", "week_end_date",
-                        "fiscal_week_of_year", period_of_quarter.alias("period_of_quarter"),
-                        quarter.alias("quarter_number"))
-    periods = periods.withColumn(
-        "fiscal_period_number", (F.col("quarter_number") * 3 + F.col("period_of_quarter")).cast("int"))
-    rank = Window.partitionBy("fiscal_period_number").orderBy("fiscal_week_of_year")
-    return periods.select(
+    years = fiscal_year_dates(dates, year_end_month, week_start_day, shift_year)
+    week = F.col("fiscal_week_of_year") - 1
+    quarter = F.least(F.floor(week / 13), F.lit(3)).cast("int")
+    within = week - quarter * 13
+    period = F.when(within < 4, 0).when(within < 9, 1).otherwise(2)
+    first = F.when(within < 4, 0).when(within < 9, 4).otherwise(9)
+    return years.select(
         "date_day", "fiscal_year_number", "week_start_date", "week_end_date", "fiscal_week_of_year",
-        F.dense_rank().over(rank).alias("fiscal_week_of_period"), "fiscal_period_number",
-        (F.col("quarter_number") + 1).alias("fiscal_quarter_number"),
-        F.col("period_of_quarter").alias("fiscal_period_of_quarter"))
+        (within - first + 1).cast("int").alias("fiscal_week_of_period"),
+        (quarter * 3 + period + 1).alias("fiscal_period_number"),
+        (quarter + 1).alias("fiscal_quarter_number"), (period + 1).alias("fiscal_period_of_quarter"))

@@ -50,6 +50,9 @@ def date_spine(spark: SparkSession, root: str) -> DataFrame:
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The 35-column calendar covering every loan date."""
     start, end = _date_bounds(_t(spark, root, "loan_trx"))
+    if start is None:
+        start = end = dt.date(1970, 1, 1)
+        return CAL.date_dimension(spark, start, end)
     return CAL.date_dimension(spark, start, end + dt.timedelta(days=1))
 
 

@@ -150,62 +150,40 @@ def latest_customer_rows(customers: DataFrame, as_of: dt.date | None = None) ->
     return customers.join(latest, ["customerid", "date"], "left_semi").select(*customers.columns)
 
 
-def customer_asof_dates(changes: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each (customerid, date) probe, the latest change date on or before it.
-
-    Both inputs are reduced to distinct (customerid, date) pairs first, so a
-    customer contributes at most two rows per calendar day to the window,
-    however many loans it has. Output: customerid, date, asof_date (NULL when
-    the customer had not appeared yet).
-    """
-    c = changes.select("customerid", "date").distinct().withColumn("_is_change", F.lit(1))
-    p = probes.select("customerid", "date").distinct().withColumn("_is_change", F.lit(0))
-    w = (Window.partitionBy("customerid")
-         .orderBy(F.col("date"), F.col("_is_change").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    resolved = c.unionByName(p).withColumn(
-        "asof_date", F.max(F.when(F.col("_is_change") == 1, F.col("date"))).over(w))
-    return resolved.where(F.col("_is_change") == 0).select("customerid", "date", "asof_date")
-
-
-def gender_asof(customers: DataFrame, probes: DataFrame) -> DataFrame:
-    """Gender rows of the customer version in force on each probe day.
-
-    One pass over the customers: each (customer, change date) becomes one
-    row holding that day's genders (a day has one or two rows, so the list
-    is tiny). Probe days are unioned in, and an ordered window per customer
-    carries the latest change forward. The window holds distinct days only,
-    so its size per customer is bounded by the calendar, not by the number
-    of loans. Output is keyed by the probe's (customerid, date); a version
-    with two rows yields two rows.
+def drivers_with_gender(customers: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Driver lines with the gender of the customer version in force that day.
+
+    Each (customer, change date) becomes one row holding that day's genders (a
+    day has one or two rows, so the list is tiny). Driver lines are unioned in,
+    and an ordered window per customer carries the latest change forward. A
+    customer has few driver lines a day, so the window's size is bounded by the
+    calendar, not by the number of loans. A version with two rows yields two
+    rows; without a version the gender is NULL.
     """
-    versions = (customers.groupBy("customerid", "date")
-                .agg(F.collect_list(F.struct("gender")).alias("_genders"))
-                .withColumn("_is_change", F.lit(1)))
-    p = (probes.select("customerid", "date").distinct()
-         .withColumn("_genders", F.lit(None).cast(versions.schema["_genders"].dataType))
-         .withColumn("_is_change", F.lit(0)))
-    w = (Window.partitionBy("customerid")
-         .orderBy(F.col("date"), F.col("_is_change").desc())
+    measures = [c for c in drivers.columns if c not in ("date", "customerid")]
+    versions = customers.groupBy("customerid", "date").agg(F.collect_list(F.struct("gender")).alias("_genders"))
+    lines = drivers.select("customerid", "date", F.struct(*measures).alias("_line"))
+    w = (Window.partitionBy("customerid").orderBy("date", F.col("_line").isNotNull())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = versions.unionByName(p).withColumn(
+    carried = versions.unionByName(lines, allowMissingColumns=True).withColumn(
         "_in_force", F.last("_genders", ignorenulls=True).over(w))
-    return (carried.where((F.col("_is_change") == 0) & F.col("_in_force").isNotNull())
-            .select("customerid", "date", F.inline("_in_force")))
+    return (carried.where(F.col("_line").isNotNull())
+            .select("customerid", "date", "_line.*", F.explode_outer("_in_force").alias("_version"))
+            .select("customerid", "date", *measures, F.col("_version.gender").alias("gender")))
 
 
 # ---------------------------------------------------------------- gold
 
-def enrich_loans(loans: DataFrame, drivers: DataFrame, genders: DataFrame) -> DataFrame:
-    """Loans paired with same-day drivers (inner) and in-force gender (left).
+def enrich_loans(loans: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Loans paired with the same-day driver lines of their customer (inner).
 
-    Both joins are on (date, customerid), so the loans are shuffled once.
+    ``profiles`` are driver lines with a gender. The loans meet them in a
+    single join, which adaptive execution can split for a customer with a
+    large share of all loans.
     """
-    d = drivers.select("date", "customerid", "monthlysalary", "healthscore", "currentdebt",
-                       "category", "isriskycustomer")
-    return (loans.join(d, ["date", "customerid"])
-            .join(genders, ["date", "customerid"], "left")
-            .select(*ENRICHED_COLUMNS))
+    d = profiles.select("date", "customerid", "gender", "monthlysalary", "healthscore", "currentdebt",
+                        "category", "isriskycustomer")
+    return loans.join(d, ["date", "customerid"]).select(*ENRICHED_COLUMNS)
 
 
 def aggregate_loans(enriched: DataFrame) -> DataFrame:

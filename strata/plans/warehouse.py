@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.suite import Check, append_results, run_checks
-from strata.operators.upsert import guard_schema, overwrite, read_table, upsert
+from strata.operators.upsert import guard_schema, overwrite, stored_schema, upsert
 from strata.plans import models as M
-from strata.session import path_exists
 from strata.sources.feeds import current_load, read_table as read_source
 
 SILVER_CUSTOMERS = "silver/customer_information"
@@ -84,10 +83,10 @@ def _p(warehouse: str, table: str) -> str:
 def warehouse_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The silver and gold tables of a warehouse folder, by model name."""
     return {
-        "customer_information": read_table(spark, _p(warehouse, SILVER_CUSTOMERS), M.CUSTOMER_COLUMNS),
-        "daily_customer_drivers": read_table(spark, _p(warehouse, SILVER_DRIVERS), M.DRIVER_COLUMNS),
-        "loan_transactions": read_table(spark, _p(warehouse, SILVER_LOANS), M.LOAN_COLUMNS),
-        "loan_transactions_w_drivers": read_table(spark, _p(warehouse, GOLD_ENRICHED), M.ENRICHED_COLUMNS),
+        "customer_information": spark.read.parquet(_p(warehouse, SILVER_CUSTOMERS)).select(*M.CUSTOMER_COLUMNS),
+        "daily_customer_drivers": spark.read.parquet(_p(warehouse, SILVER_DRIVERS)).select(*M.DRIVER_COLUMNS),
+        "loan_transactions": spark.read.parquet(_p(warehouse, SILVER_LOANS)).select(*M.LOAN_COLUMNS),
+        "loan_transactions_w_drivers": spark.read.parquet(_p(warehouse, GOLD_ENRICHED)).select(*M.ENRICHED_COLUMNS),
     }
 
 
@@ -114,20 +113,21 @@ def run_day(spark: SparkSession, feeds: Feeds, day: dt.date, warehouse: str,
     loan_batch = M.clean_loans(feeds.loans, day)
     # Every batch schema is checked against its existing target before the
     # first write, so a drifting feed leaves all tables of the day untouched.
-    gold_batch = M.enrich_loans(loan_batch, driver_batch,
-                                customer_batch.select(F.lit(day).alias("date"), "customerid", "gender"))
+    gold_batch = M.enrich_loans(loan_batch, driver_batch.join(
+        customer_batch.select("customerid", "gender"), "customerid", "left"))
     for table, batch in ((SILVER_CUSTOMERS, customer_batch), (SILVER_DRIVERS, driver_batch),
                          (SILVER_LOANS, loan_batch), (GOLD_ENRICHED, gold_batch),
                          (GOLD_AGG, M.aggregate_loans(gold_batch))):
-        if path_exists(spark, _p(warehouse, table)):
-            guard_schema(spark.read.parquet(_p(warehouse, table)).schema, batch.schema)
+        existing = stored_schema(spark, _p(warehouse, table))
+        if existing is not None:
+            guard_schema(existing, batch.schema)
     customers = upsert(spark, customer_batch, _p(warehouse, SILVER_CUSTOMERS), M.CUSTOMER_KEY)
     drivers = upsert(spark, driver_batch, _p(warehouse, SILVER_DRIVERS), M.DRIVER_KEY, partition_by="date")
     loans = upsert(spark, loan_batch, _p(warehouse, SILVER_LOANS), M.LOAN_KEY, partition_by="date")
     day_loans = loans.where(F.col("date") == F.lit(day))
     day_drivers = drivers.where(F.col("date") == F.lit(day))
-    genders = customers.select(F.lit(day).alias("date"), "customerid", "gender")
-    enriched = upsert(spark, M.enrich_loans(day_loans, day_drivers, genders),
+    profiles = day_drivers.join(customers.select("customerid", "gender"), "customerid", "left")
+    enriched = upsert(spark, M.enrich_loans(day_loans, profiles),
                       _p(warehouse, GOLD_ENRICHED), M.LOAN_KEY, partition_by="date")
     agg = upsert(spark, M.aggregate_loans(enriched.where(F.col("date") == F.lit(day))),
                  _p(warehouse, GOLD_AGG), M.AGG_KEYS, partition_by="date")
@@ -148,8 +148,7 @@ def enriched_range(feeds: Feeds, start: dt.date, end: dt.date) -> DataFrame:
     customers = M.customer_batch(feeds.customers, start=start, end=end)
     loans = M.clean_loans(feeds.loans, start=start, end=end)
     drivers = M.clean_drivers(feeds.drivers, start=start, end=end)
-    genders = M.gender_asof(customers, loans)
-    return M.enrich_loans(loans, drivers, genders)
+    return M.enrich_loans(loans, M.drivers_with_gender(customers, drivers))
 
 
 def backfill(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date,
@@ -167,7 +166,7 @@ def backfill(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date,
     loans = overwrite(spark, M.clean_loans(feeds.loans, start=start, end=end),
                       _p(warehouse, SILVER_LOANS), partition_by="date")
     history = M.customer_batch(feeds.customers, start=start, end=end)
-    enriched = overwrite(spark, M.enrich_loans(loans, drivers, M.gender_asof(history, loans)),
+    enriched = overwrite(spark, M.enrich_loans(loans, M.drivers_with_gender(history, drivers)),
                          _p(warehouse, GOLD_ENRICHED), partition_by="date")
     agg = overwrite(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
     return {

@@ -103,13 +103,6 @@ def agg_loan_transactions(spark: SparkSession, source_root: str, start: dt.date
     return upsert(spark, agg, f"{wh}/{W.GOLD_AGG}", M.AGG_KEYS, partition_by="date")
 
 
-def aggregate_loans_lazy(spark: SparkSession, source_root: str, start: dt.date = RANGE_START,
-                         end: dt.date = RANGE_END) -> DataFrame:
-    """The same aggregate as :func:`agg_loan_transactions`, without writing it."""
-    feeds = W.load_feeds(spark, source_root)
-    return M.aggregate_loans(W.enriched_range(feeds, start, end))
-
-
 def warehouse_daily_run(spark: SparkSession, source_root: str, day: dt.date = RUN_DAY) -> DataFrame:
     """Run one day through bronze, silver and gold on empty targets.
 
@@ -188,12 +181,16 @@ def loan_exposure_by_risk(spark: SparkSession, source_root: str, start: dt.date
                           end: dt.date = RANGE_END) -> DataFrame:
     """Finance's risk view: per day and channel, loans of risky versus other customers.
 
-    Built on the enriched gold rows (loans with same-day drivers): loan count,
-    loan total and current-debt total for customers flagged risky (raw health
-    score below 100) and for the rest, with the risky share of the loan total.
+    Counts each loan with a same-day driver line once: loan count, loan total
+    and current-debt total for customers flagged risky (raw health score below
+    100) and for the rest, with the risky share of the loan total. A customer
+    with several driver lines on a day is risky if any of them is, and has the
+    largest of their debts.
     """
     feeds = W.load_feeds(spark, source_root)
-    enriched = W.enriched_range(feeds, start, end)
+    profiles = (M.clean_drivers(feeds.drivers, start=start, end=end).groupBy("date", "customerid")
+                .agg(F.bool_or("isriskycustomer").alias("isriskycustomer"), F.max("currentdebt").alias("currentdebt")))
+    enriched = M.clean_loans(feeds.loans, start=start, end=end).join(profiles, ["date", "customerid"])
     risky = F.col("isriskycustomer")
     out = enriched.groupBy("date", "evaluationchannel").agg(
         F.count_if(risky).alias("risky_loans"),
@@ -305,14 +302,14 @@ def customer_activity_changes(spark: SparkSession, source_root: str) -> DataFram
 
     Each customer's versions are its distinct change days (a day with several
     rows is active if any row is active); each version is compared with the
-    customer's previous one. The window runs over distinct days per customer,
-    so its size is bounded by the calendar. A NULL activity flag is neither a
-    deactivation nor a reactivation.
+    customer's last known state, so days without a flag change nothing. The
+    window runs over distinct days per customer, so its size is bounded by the
+    calendar.
     """
     customers = M.bronze_customer_cdc(_feed(spark, source_root, "customer_cdc"))
     versions = customers.groupBy("customerid", "date").agg(F.bool_or("is_active").alias("active"))
     w = Window.partitionBy("customerid").orderBy("date")
-    prev = versions.withColumn("_prev", F.lag("active").over(w)).withColumn(
+    prev = versions.withColumn("_prev", F.last("active", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
         "_first", F.row_number().over(w) == 1)
     month = F.trunc("date", "month").alias("month")
     return prev.groupBy(month).agg(

@@ -189,6 +189,11 @@ FROM t
 """
 
 LOAN_EXPOSURE_BY_RISK_SQL = f"""
+WITH {CURRENT_LOAD_CTES}, {_CLEAN_DRIVERS}, {_CLEAN_LOANS},
+profiled AS (
+  SELECT l.*, d.isriskycustomer, d.currentdebt
+  FROM loans l JOIN (SELECT date, customerid, bool_or(isriskycustomer) AS isriskycustomer, max(currentdebt) AS currentdebt
+                     FROM drv GROUP BY ALL) d ON d.date = l.date AND d.customerid = l.customerid)
 SELECT date, evaluationchannel,
        count(*) FILTER (WHERE isriskycustomer) AS risky_loans,
        count(*) FILTER (WHERE NOT isriskycustomer) AS other_loans,
@@ -198,7 +203,7 @@ SELECT date, evaluationchannel,
        coalesce(sum(loanamount) FILTER (WHERE isriskycustomer), 0)
          / nullif(coalesce(sum(loanamount) FILTER (WHERE isriskycustomer), 0)
                   + coalesce(sum(loanamount) FILTER (WHERE NOT isriskycustomer), 0), 0) AS risky_share
-FROM ({ENRICHED_LOANS_SQL}) e
+FROM profiled
 GROUP BY ALL
 """
 
@@ -262,7 +267,7 @@ FROM l
 CUSTOMER_ACTIVITY_CHANGES_SQL = f"""
 WITH {CURRENT_LOAD_CTES},
 v AS (SELECT customerId, date, bool_or(is_active) AS active FROM cus_cur GROUP BY 1, 2),
-p AS (SELECT *, lag(active) OVER (PARTITION BY customerId ORDER BY date) AS prev,
+p AS (SELECT *, last_value(active IGNORE NULLS) OVER (PARTITION BY customerId ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
              row_number() OVER (PARTITION BY customerId ORDER BY date) = 1 AS first FROM v)
 SELECT CAST(date_trunc('month', date) AS DATE) AS month,
        count(*) FILTER (WHERE first) AS new_customers,

@@ -8,7 +8,6 @@ folder named by ``spark.checkpoint.dir``, which the cluster configures.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -81,7 +80,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def table_path(root: str, layer: str, name: str) -> str:
-    return os.path.join(root, layer, name)

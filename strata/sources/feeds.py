@@ -63,7 +63,6 @@ FEED_SCHEMAS = {
     "loan_trx": LOAN_FEED_SCHEMA,
 }
 
-FEEDS = ("customer_cdc", "customer_drivers", "loan_trx")
 
 # A file's later load starts at least a day after the earlier one, and one load
 # is written within minutes, so rows within this window of a file's newest row
