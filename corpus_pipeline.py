@@ -33,9 +33,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays."""
-    found = secret_scan.find_secrets(docs)
-    return (found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secret_spans")))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    own = {name: f"_own_{name}" for name in ("format_spans", "secret_spans")}
+    found = secret_scan.find_secrets(docs.withColumnsRenamed(own))
+    return (found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secret_spans"))).drop(*own)
+            .withColumn("n_chars", F.length("text").cast("long"))
+            .withColumnsRenamed({new: name for name, new in own.items()}).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

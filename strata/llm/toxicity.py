@@ -168,13 +168,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str =
     return ToxicityModel({word: float(w[i]) for word, i in vocabulary.items() if abs(w[i]) > 1e-6}, b)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to every row.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score",
+                   predicted: str = "predicted") -> DataFrame:
+    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to every row, under these or other names.
 
     Only the text counts. NULL and empty texts get the model's base score.
     Existing columns of these names are replaced.
     """
-    rows = docs.drop("score", "predicted")
+    rows = docs.drop(score, predicted)
     # The text's copy has a name that no column of the input can clash with.
     own = "_text_to_score"
 
@@ -184,13 +185,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             kept = [n for n in batch.schema.names if n != own]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in kept), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                names=[*kept, "score", "predicted"])
+                names=[*kept, score, predicted])
 
-    schema = rows.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
+    schema = rows.withColumns({score: F.lit(0.0), predicted: F.lit(0)}).schema
     return rows.withColumn(own, F.col(text)).mapInArrow(compute, schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that a classifier trained on ``labels`` does not predict as toxic."""
     model = train(docs, labels, text=text, **options)
-    return score_toxicity(docs, model, text).filter("predicted = 0").select(*docs.columns)
+    scored = score_toxicity(docs, model, text, "_toxic_score", "_toxic")
+    return scored.filter("_toxic = 0").select(*docs.columns)
