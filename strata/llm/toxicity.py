@@ -97,13 +97,11 @@ def fit_rows(rows: Sequence[np.ndarray], labels: np.ndarray, n_words: int, swaps
     pair = np.repeat(np.arange(len(swaps)), [len(a) + len(b) for a, b in swaps]) if swaps else np.empty(0, np.int64)
     changed = np.concatenate([x for ab in swaps for x in ab]) if swaps else np.empty(0, np.int64)
     sign = np.concatenate([np.r_[-np.ones(len(a)), np.ones(len(b))] for a, b in swaps]) if swaps else np.empty(0)
-    # Both labels weigh the same, so that 0.5 divides them however rare label 1 is.
-    share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
     w, b = np.zeros(n_words), 0.0
     m, v = np.zeros(n_words + 1), np.zeros(n_words + 1)
     for step in range(1, steps + 1):
         z = b + np.bincount(owner, w[words], len(rows))
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels) * share
+        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels) / len(rows)
         gradient = np.bincount(words, error[owner], n_words) + ridge * w
         if len(swaps):
             change = np.bincount(pair, sign * w[changed], len(swaps))

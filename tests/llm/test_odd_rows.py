@@ -116,10 +116,9 @@ def test_pipeline_stages(spark, odd, tmp_path):
     for start in (odd, odd.limit(0)):
         docs = start
         for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
-            before, docs = docs, stage(spark, docs, str(tmp_path))
+            before, path = docs, str(tmp_path / f"{start is odd}-{name}")
+            stage(spark, docs, str(tmp_path)).write.parquet(path)
+            docs = spark.read.parquet(path)
             if number < len(corpus_pipeline.STAGES) - 1:
                 assert docs.dtypes == before.dtypes, name
-                assert (docs.count() > 0) == (start is odd)
-            path = str(tmp_path / f"{start is odd}-{name}")
-            docs.write.parquet(path)
-            docs = spark.read.parquet(path)
+                assert (docs.count() > 0) == (start is odd), name
