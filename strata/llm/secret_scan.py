@@ -90,17 +90,21 @@ def against_text(token: Column) -> Column:
 
         switches = F.size(F.filter(x, lambda c, i: F.coalesce(
             kind(F.get(x, i + 1)) != kind(c), F.lit(False)) & (i < F.size(x) - 1))).cast("double")
-        mean = F.aggregate(x, F.lit(0.0), lambda total, c: total + c) / n
-        spread = F.aggregate(x, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
-        lagged = F.aggregate(F.transform(x, lambda c, i: F.coalesce((c - mean) * (F.get(x, i + 1) - mean), F.lit(0.0))),
-                             F.lit(0.0), lambda total, c: total + c)
+        total = F.aggregate(x, F.lit(0.0), lambda t, c: t + c)
+
+        def serial_score(mean: Column) -> Column:
+            spread = F.aggregate(x, F.lit(0.0), lambda t, c: t + (c - mean) * (c - mean))
+            lagged = F.aggregate(F.transform(x, lambda c, i: F.coalesce((c - mean) * (F.get(x, i + 1) - mean), F.lit(0.0))),
+                                 F.lit(0.0), lambda t, c: t + c)
+            return F.when(spread > 0, lagged / spread * F.sqrt(n)).otherwise(F.lit(99.0))
+
         chi = equal * symbols / n - n
         expected = (n - 1) * TEXT_PAIR * symbols + symbols - n
         pair_variance = (2 * n * (n - 1) * (TEXT_PAIR - TEXT_PAIR ** 2)
                          + 4 * n * (n - 1) * (n - 2) * (TEXT_TRIPLE - TEXT_PAIR ** 2))
         uneven = (expected - chi) / (F.sqrt(pair_variance) * symbols / n)
         runs = (switches - (n - 1) * TEXT_SWITCH) / F.sqrt((n - 1) * TEXT_SWITCH * (1 - TEXT_SWITCH))
-        serial = F.when(spread > 0, lagged / spread * F.sqrt(n)).otherwise(F.lit(99.0))
+        serial = let(total / n, serial_score)
         return F.when(F.abs(serial) > 3.3, F.lit(1.0)).otherwise(_tail((uneven + runs) / math.sqrt(2)))
 
     return let(codes, tests)
