@@ -158,8 +158,14 @@ def day_of_year(column) -> Column:
     return F.dayofyear(_c(column).cast("date"))
 
 
-def today(as_of=None) -> Column:
-    """The as-of date (a literal), or the current date when none is given."""
+def today(as_of=None, tz: str | None = None) -> Column:
+    """The as-of date, or the current date when none is given.
+
+    With ``tz`` the as-of time is UTC and the date is that zone's. The functions
+    below take such a date as their ``as_of``, and then follow the local calendar.
+    """
+    if tz:
+        return now(tz, as_of).cast("date")
     return F.lit(as_of).cast("date") if as_of is not None else F.current_date()
 
 
@@ -282,7 +288,7 @@ def add_calendar(df: DataFrame, date_col: str) -> DataFrame:
     )
 
 
-def label_relative_periods(df: DataFrame, date_col: str, as_of: dt.date) -> DataFrame:
+def label_relative_periods(df: DataFrame, date_col: str, as_of: dt.date | Column) -> DataFrame:
     """Flag rows as yesterday, last ISO week and last month relative to ``as_of``."""
     d = F.col(date_col)
     now = today(as_of)

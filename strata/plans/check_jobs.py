@@ -445,3 +445,24 @@ def run_check_suite(spark: SparkSession, root: str, suite: list[Check] | None =
     """One status row per check of the feed suite, honouring severity and thresholds."""
     tables = {name: _t(spark, root, name) for name in ("customer_cdc", "customer_drivers", "loan_trx")}
     return run_checks(tables, suite or FEED_SUITE)
+
+
+# Phone numbers the bank can dial, and marks of e-mail addresses that were typed by hand.
+PHONE_FORMS = [r"^\([0-9]{3}\) 555-", r"^\+1 "]
+EMAIL_FAULTS = [" at ", "[^ -~]"]
+
+
+def regex_list_check(spark: SparkSession, root: str) -> DataFrame:
+    """Phones of no accepted form, and e-mail addresses with any forbidden mark."""
+    cdc = _t(spark, root, "customer_cdc")
+    phones = C.regex_list_match(cdc, "phone", PHONE_FORMS)
+    emails = C.regex_list_not_match(cdc, "email", EMAIL_FAULTS, match_on="all")
+    return (phones.select(F.lit("phone").alias("rule"), "record_id", F.col("phone").alias("value"))
+            .unionByName(emails.select(F.lit("email").alias("rule"), "record_id", F.col("email").alias("value"))))
+
+
+def distinct_count_vs_other_table_check(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers of different customers in the loan and driver feeds, if they differ."""
+    found = C.distinct_count_equal_other_table(_t(spark, root, "loan_trx"), _t(spark, root, "customer_drivers"),
+                                               "customerId", "customerId")
+    return found.select(F.col("expression").alias("a"), F.col("compare_expression").alias("b"))

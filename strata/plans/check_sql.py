@@ -296,3 +296,15 @@ spine AS (SELECT unnest(generate_series((SELECT min(date) FROM s), (SELECT max(d
                                         INTERVAL 1 DAY))::DATE AS date_day)
 SELECT date_day FROM spine WHERE date_day NOT IN (SELECT date FROM s)
 """
+
+REGEX_LIST_CHECK_SQL = r"""
+SELECT 'phone' AS rule, record_id, phone AS value FROM customer_cdc
+WHERE phone IS NULL OR NOT (regexp_matches(phone, '^\([0-9]{3}\) 555-') OR regexp_matches(phone, '^\+1 '))
+UNION ALL
+SELECT 'email', record_id, email FROM customer_cdc WHERE contains(email, ' at ') OR regexp_matches(email, '[^ -~]')
+"""
+
+DISTINCT_COUNT_VS_OTHER_TABLE_CHECK_SQL = """
+SELECT * FROM (SELECT (SELECT count(DISTINCT customerId) FROM loan_trx) AS a,
+                      (SELECT count(DISTINCT customerId) FROM customer_drivers) AS b) WHERE a <> b
+"""

@@ -21,6 +21,7 @@ PAIRS = [
     ("strata.plans.roster_jobs", "strata.plans.roster_sql"),
     ("strata.plans.enrich_jobs", "strata.plans.roster_sql"),
     ("strata.plans.load_jobs", "strata.plans.load_sql"),
+    ("strata.plans.report_jobs", "strata.plans.report_sql"),
 ]
 
 
