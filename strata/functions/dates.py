@@ -142,7 +142,9 @@ def date_part(datepart: str, column) -> Column:
 
 def now(tz: str | None = None, as_of=None) -> Column:
     """Current wall-clock time in ``tz`` (UTC when none), or the given as-of time."""
-    base = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    # As text, a wall-clock time does not depend on the machine's own zone.
+    given = as_of.isoformat(" ") if isinstance(as_of, dt.datetime) else as_of
+    base = F.lit(given).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), base) if tz else base
 
 

@@ -77,8 +77,11 @@ def bronze_customer_drivers(landing: DataFrame) -> DataFrame:
     )
 
 
-def bronze_loan_transactions(landing: DataFrame) -> DataFrame:
-    """Typed view of the loan feed; ``interest_rate`` becomes ``interestrate``."""
+def bronze_loan_transactions(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed view of the loan feed; ``interest_rate`` becomes ``interestrate``.
+
+    ``keep`` names loader columns to carry along.
+    """
     return landing.select(
         F.col("date").cast("date").alias("date"),
         F.col("customerId").alias("customerid"),
@@ -87,6 +90,7 @@ def bronze_loan_transactions(landing: DataFrame) -> DataFrame:
         F.col("currencyType").alias("currencytype"),
         F.col("evaluationChannel").alias("evaluationchannel"),
         F.col("interest_rate").cast("double").alias("interestrate"),
+        *keep,
     )
 
 
@@ -127,12 +131,12 @@ def floored_amount(amount: Column) -> Column:
 
 
 def clean_loans(bronze: DataFrame, day: dt.date | None = None, start: dt.date | None = None,
-                end: dt.date | None = None) -> DataFrame:
-    """Loans with amounts below the floor raised to it."""
+                end: dt.date | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Loans with amounts below the floor raised to it; ``keep`` names further columns to carry along."""
     return _day_filter(bronze, day, start, end).select(
         "date", "customerid", "paymentperiod",
         floored_amount(F.col("loanamount")).alias("loanamount"),
-        "currencytype", "evaluationchannel", "interestrate",
+        "currencytype", "evaluationchannel", "interestrate", *keep,
     )
 
 

@@ -1,57 +1,79 @@
-"""Streaming ingest of loan file loads into the silver loan table.
-
-The loader lands each load of a daily file as its own file in a landing
-folder. A Structured Streaming file source picks the files up in arrival
-order; ``foreachBatch`` applies every micro-batch as a keyed upsert. The
-stream checkpoint records which files are committed, and the upsert is
-idempotent, so a stop and restart (or a replayed batch) ends with the same
-table: exactly-once results from an at-least-once sink.
-
-Within one micro-batch several loads may arrive. Applying them in order is
-the same as keeping, for each key, the rows of the latest load that carries
-it; that is one partial aggregate and a join, not a loop over loads.
+"""Streaming ingest of loan file loads into a silver loan table.
+
+The loader lands the loads of the daily files in a folder; a load may come in
+several files, and these may arrive in different micro-batches. A load is
+therefore known by its source file and emission times, not by the file it
+landed in: rows of one source file belong together unless more than twelve
+hours lie between them.
+
+Each load replaces the target rows whose key it carries. The target keeps where
+its rows came from, and a small log beside it (``<target>__loads``) says when
+each load ran. So a later part of a load joins the earlier part instead of
+replacing it, and a micro-batch can be applied twice without any change: the
+stream's checkpoint and this make every load count exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.joins import null_safe_condition
-from strata.operators.upsert import upsert
+from strata.operators.upsert import read_table, stored_schema, upsert
 from strata.plans import models as M
+from strata.session import ensure_checkpoint_dir
+from strata.sources.feeds import RELOAD_WINDOW_HOURS
+
+ORIGIN = ("source_file", "emitted_at", "record_id")
 
 
 def load_stream(spark: SparkSession, landing: str, schema: T.StructType,
                 max_files_per_trigger: int = 16) -> DataFrame:
-    """Landed load files as a stream; ``_load`` names the file a row came in."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing)
-            .withColumn("_load", F.col("_metadata.file_path")))
+    """Landed load files as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
 
 
-def latest_load_rows(batch: DataFrame, key: list[str]) -> DataFrame:
-    """Per key (NULL-safe), the rows of the latest load in the batch carrying it.
+def emission_times(rows: DataFrame) -> DataFrame:
+    """First and last emission per source file and hour: a few rows, whatever the size of a load."""
+    return (rows.groupBy("source_file", F.date_trunc("hour", "emitted_at").alias("_hour"))
+            .agg(F.min("emitted_at").alias("first"), F.max("emitted_at").alias("last")).drop("_hour"))
 
-    Loads are ordered by their first emission. A repeated record id counts once.
-    """
-    rows = batch.dropDuplicates(["record_id"])
-    loads = rows.groupBy("_load").agg(F.min("emitted_at").alias("_load_at"))
-    # One row per landed file of the micro-batch: bounded by maxFilesPerTrigger.
-    rows = rows.join(F.broadcast(loads), "_load")
-    latest = rows.groupBy(*key).agg(F.max("_load_at").alias("_latest"))
-    cond = null_safe_condition(rows, latest, key) & (rows["_load_at"] == latest["_latest"])
-    return rows.join(latest, cond, "left_semi")
+
+def find_loads(times: DataFrame, window_hours: int = RELOAD_WINDOW_HOURS) -> DataFrame:
+    """``source_file``, ``load_at`` and ``load_end`` of every load, from its emission times."""
+    in_order = Window.partitionBy("source_file").orderBy("first", "last")
+    so_far = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = so_far.isNull() | (F.col("first") > so_far + F.make_interval(hours=F.lit(window_hours)))
+    return (times.withColumn("_starts", starts.cast("int"))
+            .withColumn("_load", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("source_file", "_load").agg(F.min("first").alias("load_at"), F.max("last").alias("load_end")).drop("_load"))
+
+
+def latest_load_rows(rows: DataFrame, loads: DataFrame, key: list[str]) -> DataFrame:
+    """Per key (NULL-safe), the rows of the latest load carrying it. A repeated record id counts once."""
+    dated = (rows.dropDuplicates(["record_id"]).join(loads, "source_file")
+             .where(F.col("emitted_at").between(F.col("load_at"), F.col("load_end"))))
+    latest = dated.groupBy(*key).agg(F.max("load_at").alias("_latest"))
+    cond = null_safe_condition(dated, latest, key) & (dated["load_at"] == latest["_latest"])
+    return dated.join(latest, cond, "left_semi").select(*rows.columns)
 
 
 def apply_loan_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Upsert one micro-batch of loan loads into the silver loan table."""
-    key = ["date", "customerId", "paymentPeriod"]
-    kept = latest_load_rows(batch, key)
-    silver = M.clean_loans(M.bronze_loan_transactions(kept))
-    upsert(spark, silver, target, M.LOAN_KEY, partition_by="date")
+    """Upsert one micro-batch of landed loan rows into the silver loan table."""
+    ensure_checkpoint_dir(spark)
+    batch = batch.checkpoint()
+    log = f"{target.rstrip('/')}__loads"
+    emission_times(batch).coalesce(1).write.mode("append").parquet(log)
+    rows = M.clean_loans(M.bronze_loan_transactions(batch, ORIGIN), keep=ORIGIN)
+    if stored_schema(spark, target) is not None:
+        # Business dates of the batch: bounded by the calendar.
+        days = [r.date for r in rows.select("date").distinct().collect()]
+        keys = rows.select(*M.LOAN_KEY).distinct()
+        stored = read_table(spark, target, rows.schema).where(F.col("date").isin(days))
+        rows = rows.unionByName(stored.join(keys, null_safe_condition(stored, keys, M.LOAN_KEY), "left_semi"))
+    kept = latest_load_rows(rows, find_loads(spark.read.parquet(log)), M.LOAN_KEY)
+    upsert(spark, kept.checkpoint(), target, M.LOAN_KEY, partition_by="date")
 
 
 def ingest_loan_loads(spark: SparkSession, landing: str, target: str, checkpoint: str,

@@ -130,6 +130,24 @@ def test_streaming_ingest_replaces_resent_files_and_survives_restart(spark):
     assert out.count() == 2
 
 
+@pytest.mark.parametrize("at_once", [True, False])
+def test_a_load_in_two_files_keeps_all_its_rows(spark, at_once):
+    run = new_run_dir(spark, "test_split_load")
+    landing = f"{run}/landing"
+    os.makedirs(_local(landing))
+    d, t0 = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2, 3)
+    old = (d, "A", 12, 3000.0, "USD", "ONLINE", 0.1, "f1", t0 - dt.timedelta(days=1), "r0")
+    parts = [(d, "A", 12, 5000.0, "USD", "ONLINE", 0.1, "f1", t0, "r1"),
+             (d, "A", 12, 6000.0, "USD", "ONLINE", 0.1, "f1", t0 + dt.timedelta(minutes=2), "r2")]
+    _load_file(spark, landing, "load0", [old], 1_000_000)
+    for n, row in enumerate(parts):
+        if not at_once:
+            ingest_loan_loads(spark, landing, f"{run}/silver", f"{run}/_ckpt", landing_schema("loan_trx"))
+        _load_file(spark, landing, f"part{n}", [row], 2_000_000 + n)
+    out = ingest_loan_loads(spark, landing, f"{run}/silver", f"{run}/_ckpt", landing_schema("loan_trx"))
+    assert sorted(r.loanamount for r in out.collect()) == [5000.0, 6000.0]
+
+
 def test_current_load_keeps_latest_load_once_per_record(spark):
     t = dt.datetime(2024, 1, 2, 3)
     rows = [(dt.date(2024, 1, 1), "A", 12, 1.0, "USD", "ONLINE", 0.1, "f1", t, "r1"),
