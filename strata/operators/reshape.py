@@ -131,18 +131,22 @@ def relations_by_pattern(spark: SparkSession, table_pattern: str, exclude: str =
     """Union of every catalog table (or temp view) whose name matches a LIKE pattern.
 
     Matching is case-insensitive; tables matching ``exclude`` are left out.
-    The catalog listing is metadata; the union reads each table once.
+    With ``schema_pattern`` the tables of all matching schemas are searched,
+    else those of the current schema. The catalog listing is metadata; the
+    union reads each table once.
     """
-    tables = spark.catalog.listTables()
     inc = re.compile(_like_to_regex(table_pattern), re.IGNORECASE)
     exc = re.compile(_like_to_regex(exclude), re.IGNORECASE) if exclude else None
     sch = re.compile(_like_to_regex(schema_pattern), re.IGNORECASE) if schema_pattern else None
+    if sch:
+        tables = [t for db in spark.catalog.listDatabases() if sch.match(db.name)
+                  for t in spark.catalog.listTables(db.name) if not t.isTemporary]
+    else:
+        tables = spark.catalog.listTables()
     names = []
     for t in tables:
         if not inc.match(t.name) or (exc and exc.match(t.name)):
             continue
-        if sch and not (t.namespace and any(sch.match(ns) for ns in t.namespace)):
-            continue
         names.append(t.name if t.isTemporary or not t.namespace else f"{t.namespace[0]}.{t.name}")
     if not names:
         raise ValueError(f"no table matches {table_pattern!r}")

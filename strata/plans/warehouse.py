@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.suite import Check, append_results, run_checks
-from strata.operators.upsert import guard_schema, overwrite, stored_schema, upsert
+from strata.operators.upsert import guard_schema, overwrite, read_table, replace_partitions, stored_schema, upsert
 from strata.plans import models as M
+from strata.session import ensure_checkpoint_dir
 from strata.sources.feeds import current_load, read_table as read_source
 
 SILVER_CUSTOMERS = "silver/customer_information"
@@ -67,12 +68,21 @@ class Feeds:
     loans: DataFrame
 
 
-def load_feeds(spark: SparkSession, source_root: str) -> Feeds:
-    """Bronze projections of the de-duplicated current load of every feed."""
+def load_feeds(spark: SparkSession, source_root: str, before: dt.datetime | None = None) -> Feeds:
+    """Bronze projections of the de-duplicated current load of every feed.
+
+    With ``before`` they are what a run at that time (UTC) would have seen.
+    """
+    def current(name: str) -> DataFrame:
+        rows = read_source(spark, source_root, name)
+        if before is not None:
+            rows = rows.where(F.col("emitted_at") < F.lit(before.isoformat(" ")).cast("timestamp_ntz"))
+        return current_load(rows)
+
     return Feeds(
-        customers=M.bronze_customer_cdc(current_load(read_source(spark, source_root, "customer_cdc"))),
-        drivers=M.bronze_customer_drivers(current_load(read_source(spark, source_root, "customer_drivers"))),
-        loans=M.bronze_loan_transactions(current_load(read_source(spark, source_root, "loan_trx"))),
+        customers=M.bronze_customer_cdc(current("customer_cdc")),
+        drivers=M.bronze_customer_drivers(current("customer_drivers")),
+        loans=M.bronze_loan_transactions(current("loan_trx")),
     )
 
 
@@ -151,10 +161,55 @@ def enriched_range(feeds: Feeds, start: dt.date, end: dt.date) -> DataFrame:
     return M.enrich_loans(loans, M.drivers_with_gender(customers, drivers))
 
 
+def build_gold(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date, warehouse: str) -> None:
+    """Build the two gold tables for [start, end] straight from the feeds."""
+    enriched = overwrite(spark, enriched_range(feeds, start, end), _p(warehouse, GOLD_ENRICHED), partition_by="date")
+    overwrite(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
+
+
+def daily_state(enriched: DataFrame) -> DataFrame:
+    """Per day: rows, their total amount and a digest that does not depend on their order.
+
+    Two days with equal digests hold the same rows equally often, up to a
+    chance of one in 2^128. Every column's NULLs count, as hashing skips them.
+    """
+    columns = [F.col(c) for c in M.ENRICHED_COLUMNS]
+    values = [*columns, *[c.isNull() for c in columns]]
+    digests = [F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)")) for salt in (1, 2)]
+    return enriched.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("loanamount", F.lit(0.0))).alias("amount"),
+        F.struct(*digests).alias("digest"))
+
+
+def restate_gold(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date, warehouse: str) -> DataFrame:
+    """Bring standing gold tables up to date with ``feeds``; only days that changed are rewritten.
+
+    Returns one row per such day: ``date``, and ``rows`` and ``amount`` before
+    and after. Without new loads nothing is written.
+    """
+    ensure_checkpoint_dir(spark)
+    fresh = enriched_range(feeds, start, end).checkpoint()
+    stored = read_table(spark, _p(warehouse, GOLD_ENRICHED), fresh.schema).where(F.col("date").between(start, end))
+    old, new = daily_state(stored).alias("old"), daily_state(fresh).alias("new")
+    changes = (old.join(new, "date", "full_outer").where(~F.col("old.digest").eqNullSafe(F.col("new.digest")))
+               .select("date", *[F.coalesce(f"{side}.{c}", F.lit(0)).alias(f"{c}_{when}") for c in ("rows", "amount")
+                                 for side, when in (("old", "before"), ("new", "after"))]).checkpoint())
+    # One row per changed day: bounded by the calendar.
+    days = changes.select("date", "rows_after").collect()
+    if days:
+        changed = fresh.where(F.col("date").isin([r.date for r in days]))
+        gone = [r.date for r in days if not r.rows_after]
+        replace_partitions(spark, changed, _p(warehouse, GOLD_ENRICHED), "date", gone)
+        replace_partitions(spark, M.aggregate_loans(changed), _p(warehouse, GOLD_AGG), "date", gone)
+    return changes
+
+
 def backfill(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date,
-             warehouse: str) -> dict[str, DataFrame]:
+             warehouse: str, aggregates: bool = True) -> dict[str, DataFrame]:
     """Build every table for [start, end] on empty targets in one job per table.
 
+    Without ``aggregates`` Finance's daily aggregate is left out.
+
     Equal to running each day in order: silver tables hold every day's batch
     (their keys include the date) and the customers' latest rows; gold pairs
     each loan with the customer version in force on its day.
@@ -168,11 +223,12 @@ def backfill(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date,
     history = M.customer_batch(feeds.customers, start=start, end=end)
     enriched = overwrite(spark, M.enrich_loans(loans, M.drivers_with_gender(history, drivers)),
                          _p(warehouse, GOLD_ENRICHED), partition_by="date")
-    agg = overwrite(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
-    return {
+    out = {
         "customer_information": customers,
         "daily_customer_drivers": drivers,
         "loan_transactions": loans,
         "loan_transactions_w_drivers": enriched,
-        "agg_loan_transactions": agg,
     }
+    if aggregates:
+        out["agg_loan_transactions"] = overwrite(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
+    return out

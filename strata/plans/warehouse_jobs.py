@@ -26,6 +26,11 @@ RANGE_START = dt.date(2024, 1, 1)
 RANGE_END = dt.date(2024, 3, 31)
 RUN_DAY = dt.date(2024, 3, 15)
 RERUN_DAY = dt.date(2024, 2, 10)
+# Nights that run one by one, each at six in the morning after its day.
+NIGHTS = (dt.date(2024, 3, 29), dt.date(2024, 3, 30), dt.date(2024, 3, 31))
+RUN_TIME = dt.time(6)
+# When the gold tables that late loads restate were built.
+FIRST_BUILD = dt.datetime(2024, 3, 16, 6)
 
 
 def _feed(spark: SparkSession, root: str, name: str, current: bool = True) -> DataFrame:
@@ -120,7 +125,7 @@ def backfill_loans_with_drivers(spark: SparkSession, source_root: str, start: dt
     """Gold enriched loans for a whole range in one job, equal to daily runs."""
     feeds = W.load_feeds(spark, source_root)
     wh = new_run_dir(spark, "backfill")
-    return W.backfill(spark, feeds, start, end, wh)["loan_transactions_w_drivers"]
+    return W.backfill(spark, feeds, start, end, wh, aggregates=False)["loan_transactions_w_drivers"]
 
 
 def backfill_loan_aggregates(spark: SparkSession, source_root: str, start: dt.date = RANGE_START,
@@ -144,6 +149,36 @@ def rerun_past_day(spark: SparkSession, source_root: str, day: dt.date = RERUN_D
     return W.run_day(spark, feeds, day, wh, check=False)["customer_information"]
 
 
+def nightly_runs_standing_warehouse(spark: SparkSession, source_root: str, start: dt.date = RANGE_START,
+                                    nights: tuple[dt.date, ...] = NIGHTS, warehouse: str | None = None) -> DataFrame:
+    """Enriched loans of a standing warehouse after a first load and several nightly runs.
+
+    The first load covers every day before the first night. Each run sees only
+    what had landed by then, upserts its day into the tables the run before
+    left, and ends with the column tests. ``warehouse`` names the folder of the
+    tables; by default a new one is taken.
+    """
+    wh = warehouse or new_run_dir(spark, "standing_warehouse")
+
+    def seen_after(day: dt.date) -> W.Feeds:
+        return W.load_feeds(spark, source_root, before=dt.datetime.combine(day + dt.timedelta(days=1), RUN_TIME))
+
+    loaded = nights[0] - dt.timedelta(days=1)
+    W.backfill(spark, seen_after(loaded), start, loaded, wh)
+    W.warehouse_checks(spark, wh)
+    for night in nights:
+        W.run_day(spark, seen_after(night), night, wh)
+    return W.warehouse_tables(spark, wh)["loan_transactions_w_drivers"]
+
+
+def restate_gold_after_late_loads(spark: SparkSession, source_root: str, start: dt.date = RANGE_START,
+                                  end: dt.date = RANGE_END, built: dt.datetime = FIRST_BUILD) -> DataFrame:
+    """Days whose enriched loans changed through loads that came after the gold tables were built."""
+    wh = new_run_dir(spark, "restated_gold")
+    W.build_gold(spark, W.load_feeds(spark, source_root, before=built), start, end, wh)
+    return W.restate_gold(spark, W.load_feeds(spark, source_root), start, end, wh)
+
+
 def customer_validity_ranges(spark: SparkSession, source_root: str) -> DataFrame:
     """Validity range of each customer version: [change date, next change date).
 
@@ -163,7 +198,7 @@ def warehouse_checks(spark: SparkSession, source_root: str, start: dt.date = RAN
     """The fifteen column tests on the tables a full backfill leaves."""
     feeds = W.load_feeds(spark, source_root)
     wh = new_run_dir(spark, "warehouse_checks")
-    W.backfill(spark, feeds, start, end, wh)
+    W.backfill(spark, feeds, start, end, wh, aggregates=False)
     return W.warehouse_checks(spark, wh)
 
 

@@ -275,3 +275,40 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month,
        count(*) FILTER (WHERE NOT first AND NOT prev AND active) AS reactivated
 FROM p GROUP BY 1
 """
+
+_FEED_TABLES = ("customer_cdc", "customer_drivers", "loan_trx")
+
+# What each run saw: per run, the current load at its time of the days it covered. Files are
+# renamed per run, so that the current load of all runs' rows together drops none of them.
+_SEEN_PER_RUN = ", ".join(f"""
+{table} AS (
+  SELECT x.* REPLACE (x.source_file || r.t AS source_file)
+  FROM runs r JOIN main.{table} x ON x.emitted_at < r.t AND x.date BETWEEN r.first_day AND r.last_day
+  JOIN (SELECT r.t, source_file, max(emitted_at) AS m FROM runs r JOIN main.{table} y ON y.emitted_at < r.t GROUP BY 1, 2) f
+    ON f.t = r.t AND f.source_file = x.source_file
+  WHERE x.emitted_at > f.m - INTERVAL 12 HOUR)""" for table in _FEED_TABLES)
+
+NIGHTLY_RUNS_STANDING_WAREHOUSE_SQL = f"""
+WITH runs(t, first_day, last_day) AS (VALUES
+  (TIMESTAMP '2024-03-29 06:00:00', DATE '2024-01-01', DATE '2024-03-28'),
+  (TIMESTAMP '2024-03-30 06:00:00', DATE '2024-03-29', DATE '2024-03-29'),
+  (TIMESTAMP '2024-03-31 06:00:00', DATE '2024-03-30', DATE '2024-03-30'),
+  (TIMESTAMP '2024-04-01 06:00:00', DATE '2024-03-31', DATE '2024-03-31')),
+{_SEEN_PER_RUN}
+SELECT * FROM ({ENRICHED_LOANS_SQL}) e
+"""
+
+_SEEN_AT_FIRST = ", ".join(
+    f"{table} AS (SELECT * FROM main.{table} WHERE emitted_at < TIMESTAMP '2024-03-16 06:00:00')" for table in _FEED_TABLES)
+
+RESTATE_GOLD_AFTER_LATE_LOADS_SQL = f"""
+WITH old AS (WITH {_SEEN_AT_FIRST} SELECT * FROM ({ENRICHED_LOANS_SQL}) e),
+new AS ({ENRICHED_LOANS_SQL}),
+changed AS (SELECT date FROM (SELECT * FROM old EXCEPT ALL SELECT * FROM new)
+            UNION SELECT date FROM (SELECT * FROM new EXCEPT ALL SELECT * FROM old)),
+b AS (SELECT date, count(*) AS n, sum(coalesce(loanamount, 0)) AS amount FROM old GROUP BY 1),
+a AS (SELECT date, count(*) AS n, sum(coalesce(loanamount, 0)) AS amount FROM new GROUP BY 1)
+SELECT date, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       coalesce(b.amount, 0.0) AS amount_before, coalesce(a.amount, 0.0) AS amount_after
+FROM changed LEFT JOIN b USING (date) LEFT JOIN a USING (date)
+"""
