@@ -56,6 +56,12 @@ def _to_text(c: Column, dtype: T.DataType) -> Column:
     """Value as text: booleans as true/false, doubles in plain decimal form."""
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        # Spark writes large and small numbers with an exponent; decimals hold the same digits without one.
+        text, size = c.cast("string"), F.abs(c)
+        plain = (F.when((size >= 1e7) & (size < 1e20), text.try_cast("decimal(38,18)").cast("string"))
+                 .when((size < 1e-3) & (size >= 1e-20), text.try_cast("decimal(38,37)").cast("string")))
+        return F.coalesce(F.regexp_replace(plain, r"(\.\d+?)0*$", "$1"), text)
     return c.cast("string")
 
 

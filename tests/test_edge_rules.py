@@ -82,3 +82,10 @@ def test_only_the_last_range_has_no_successor(spark):
     assert {(r.k, r.lo) for r in got.select("k", "lo").collect()} == {("b", None), ("b", 1)}
 
 
+def test_unpivoted_numbers_have_no_exponent(spark):
+    from strata.operators.reshape import unpivot
+
+    numbers = [12345678.9, 1e7, 1.25e-9, 0.00012, 1234.5, -2.5e9, 0.0, None]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "i int, n double")
+    got = [r.value for r in unpivot(df, exclude=["i"]).orderBy("i").collect()]
+    assert got == ["12345678.9", "10000000.0", "0.00000000125", "0.00012", "1234.5", "-2500000000.0", "0.0", None]
