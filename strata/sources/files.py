@@ -6,29 +6,39 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# CSV writers trim values by default; text must land exactly as it is.
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# CSV writers trim values by default, and escape quotes in a way that loses a value's last backslash.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
+# What a quoted empty field reads as, until it becomes empty text. An unquoted one is NULL.
+_EMPTY_TEXT = "\x00"
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.csv") -> DataFrame:
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """CSV rows of the declared schema, in which ``""`` is empty text and an empty field NULL."""
+    rows = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+            .option("emptyValue", _EMPTY_TEXT).options(**options).csv(path))
+    return rows.select(*[F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+
+
+def read_feed(spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.csv",
+              line_breaks: bool = False) -> DataFrame:
     """Every CSV file of a feed folder (and its subfolders) as one table.
 
     Files have a header line; a UTF-8 byte-order mark and CRLF line ends are
-    accepted, and an empty field reads as NULL. A line that does not fit the
-    declared schema fails the job (no silent NULLs).
+    accepted. An empty field reads as NULL, and ``""`` as empty text. A line
+    that does not fit the declared schema fails the job (no silent NULLs).
+
+    Set ``line_breaks`` for feeds whose quoted values contain line breaks. Each
+    file is then read by one task; other feeds' files are split over several.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .option("recursiveFileLookup", True)
-            .option("pathGlobFilter", pattern)
-            .csv(path))
+    return _read_csv(spark, path, schema, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=pattern,
+                     multiLine=line_breaks)
 
 
 def land(df: DataFrame, path: str) -> DataFrame:
@@ -62,31 +72,64 @@ def write_daily_drop(df: DataFrame, root: str, day: dt.date | None = None,
     (df.hint("rebalance", date_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)
-     .options(**_KEEP_SPACES)
+     .options(**_EXACT_TEXT)
      .partitionBy(date_col)
      .csv(root))
 
 
 def read_daily_drops(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Read a date-partitioned CSV raw zone back with the feed schema."""
-    df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(root)
-    return df.select(*[f.name for f in schema.fields])
+    """Read a date-partitioned CSV raw zone back with the feed schema.
+
+    Values may contain line breaks, so one task reads each file; the writer
+    splits large days into several.
+    """
+    return _read_csv(spark, root, schema, multiLine=True, escape='"')
 
 
-# NULL marker of bulk-load text files, so NULL and empty text stay distinct.
+# NULL in bulk-load text files, and how they write characters that would end a field or line.
 TSV_NULL = "\\N"
+TSV_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def _tsv_field(value: Column) -> Column:
+    text = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for char, escaped in TSV_ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit(escaped))
+    return F.coalesce(text, F.lit(TSV_NULL))
+
+
+def _tsv_value(field: Column) -> Column:
+    def unescape(part: Column) -> Column:
+        for char, escaped in TSV_ESCAPES.items():
+            part = F.replace(part, F.lit(escaped), F.lit(char))
+        return part
+
+    # Between escaped backslashes, every other backslash starts an escape.
+    parts = F.transform(F.split(field, r"\\\\", -1), unescape)
+    return F.when(field != TSV_NULL, F.array_join(parts, "\\"))
 
 
 def export_tsv(df: DataFrame, path: str) -> None:
-    """Headerless tab-separated lines; NULL written as ``\\N``."""
-    (df.write.mode("overwrite").option("sep", "\t").option("header", False)
-     .option("nullValue", TSV_NULL).options(**_KEEP_SPACES).csv(path))
+    """Headerless tab-separated lines, as databases bulk-load them.
+
+    NULL is written as ``\\N``; tabs, line breaks and backslashes inside values
+    as ``\\t``, ``\\n``, ``\\r`` and ``\\\\``, so every row is one line.
+    """
+    df.select(F.concat_ws("\t", *[_tsv_field(F.col(c)) for c in df.columns])).write.mode("overwrite").text(path)
 
 
 def reload_tsv(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
-    """Empty the target and bulk-load tab-separated lines into it by position."""
-    rows = (spark.read.schema(schema).option("sep", "\t").option("header", False)
-            .option("nullValue", TSV_NULL).option("mode", "FAILFAST").csv(path))
+    """Empty the target and bulk-load tab-separated lines into it by position.
+
+    A line with more or fewer fields than the target has columns, or with a
+    value of another type, fails the load.
+    """
+    fields = F.split("value", "\t", -1)
+    fitting = F.when(F.size(fields) == len(schema), fields).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {len(schema)} fields: "), F.col("value"))))
+    lines = spark.read.text(path).select(fitting.alias("fields"))
+    rows = lines.select(*[_tsv_value(F.col("fields")[i]).cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(schema.fields)])
     rows.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

@@ -8,7 +8,7 @@ NULL instead of failing the job; they can be quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,16 +48,26 @@ PLAYERS_TABLE_SCHEMA = T.StructType([
 ])
 
 
+def _enclosed(body: Column) -> Column:
+    """The body inside a larger JSON object.
+
+    Parsers stop at the end of the first value. Enclosed, text after a body
+    makes the whole object invalid instead of being passed over.
+    """
+    return F.concat(F.lit('{"bodies": ['), body, F.lit('], "complete": true}'))
+
+
 def parse_answers(responses: DataFrame) -> DataFrame:
     """Add ``_players``: the players list at response[0], NULL when unusable.
 
     An answer is usable when its status is 200 and its body parses with a
     list at ``response[0].players``.
     """
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    players = F.get(parsed["response"], 0)["players"]
-    return responses.withColumn(
-        "_players", F.when(F.col("http_status") == 200, players))
+    enclosed = T.StructType([T.StructField("bodies", T.ArrayType(BODY_SCHEMA)), T.StructField("complete", T.BooleanType())])
+    parsed = F.from_json(_enclosed(F.col("body")), enclosed, {"mode": "PERMISSIVE"})
+    players = F.get(F.get(parsed["bodies"], 0)["response"], 0)["players"]
+    whole = parsed["complete"] & (F.size(parsed["bodies"]) == 1)
+    return responses.withColumn("_players", F.when((F.col("http_status") == 200) & whole, players))
 
 
 def usable_answers(responses: DataFrame) -> DataFrame:
@@ -65,8 +75,21 @@ def usable_answers(responses: DataFrame) -> DataFrame:
 
 
 def unparseable_answers(responses: DataFrame) -> DataFrame:
-    """Answers whose body is not valid JSON (kept aside for inspection)."""
-    return responses.where(F.try_parse_json(F.col("body")).isNull())
+    """Answers whose body is not one valid JSON value (kept aside for inspection)."""
+    parsed = F.try_parse_json(_enclosed(F.col("body")))
+    one = (F.variant_get(parsed, "$.bodies[0]", "variant").isNotNull()
+           & F.variant_get(parsed, "$.bodies[1]", "variant").isNull()
+           & F.variant_get(parsed, "$.complete", "boolean").isNotNull())
+    return responses.where(~one)
+
+
+def _listed_players(answers: DataFrame) -> DataFrame:
+    players = answers.select("response_id", "team_id", F.explode("_players").alias("p"))
+    return players.select(
+        "response_id", "team_id",
+        F.col("p.id").alias("player_id"), F.col("p.name").alias("name"),
+        F.col("p.age").alias("age"), F.col("p.number").alias("number"),
+        F.col("p.position").alias("position"), F.col("p.photo").alias("photo"))
 
 
 def flatten_roster(responses: DataFrame) -> DataFrame:
@@ -75,13 +98,7 @@ def flatten_roster(responses: DataFrame) -> DataFrame:
     Columns: response_id, team_id, player_id, name, age, number (text),
     position, photo. Missing fields give NULL.
     """
-    players = usable_answers(responses).select(
-        "response_id", "team_id", F.explode("_players").alias("p"))
-    return players.select(
-        "response_id", "team_id",
-        F.col("p.id").alias("player_id"), F.col("p.name").alias("name"),
-        F.col("p.age").alias("age"), F.col("p.number").alias("number"),
-        F.col("p.position").alias("position"), F.col("p.photo").alias("photo"))
+    return _listed_players(usable_answers(responses))
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:
@@ -98,4 +115,4 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 def latest_squads(responses: DataFrame) -> DataFrame:
     """Players of each team's latest usable answer."""
-    return flatten_roster(latest_answers(responses).drop("_players"))
+    return _listed_players(latest_answers(responses))

@@ -33,7 +33,17 @@ def test_read_feed_handles_bom_crlf_and_empty_fields(spark):
                  "2024-01-01,CUS00000000002,,,\"\",ONLINE,\r\n".encode("utf-8"))
     rows = FS.read_feed(spark, folder, LOAN_FEED_SCHEMA).orderBy("customerId").collect()
     assert rows[0].currencyType == " EUR" and rows[0].evaluationChannel is None
-    assert rows[1].paymentPeriod is None and rows[1].loanAmount is None
+    assert rows[1].paymentPeriod is None and rows[1].loanAmount is None and rows[1].currencyType == ""
+
+
+def test_read_feed_keeps_quoted_line_breaks(spark):
+    folder = _local(new_run_dir(spark, "test_feed_breaks"))
+    os.makedirs(folder)
+    with open(f"{folder}/loanTrx_2024-01-03.csv", "wb") as fh:
+        fh.write("\ufeffdate,customerId,paymentPeriod,loanAmount,currencyType,evaluationChannel,interest_rate\r\n"
+                 "2024-01-03,CUS1,12,1.5,\"U\nSD\",ONLINE,0.1\r\n2024-01-03,CUS2,6,2.5,,\"\",0.2\r\n".encode("utf-8"))
+    rows = FS.read_feed(spark, folder, LOAN_FEED_SCHEMA, line_breaks=True).orderBy("customerId").collect()
+    assert [(r.currencyType, r.evaluationChannel, r.interest_rate) for r in rows] == [("U\nSD", "ONLINE", 0.1), (None, "", 0.2)]
 
 
 def test_read_feed_fails_on_malformed_lines(spark):
@@ -56,6 +66,36 @@ def test_tsv_round_trip_keeps_nulls_and_empty_text(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+# Made-up values that a text file could confuse with its own marks.
+ODD_TEXTS = ["", " ", None, "\\N", "\\", "a\\", "\\\\n", "two\nlines", "cr\rlf\r\nend\n", "tab\there", '"', 'say "hi"', '\\"', ",", "NULL", "é"]
+
+
+def test_text_files_return_odd_texts_unchanged(spark):
+    run = new_run_dir(spark, "test_odd_texts")
+    day = dt.date(2024, 3, 14)
+    df = spark.createDataFrame([(i, v, v, day) for i, v in enumerate(ODD_TEXTS)], "k int, v string, w string, date date")
+    FS.export_tsv(df, f"{run}/tsv")
+    FS.write_daily_drop(df, f"{run}/raw")
+    for back in (FS.reload_tsv(spark, f"{run}/tsv", df.schema, f"{run}/t"), FS.read_daily_drops(spark, f"{run}/raw", df.schema)):
+        assert [tuple(r) for r in back.orderBy("k").collect()] == [(i, v, v, day) for i, v in enumerate(ODD_TEXTS)]
+
+
+def test_reload_fails_on_a_line_with_a_missing_field(spark):
+    run = new_run_dir(spark, "test_tsv_short")
+    spark.createDataFrame([("1\ta",), ("2",)], "line string").write.text(f"{run}/in")
+    with pytest.raises(Exception, match="expected 2 fields"):
+        FS.reload_tsv(spark, f"{run}/in", spark.createDataFrame([], "k int, v string").schema, f"{run}/t")
+
+
+def test_answers_with_text_after_the_json_are_quarantined(spark):
+    good = '{"response": [{"players": [{"id": 7, "name": "Ann", "number": 9}]}]}'
+    bodies = [good, good + " junk", good + "}", good + ", 1", good[:-1], "", None, "[]", " " + good + "\n"]
+    df = spark.createDataFrame([(i, 1, 200, b) for i, b in enumerate(bodies)],
+                               "response_id bigint, team_id bigint, http_status int, body string")
+    assert sorted(r.response_id for r in RO.flatten_roster(df).collect()) == [0, 8]
+    assert sorted(r.response_id for r in RO.unparseable_answers(df).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_split_by_value_clears_emptied_values(spark):
     run = new_run_dir(spark, "test_split")
     schema = "id int, position string"
