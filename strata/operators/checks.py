@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.ranking import exact_quantiles, with_previous
+from strata.operators.ranking import exact_quantiles, null_safe_join, rank_within_groups, with_previous
 
 
 def _c(x) -> Column:
@@ -260,11 +260,10 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
     """
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
     parts = partition_by or []
-    ranked = with_previous(df, parts, [lower_bound_column, upper_bound_column], [])
+    ranked = rank_within_groups(df, parts, [lower_bound_column, upper_bound_column])
     nxt = ranked.select(*parts, (F.col("_rank") - 1).alias("_rank"),
                         F.col(lower_bound_column).alias("_next_lower"), F.lit(True).alias("_followed"))
-    from strata.operators.ranking import _null_safe_join
-    joined = _null_safe_join(ranked, nxt, parts + ["_rank"], "left")
+    joined = null_safe_join(ranked, nxt, parts + ["_rank"], "left")
     within = lo <= hi if zero_length_range_allowed else lo < hi
     nl = F.col("_next_lower")
     if gaps == "allowed":

@@ -23,7 +23,7 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     if not keys:
         # Without keys the right side is one global aggregate row: its values
         # become scalar subqueries instead of a join.
@@ -63,7 +63,7 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list,
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = _null_safe_join(sliced, broadcast_if_small(chunks.drop("_n")), group_cols + ["_slice"])
+    joined = null_safe_join(sliced, broadcast_if_small(chunks.drop("_n")), group_cols + ["_slice"])
     return (joined.withColumn(rank_col, F.col("_mid") - F.col("_first") + F.col("_before") + 1)
             .drop("_slice", "_mid", "_first", "_before"))
 
@@ -79,7 +79,7 @@ def with_previous(df: DataFrame, group_cols: list[str], order_cols: list, value_
     ranked = rank_within_groups(df, group_cols, order_cols)
     prev = ranked.select(*group_cols, (F.col("_rank") + 1).alias("_rank"),
                          *[F.col(v).alias(prefix + v) for v in value_cols])
-    return _null_safe_join(ranked, prev, group_cols + ["_rank"], "left")
+    return null_safe_join(ranked, prev, group_cols + ["_rank"], "left")
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -87,29 +87,33 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     """Continuous (interpolated) quantiles of non-NULL values per group.
 
     For n sorted values the quantile q sits at position q*(n-1); the result
-    interpolates between the two neighbouring ranks. Values are ranked with
-    :func:`rank_within_groups`, so no group is collected into one buffer.
-    Groups with no non-NULL value get NULL.
+    interpolates between the two neighbouring ranks. Equal values are counted
+    first, so a value that fills a group costs one row. The counted values are
+    range-partitioned; row counts per slice tell which slices hold the wanted
+    ranks, and only those are put in order. Groups with no non-NULL value get
+    NULL.
     """
-    groups = df.select(*group_cols).distinct()
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = _null_safe_join(rank_within_groups(vals, group_cols, ["_v"]), counts, group_cols)
-    picks = []
-    for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("_cnt") - 1)
-        lo = F.floor(pos) + 1
-        hi = F.ceil(pos) + 1
-        frac = pos - F.floor(pos)
-        picked = (ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-                  .groupBy(*group_cols)
-                  .agg(F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_lo"),
-                       F.max(F.when(F.col("_rank") == hi, F.col("_v"))).alias("_hi"),
-                       F.max(frac).alias("_frac"))
-                  .select(*group_cols,
-                          (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias(name)))
-        picks.append(picked)
-    out = groups
-    for p in picks:
-        out = _null_safe_join(out, p, group_cols, "left")
-    return out
+    ensure_checkpoint_dir(df.sparkSession)
+    values = (df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, F.col(value_col).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    sliced = (values.repartitionByRange(*[F.col(c).asc_nulls_last() for c in [*group_cols, "_v"]])
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
+    group = Window.partitionBy(*group_cols)
+    slices = (sliced.groupBy(*group_cols, "_slice").agg(F.sum("_n").alias("_rows"))
+              .withColumn("_before", F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows"))
+              .withColumn("_cnt", F.sum("_rows").over(group)))
+    position = {name: F.lit(q) * (F.col("_cnt") - 1) for name, q in quantiles.items()}
+    ranks = F.array(*[rounded(p).cast("bigint") + 1 for p in position.values() for rounded in (F.floor, F.ceil)])
+    wanted = slices.where(F.exists(ranks, lambda r: (r > F.col("_before")) & (r <= F.col("_before") + F.col("_rows"))))
+    in_slice = Window.partitionBy(*group_cols, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = (null_safe_join(sliced, wanted.drop("_rows"), [*group_cols, "_slice"])
+               .withColumn("_last", F.col("_before") + F.sum("_n").over(in_slice)))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_n")), F.col("_v")))
+
+    found = []
+    for name, p in position.items():
+        low, high = value_at(F.floor(p) + 1), value_at(F.ceil(p) + 1)
+        found.append((low + (high - low) * F.max(p - F.floor(p))).alias(name))
+    return null_safe_join(df.select(*group_cols).distinct(), ordered.groupBy(*group_cols).agg(*found), group_cols, "left")

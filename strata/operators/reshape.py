@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.ranking import exact_quantiles, rank_within_groups
+from strata.operators.ranking import exact_quantiles, null_safe_join, rank_within_groups
 
 _AGGS = {"sum": F.sum, "count": F.count, "avg": F.avg, "max": F.max, "min": F.min}
 _CMPS = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<>": lambda a, b: a != b,
@@ -261,9 +261,8 @@ def with_group_quantile(df: DataFrame, partition_by: list[str], column: str, qua
     joined back on the partition keys (NULL keys match), so no partition is
     sorted inside one task.
     """
-    from strata.operators.ranking import _null_safe_join
     q = exact_quantiles(df, partition_by, column, {name: quantile})
-    return _null_safe_join(df, q, partition_by, "left")
+    return null_safe_join(df, q, partition_by, "left")
 
 
 def median(df: DataFrame, group_by: list[str], column: str) -> DataFrame:

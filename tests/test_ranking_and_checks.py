@@ -53,6 +53,22 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         assert np.isclose(got[key][1], np.percentile(vals, 90))
 
 
+def test_exact_quantiles_over_many_slices(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        df = _skewed(spark).withColumn("v", F.col("v").cast("double"))
+        quantiles = {"low": 0.0, "q1": 0.25, "p90": 0.9, "high": 1.0}
+        vals = df.toPandas().v.dropna().to_numpy()
+        whole = exact_quantiles(df, [], "v", quantiles).first()
+        hot = exact_quantiles(df, ["g"], "v", quantiles).where("g = 'hot'").first()
+    finally:
+        spark.conf.set(setting, "true")
+    in_hot = df.where("g = 'hot'").toPandas().v.dropna().to_numpy()
+    for name, q in quantiles.items():
+        assert np.isclose(whole[name], np.quantile(vals, q)) and np.isclose(hot[name], np.quantile(in_hot, q))
+
+
 def test_exact_quantiles_all_null_group_is_null(spark):
     df = spark.createDataFrame([("x", None), ("y", 1.0), ("y", 3.0)], "g string, v double")
     got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", {"q": 0.5}).collect()}
