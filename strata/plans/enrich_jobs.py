@@ -56,6 +56,21 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     return CAL.date_dimension(spark, start, end + dt.timedelta(days=1))
 
 
+def loan_days_last_month(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Loan lines of the newest loan date and each of the ``days`` before it, 0 for days without any.
+
+    Shows at a glance on which recent days a feed brought nothing.
+    """
+    loans = _t(spark, root, "loan_trx")
+    _, newest = _date_bounds(loans)
+    if newest is None:
+        return spark.createDataFrame([], "day date, loans bigint")
+    calendar = CAL.base_dates(spark, n_dateparts=days, as_of=newest).select(F.col("date_day").cast("date").alias("day"))
+    per_day = (loans.where(F.col("date") >= newest - dt.timedelta(days=days))
+               .groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("loans")))
+    return calendar.join(per_day, "day", "left").select("day", F.coalesce("loans", F.lit(0)).cast("bigint").alias("loans"))
+
+
 def _order_calendar(spark: SparkSession, root: str) -> DataFrame:
     start, end = _date_bounds(_t(spark, root, "orders"), "o_orderdate")
     return CAL.date_dimension(spark, start.date() if isinstance(start, dt.datetime) else start,

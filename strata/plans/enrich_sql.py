@@ -76,3 +76,9 @@ d AS (SELECT team_a, team_b, 2 * 3961 * asin(sqrt(pow(sin(radians((lat2 - lat1)
             + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians((lon2 - lon1) / 2)), 2))) AS mi FROM c)
 SELECT team_a, team_b, mi AS distance_mi, mi * 1.60934 AS distance_km FROM d
 """
+
+LOAN_DAYS_LAST_MONTH_SQL = """
+WITH newest AS (SELECT max(date) AS d FROM loan_trx),
+days AS (SELECT CAST(unnest(generate_series(d - INTERVAL 30 DAY, CAST(d AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM newest)
+SELECT day, count(l.date) AS loans FROM days LEFT JOIN loan_trx l ON l.date = day GROUP BY day
+"""
