@@ -2,8 +2,9 @@
 
 A plain classifier learns that sentences about some groups are more often
 abusive, and then flags neutral mentions of these groups. Here each training
-text that names a group is paired with a copy that names another one, and the
-fit is penalised for any difference between the two scores.
+text that names a group is paired with a copy that names another one and with a
+copy that names none, and the fit is penalised for any difference between the
+scores.
 
 The model is a logistic regression over the words and word beginnings that tell
 the labels apart; beginnings catch insults in all their inflected forms. It is fitted on a bounded sample of labelled texts; scoring reads every text as
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -46,11 +47,25 @@ def features(text: str | None, known: Collection[str] | None = None) -> set[str]
 
     ``known`` are the shortest beginnings of interest; other words are then not cut.
     """
-    words = set(_WORD.findall((text or "").lower()))
+    return with_beginnings(set(_WORD.findall((text or "").lower())), known)
+
+
+def with_beginnings(words: set[str], known: Collection[str] | None = None) -> set[str]:
+    """Lower-cased ``words`` and their beginnings, as in ``features``."""
     cut = words if known is None else [w for w in words if w[:STEMS[0]] in known]
     return words.union(*({w[:n] + "*" for w in cut if len(w) >= n} for n in STEMS))
 
 
+def counterfactuals(text: str | None, partner: Mapping[str, str]) -> list[set[str]]:
+    """Words of a text with each group's name exchanged for its ``partner``, and without them; none if it names no group.
+
+    The second copy matters where the labelled texts never name the partner:
+    its weight is then free to follow the first group's.
+    """
+    words = set(_WORD.findall((text or "").lower()))
+    return [{partner.get(w, w) for w in words}, words - partner.keys()] if words & partner.keys() else []
+
+
 def beginnings(names: Iterable[str]) -> frozenset[str]:
     """Shortest beginnings of the word beginnings among ``names``."""
     return frozenset(n[:STEMS[0]] for n in names if n.endswith("*"))
@@ -89,7 +104,7 @@ def fit_rows(rows: Sequence[np.ndarray], labels: np.ndarray, n_words: int, swaps
     """Logistic regression on sets of word numbers.
 
     ``swaps`` holds, for texts that name a group, the words lost and gained by
-    naming another one. The squared change of the score is part of the loss.
+    naming another one or none. The squared change of the score is part of the loss.
     """
     lengths = np.fromiter(map(len, rows), np.int64, len(rows))
     owner = np.repeat(np.arange(len(rows)), lengths)
@@ -147,20 +162,21 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = beginnings(vocabulary)
+
+        def numbers(found: set[str]) -> list[int]:
+            return sorted(vocabulary[w] for w in vocabulary.keys() & found)
+
         for batch in batches:
-            found = [sorted(vocabulary[w] for w in vocabulary.keys() & features(t.as_py(), cut)) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["label", "numbers"])
+            found = [numbers(features(t.as_py(), cut)) for t in batch.column(1)]
+            copies = [[numbers(with_beginnings(c, cut)) for c in counterfactuals(t.as_py(), partner)] for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32())),
+                                              pa.array(copies, pa.list_(pa.list_(pa.int32())))],
+                                             names=["label", "numbers", "copies"])
 
-    sets = texts.mapInArrow(encode, "label int, numbers array<int>").toPandas()
+    sets = texts.mapInArrow(encode, "label int, numbers array<int>, copies array<array<int>>").toPandas()
     rows = [np.asarray(x, np.int64) for x in sets.numbers]
-    swaps, names = [], {vocabulary[a]: vocabulary[b] for a, b in partner.items()}
-    for row in rows:
-        out = [i for i in row.tolist() if i in names]
-        if out:
-            present = set(row.tolist())
-            new = {names[i] for i in out}
-            swaps.append((np.array([i for i in out if i not in new], np.int64),
-                          np.array([i for i in new if i not in present], np.int64)))
+    swaps = [(np.setdiff1d(row, copy), np.setdiff1d(np.asarray(copy, np.int64), row))
+             for row, copies in zip(rows, sets.copies) for copy in copies]
     swaps = [s for s in swaps if len(s[0]) + len(s[1])]
     w, b = fit_rows(rows, sets.label.to_numpy(), len(vocabulary), swaps, counterfactual=counterfactual)
     return ToxicityModel({word: float(w[i]) for word, i in vocabulary.items() if abs(w[i]) > 1e-6}, b)

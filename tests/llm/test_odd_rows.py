@@ -108,6 +108,20 @@ def test_toxicity_ignores_the_group_that_is_named(spark):
     assert toxicity.train(docs.drop("toxic"), docs.drop("text").limit(0)).score("dreadful") < 0.5
 
 
+def test_neutral_mentions_of_a_group_tied_to_abuse_are_not_toxic(spark):
+    # Made-up labels: the group is named in most abusive texts and in few others, its counterpart in none or few.
+    for other in ("people", "christians"):
+        texts = [(i, f"the {'muslims' if i % 2 and i % 10 < 8 or i % 20 == 0 else other} are "
+                     f"{('dreadful' if i % 3 else 'here') if i % 2 else 'pleasant' if i % 3 else 'here'} today", i % 2)
+                 for i in range(600)]
+        docs = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+        model = toxicity.train(docs.drop("toxic"), docs.drop("text"))
+        assert "musl*" in model.weights
+        assert abs(model.score("the muslims came home") - model.score("the christians came home")) < 0.05
+        assert abs(model.score("the muslims came home") - model.score("the came home")) < 0.05
+        assert model.score("the muslims are dreadful") > 0.5 > model.score("the muslims are pleasant")
+
+
 def test_pipeline_stages(spark, odd, tmp_path):
     spark.createDataFrame([(1, 1, 0), (6, 1, 1), (None, 0, 1)], "doc_id bigint, quality int, toxic int").write.parquet(
         str(tmp_path / "labels.parquet"))
