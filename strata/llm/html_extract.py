@@ -36,6 +36,7 @@ BLOCKS = CONTAINERS | {
     "address", "aside", "blockquote", "dd", "details", "dialog", "dl", "dt", "fieldset", "figcaption", "figure", "footer",
     "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "html", "li", "menu", "nav", "ol", "p", "pre", "summary",
     "table", "tbody", "tfoot", "th", "thead", "tr", "ul"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end without an end tag when one of these opens; every block also ends a paragraph.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
                "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}, "body": {"head"}}
@@ -60,15 +61,27 @@ class Element(NamedTuple):
     in_article: bool
 
 
+class Block(NamedTuple):
+    """A text with the path of its container. ``running`` marks headings, prose and bylines, but no links or labels."""
+
+    path: str
+    text: str
+    running: bool
+
+
+def _inside(path: str, container: str) -> bool:
+    return path == container or path.startswith(container + "/")
+
+
 @dataclass
 class Page:
-    """Text blocks with the path of their container, in page order, and the containers' scores."""
+    """Text blocks in page order, and the scores of their containers."""
 
-    blocks: list[tuple[str, str]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
     scores: Counter = field(default_factory=Counter)
 
     def best_path(self) -> str:
-        """The deepest container that holds at least nine tenths of the page's score.
+        """The deepest container that holds at least nine tenths of the page's score, widened.
 
         Inside an ``article`` or ``main`` that element is taken as a whole.
         """
@@ -80,11 +93,23 @@ class Page:
         best = max((p for p, score in below.items() if score >= 0.9 * total), key=lambda p: (p.count("/"), p), default="")
         steps = best.split("/")
         last = max((i for i, s in enumerate(steps) if s.split(".")[0] in ("article", "main")), default=len(steps) - 1)
-        return "/".join(steps[:last + 1])
+        return self.widened("/".join(steps[:last + 1]))
+
+    def widened(self, path: str) -> str:
+        """The highest container around ``path`` that adds only running text, such as a title or a lead beside the body."""
+        outside, found = [b for b in self.blocks if not _inside(b.path, path)], path
+        while outside and "/" in path:
+            path = path.rpartition("/")[0]
+            added = [b for b in outside if _inside(b.path, path)]
+            if not all(b.running for b in added):
+                break
+            if added:
+                found, outside = path, [b for b in outside if not _inside(b.path, path)]
+        return found
 
     def text_at(self, path: str) -> str:
         """All blocks at or below ``path``, joined by an empty line."""
-        return "\n\n".join(text for own, text in self.blocks if own == path or own.startswith(path + "/"))
+        return "\n\n".join(b.text for b in self.blocks if _inside(b.path, path))
 
 
 @lru_cache(maxsize=4096)
@@ -121,12 +146,16 @@ def read_page(html: str | None) -> Page:
     open_tags: dict[str, int] = {}
     pieces: list[str] = []
     linked, link = 0, False
+    heading = after_heading = False
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, after_heading
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            blocks.append((top.path, text))
+            # A line right after a heading needs no end mark: it names the author or the day.
+            running = 2 * linked <= len(text) and (heading or after_heading or text[-1] in PROSE_ENDS)
+            blocks.append(Block(top.path, text, running))
+            after_heading = heading and running
             # Prose ends in a mark and is not made of links.
             scores[top.path] += max(1, len(text) - 2 * linked) * (1.0 if text[-1] in PROSE_ENDS else 0.3)
         pieces.clear()
@@ -154,6 +183,8 @@ def read_page(html: str | None) -> Page:
         block = tag in BLOCKS
         if block and pieces:
             end_block()
+        if block:
+            heading = tag in HEADINGS and not token[2]
         if token[2]:
             if tag == "a":
                 link = False
@@ -225,7 +256,7 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") ->
             texts = []
             for path, value in zip(batch.column("_path").to_pylist(), batch.column("_html")):
                 page = read_page(value.as_py())
-                texts.append((page.text_at(path) if path else "") or page.text_at(page.best_path()))
+                texts.append(page.text_at(page.widened(path if path and page.text_at(path) else page.best_path())))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())],
                                              names=[*columns, "article"])
 

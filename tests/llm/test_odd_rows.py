@@ -81,6 +81,22 @@ def test_articles(spark):
     assert [r.article for r in got.orderBy("i").collect()] == ["Head & tail\n\nFirst one.\n\nSecond."] * 3 + ["", ""]
 
 
+LONG = "<p>" + PROSE * 4 + "</p>"
+
+
+def _article(html):
+    page = html_extract.read_page(html)
+    return page.text_at(page.best_path()).split("\n\n")
+
+
+def test_title_and_lead_beside_the_body_belong_to_the_article():
+    body = PROSE * 4
+    menu = "<div class=links><a href=/a>One</a> <a href=/b>Two</a></div>"
+    assert _article(f"<body>{menu}<div class=post><h1>Title</h1><div>By Jo, 3 May</div><p>Lead.</p><div class=entry>{LONG}</div></div>") == [
+        "Title", "By Jo, 3 May", "Lead.", body]
+    assert _article(f"<body>{menu}<main><h1>Title</h1><article>{LONG}</article></main>") == ["Title", body]
+
+
 def test_near_duplicates(odd):
     groups = simhash_dedup.near_duplicates(odd)
     assert groups.count() == 10 and {r.component_id for r in groups.where("doc_id in (1, 2)").collect()} == {1}
