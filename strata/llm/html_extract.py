@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -42,25 +43,49 @@ IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td"
                "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}, "body": {"head"}}
 
 SKIPPED_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
-# First letters of class, id and role words that mark parts outside an article, and whole words.
-SKIPPED_STARTS = ("advert", "breadcrumb", "comment", "cookie", "disqus", "footer", "navbar", "navigation", "newsletter",
-                  "pagination", "popup", "promo", "sidebar", "sponsor", "subscri", "toolbar", "widget")
-SKIPPED_WORDS = {"ad", "ads", "banner", "complementary", "consent", "contentinfo", "menu", "modal", "nav", "notice",
-                 "notices", "pager", "related", "replies", "search", "share", "sharing", "social"}
+# Words of classes, ids and roles that mark parts outside an article.
+SKIPPED_WORDS = {
+    "banner", "breadcrumb", "breadcrumbs", "complementary", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
+    "newsletters", "notice", "notices", "pager", "pagination", "popup", "popups", "promo", "promos", "related", "search",
+    "share", "sharing", "sidebar", "sidebars", "social", "sponsor", "sponsored", "sponsors", "subscribe", "subscription",
+    "subscriptions", "toolbar"}
+# The same for parts that can be longer than the article itself.
+LONG_PARTS = {
+    "ad", "ads", "advert", "advertisement", "advertisements", "advertising", "adverts", "comment", "commentlist", "comments",
+    "consent", "contentinfo", "cookie", "cookiebanner", "cookiebar", "cookieconsent", "cookies", "disqus", "footer", "replies"}
 PAGE_HEADS = {"header", "masthead"}
 DEEPEST = 40
 PROSE_ENDS = frozenset(".!?…:;\"'”»)")
 
 
+class Skip(IntEnum):
+    """Whether an element is left out, and what shows that it wraps the article after all."""
+
+    NO = 0
+    UNLESS_PROSE = 1  # nearly all prose of the page, or most of it and the main heading
+    UNLESS_TITLED = 2  # most of the prose and the main heading
+    ALWAYS = 3
+
+
 class Element(NamedTuple):
-    """An open element. ``path`` is that of its container; ``skipped`` holds for all below it."""
+    """An open element. ``path`` is that of its container; ``part`` is the number of the skipped part it lies in, or 0."""
 
     tag: str
     path: str
-    skipped: bool
+    part: int
     in_article: bool
 
 
+@dataclass
+class Part:
+    """An element that may be left out, with the prose and main headings in it; part 0 is the page."""
+
+    parent: int
+    skip: Skip
+    prose: int = 0
+    titled: bool = False
+
+
 class Block(NamedTuple):
     """A text with the path of its container. ``running`` marks headings, prose and bylines, but no links or labels."""
 
@@ -113,23 +138,45 @@ class Page:
 
 
 @lru_cache(maxsize=4096)
-def step(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """Generalised path step of an element, and whether its name puts it outside the article.
+def step(tag: str, attributes: str, in_article: bool) -> tuple[str, Skip]:
+    """Generalised path step of an element, and whether its tag or name puts it outside the article.
 
     A step is the tag with its sorted classes. Classes with digits are left
     out, as they tend to number single posts.
     """
-    names = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _NAMED.finditer(attributes)] if attributes else []
-    classes = sorted({c for kind, value in names if kind == "class" for c in value.split() if not re.search(r"[\d/]", c)})
-    skipped = tag in SKIPPED_TAGS or tag == "header" and not in_article
+    names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMED.finditer(attributes)] if attributes else []
+    classes = sorted({c for kind, value in names if kind == "class" for c in value.lower().split() if not re.search(r"[\d/]", c)})
+    if tag in SKIPPED_TAGS or tag == "header" and not in_article:
+        # Some sites wrap every page in a form.
+        skip = Skip.UNLESS_PROSE if tag == "form" else Skip.ALWAYS
+    else:
+        skip = Skip.NO
     for _, value in names:
         for name in value.split():
-            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            # "commentList" counts as "comment", too.
+            words = {w.lower() for w in re.findall(r"[A-Za-z]+", name)} | {w.lower() for w in re.findall(r"(?<![A-Za-z])[A-Z]?[a-z]+", name)}
             # "has-sidebar" and "with-ads" describe the page around the text.
-            if not {"has", "with", "no", "without"} & set(words):
-                skipped |= any(w in SKIPPED_WORDS or w.startswith(SKIPPED_STARTS) or w in PAGE_HEADS and not in_article
-                               for w in words)
-    return ".".join([tag, *classes]), skipped
+            if not {"has", "with", "no", "without"} & words:
+                if words & LONG_PARTS:
+                    skip = max(skip, Skip.UNLESS_TITLED)
+                elif words & SKIPPED_WORDS or words & PAGE_HEADS and not in_article:
+                    skip = max(skip, Skip.UNLESS_PROSE)
+    return ".".join([tag, *classes]), skip
+
+
+def left_out(parts: list[Part]) -> list[bool]:
+    """Whether each part is left out, alone or with one around it. An element that wraps the article is not."""
+    for part in reversed(parts[1:]):
+        # What is left out in any case does not count as prose of the page.
+        if part.skip < Skip.UNLESS_TITLED or part.skip == Skip.UNLESS_TITLED and part.titled:
+            parts[part.parent].prose += part.prose
+            parts[part.parent].titled |= part.titled
+    out, total = [False], parts[0].prose
+    for part in parts[1:]:
+        most = part.prose > 0 and (part.titled and 2 * part.prose > total
+                                   or part.skip == Skip.UNLESS_PROSE and 10 * part.prose >= 9 * total)
+        out.append(out[part.parent] or part.skip == Skip.ALWAYS or not most)
+    return out
 
 
 def read_page(html: str | None) -> Page:
@@ -137,44 +184,50 @@ def read_page(html: str | None) -> Page:
 
     A block ends wherever a block element starts or ends. Character references
     are decoded and white space becomes one space. Scripts, styles, forms,
-    menus and other parts that are never article text are left out; an
-    ``article`` or ``main`` counts wherever it lies.
+    menus and other parts that are never article text are left out, unless they
+    wrap the article; an ``article`` or ``main`` counts wherever it lies.
     """
     page, html = Page(), html or ""
-    blocks, scores = page.blocks, page.scores
-    stack, top = [], Element("", "", False, False)
+    stack, top = [], Element("", "", 0, False)
+    parts = [Part(0, Skip.NO)]
+    found: list[tuple[int, Block, float]] = []
     open_tags: dict[str, int] = {}
-    pieces: list[str] = []
-    linked, link = 0, False
-    heading = after_heading = False
+    pieces: dict[int, list[str]] = {}
+    linked: Counter = Counter()
+    link = heading = main_heading = after_heading = False
 
     def end_block() -> None:
-        nonlocal linked, after_heading
-        text = " ".join(unescape("".join(pieces)).split())
-        if text:
-            # A line right after a heading needs no end mark: it names the author or the day.
-            running = 2 * linked <= len(text) and (heading or after_heading or text[-1] in PROSE_ENDS)
-            blocks.append(Block(top.path, text, running))
-            after_heading = heading and running
-            # Prose ends in a mark and is not made of links.
-            scores[top.path] += max(1, len(text) - 2 * linked) * (1.0 if text[-1] in PROSE_ENDS else 0.3)
+        nonlocal after_heading
+        for part, own in pieces.items():
+            text = " ".join(unescape("".join(own)).split())
+            if text:
+                ends, links = text[-1] in PROSE_ENDS, linked[part]
+                # A line right after a heading needs no end mark: it names the author or the day.
+                running = 2 * links <= len(text) and (heading or after_heading or ends)
+                # Prose ends in a mark and is not made of links.
+                score = max(1, len(text) - 2 * links) * (1.0 if ends else 0.3)
+                found.append((part, Block(top.path, text, running), score))
+                after_heading = heading and running
+                if ends and running:
+                    parts[part].prose += len(text)
+                parts[part].titled |= main_heading
         pieces.clear()
-        linked = 0
+        linked.clear()
 
     def close(n: int) -> None:
         nonlocal top
         for e in stack[n:]:
             open_tags[e.tag] -= 1
         del stack[n:]
-        top = stack[-1] if stack else Element("", "", False, False)
+        top = stack[-1] if stack else Element("", "", 0, False)
 
     at = 0
     for token in _TOKEN.finditer(html):
         start = token.start()
-        if start > at and not top.skipped:
-            pieces.append(html[at:start])
+        if start > at:
+            pieces.setdefault(top.part, []).append(html[at:start])
             if link:
-                linked += start - at
+                linked[top.part] += start - at
         at = token.end()
         tag = token[3]
         if tag is None:
@@ -185,6 +238,7 @@ def read_page(html: str | None) -> Page:
             end_block()
         if block:
             heading = tag in HEADINGS and not token[2]
+            main_heading = heading and tag == "h1"
         if token[2]:
             if tag == "a":
                 link = False
@@ -196,8 +250,8 @@ def read_page(html: str | None) -> Page:
         if tag in VOID:
             if tag == "hr" and pieces:
                 end_block()
-            elif tag == "br" and not top.skipped:
-                pieces.append(" ")
+            elif tag == "br":
+                pieces.setdefault(top.part, []).append(" ")
             continue
         if tag == "a":
             link = True
@@ -214,18 +268,25 @@ def read_page(html: str | None) -> Page:
         if tag in ("html", "body"):
             if open_tags.get(tag):
                 continue
-            name, skipped = tag, False
+            name, skip = tag, Skip.NO
         else:
-            name, skipped = step(tag, attributes, top.in_article)
+            name, skip = step(tag, attributes, top.in_article)
         article = tag in ("article", "main")
-        skipped = skipped or top.skipped and not (article and not top.in_article)
+        part = 0 if article and not top.in_article else top.part
+        if skip:
+            parts.append(Part(top.part, skip))
+            part = len(parts) - 1
         inner = tag in CONTAINERS and top.path.count("/") < DEEPEST
-        top = Element(tag, f"{top.path}/{name}" if inner else top.path, skipped, top.in_article or article)
+        top = Element(tag, f"{top.path}/{name}" if inner else top.path, part, top.in_article or article)
         stack.append(top)
         open_tags[tag] = open_tags.get(tag, 0) + 1
-    if not top.skipped:
-        pieces.append(html[at:])
+    pieces.setdefault(top.part, []).append(html[at:])
     end_block()
+    out = left_out(parts)
+    for part, block, score in found:
+        if not out[part]:
+            page.blocks.append(block)
+            page.scores[block.path] += score
     return page
 
 

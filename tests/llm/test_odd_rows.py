@@ -97,6 +97,21 @@ def test_title_and_lead_beside_the_body_belong_to_the_article():
     assert _article(f"<body>{menu}<main><h1>Title</h1><article>{LONG}</article></main>") == ["Title", body]
 
 
+@pytest.mark.parametrize("name", ["widget Blog", "elementor-widget-text-editor", "commentary", "promotion", "promo", "menu-card"])
+def test_class_names_do_not_hide_the_article(name):
+    body = PROSE * 4
+    assert _article(f"<body><div class='{name}'>{LONG}</div><div class=comments>{LONG * 2}</div><footer>{LONG}</footer>") == [body]
+    assert _article(f"<body><article><p>Lead.</p><div class='{name}'>{LONG}</div></article>")[-1] == body
+
+
+@pytest.mark.parametrize("name", ["comments", "commentList", "comment-12", "site-footer", "cookie-consent", "ad"])
+def test_long_parts_beside_a_short_article_are_left_out(name):
+    assert _article(f"<body><div class=post><h1>Title</h1><p>A short note.</p></div><div class='{name}'>{LONG * 9}</div>") == [
+        "Title", "A short note."]
+    assert _article(f"<body><div class='{name}'>{LONG}</div>") == [""]
+    assert _article(f"<body><div class='post {name}'><h1>Title</h1>{LONG}</div>") == ["Title", PROSE * 4]
+
+
 def test_near_duplicates(odd):
     groups = simhash_dedup.near_duplicates(odd)
     assert groups.count() == 10 and {r.component_id for r in groups.where("doc_id in (1, 2)").collect()} == {1}
