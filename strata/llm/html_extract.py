@@ -3,7 +3,7 @@
 A single page is easily misread, but the pages of a host share a template. Each
 page scores its containers and votes for the path of the best one, written as
 tags and classes without page-specific numbers. Spark adds the votes per host,
-and every page is then read again at the path that won.
+and every page that has most of its text at the path that won is then read there.
 """
 
 from __future__ import annotations
@@ -136,6 +136,14 @@ class Page:
         """All blocks at or below ``path``, joined by an empty line."""
         return "\n\n".join(b.text for b in self.blocks if _inside(b.path, path))
 
+    def article(self, host_path: str | None) -> str:
+        """Text at the host's path if that holds most of the page's score, else at the page's own best path.
+
+        A host can have several templates; the path of one may hold just a teaser in another.
+        """
+        there = sum(score for path, score in self.scores.items() if host_path and _inside(path, host_path))
+        return self.text_at(self.widened(host_path) if 2 * there > sum(self.scores.values()) else self.best_path())
+
 
 @lru_cache(maxsize=4096)
 def step(tag: str, attributes: str, in_article: bool) -> tuple[str, Skip]:
@@ -294,8 +302,8 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") ->
     """Add ``article``, the main text of every page.
 
     The host is what stands between ``://`` and the next ``/``, ``?`` or ``#``
-    of the address; pages without one vote together. A page that has nothing at
-    its host's path is read at its own best path. NULL, empty and text-free
+    of the address; pages without one vote together. A page that has less than
+    half of its text at its host's path is read at its own best path. NULL, empty and text-free
     pages give ''. An existing column ``article`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), "://([^/?#]*)", 1))
@@ -316,8 +324,7 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") ->
         for batch in batches:
             texts = []
             for path, value in zip(batch.column("_path").to_pylist(), batch.column("_html")):
-                page = read_page(value.as_py())
-                texts.append(page.text_at(page.widened(path if path and page.text_at(path) else page.best_path())))
+                texts.append(read_page(value.as_py()).article(path))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())],
                                              names=[*columns, "article"])
 

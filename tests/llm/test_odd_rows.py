@@ -112,6 +112,15 @@ def test_long_parts_beside_a_short_article_are_left_out(name):
     assert _article(f"<body><div class='post {name}'><h1>Title</h1>{LONG}</div>") == ["Title", PROSE * 4]
 
 
+def test_pages_of_a_second_template_keep_their_article(spark):
+    links = "<div class=links><a href=/a>One</a> <a href=/b>Two</a></div>"
+    news = f"<body><div class=intro>{LONG}</div>{links}"
+    story = f"<body><div class=intro><p>Short teaser.</p></div>{links}<div class=story>{LONG * 2}</div>"
+    pages = spark.createDataFrame([(i, "http://h/", story if i == 3 else news) for i in range(4)], "i int, url string, html string")
+    got = [r.article for r in html_extract.extract_articles(pages).orderBy("i").collect()]
+    assert got == [PROSE * 4] * 3 + ["\n\n".join([PROSE * 4] * 2)]
+
+
 def test_near_duplicates(odd):
     groups = simhash_dedup.near_duplicates(odd)
     assert groups.count() == 10 and {r.component_id for r in groups.where("doc_id in (1, 2)").collect()} == {1}
