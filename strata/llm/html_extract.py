@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import attach
 
-# Comments, declarations, elements whose content is not text, and tags; quotes in tags may hold ">".
+# Comments, declarations, self-closed drawings, elements whose content is not text, and tags; quotes in tags may hold ">".
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(?:svg|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|math|object)\b[^>]*>.*?(?:</(?P=raw)\b[^>]*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)(?:>|((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^>]*)(?:>|\Z))",
     re.DOTALL | re.IGNORECASE)

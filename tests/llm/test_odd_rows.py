@@ -121,6 +121,11 @@ def test_pages_of_a_second_template_keep_their_article(spark):
     assert got == [PROSE * 4] * 3 + ["\n\n".join([PROSE * 4] * 2)]
 
 
+def test_text_after_a_self_closed_icon_stays():
+    for icon in ("<svg/>", "<svg class='a>b' />", "<math />", "<svg><path d='M0'/></svg>", "<SVG viewBox='0 0 1 1'><title>x</title></SVG>"):
+        assert _article(f"<article><p>One.</p>{icon}<p>Two.</p><svg><path/></svg><p>Three.</p></article>") == ["One.", "Two.", "Three."]
+
+
 def test_near_duplicates(odd):
     groups = simhash_dedup.near_duplicates(odd)
     assert groups.count() == 10 and {r.component_id for r in groups.where("doc_id in (1, 2)").collect()} == {1}
