@@ -76,8 +76,9 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[Column], weights: Mapping[t
     ``levels`` are the columns of the tree from the top down and ``weights``
     maps node paths such as ``("web", "en")`` to weights (1 if not named, 0
     leaves a branch out). The budget is ``budget_share`` of the corpus' tokens
-    (words). A leaf never exceeds its budget: its prefix ends before the first
-    document that does not fit, so a leaf may fall short by one document.
+    (words). A leaf's prefix ends before or after the first document that does
+    not fit, whichever is nearer to its budget, so that one long text does not
+    leave a small leaf far below its weight. It misses by half a document at most.
 
     Returns ``columns`` of ``docs`` (all by default) with ``mix_path``,
     ``n_tokens`` and ``epoch`` (from 0), which replace columns of these names.
@@ -114,10 +115,12 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[Column], weights: Mapping[t
             .groupBy("mix_path").agg(F.min(F.struct("slice", (F.col("until") - F.col("tokens")).alias("before"))).alias("end"))
             .select("mix_path", F.col("end.slice").alias("slice"), F.col("end.before").alias("before")))
     ends = checkpointed(ends)
-    inside = Window.partitionBy("mix_path").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("mix_path").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = (placed.join(ends, ["mix_path", "slice"])
-            .withColumn("until", F.col("before") + F.sum("n_tokens").over(inside))
-            .filter(F.col("until") <= F.col("rest"))
+            .groupBy("mix_path", "rest", "before", "place").agg(F.sum("n_tokens").alias("tokens"))
+            .withColumn("until", F.col("before") + F.sum("tokens").over(inside))
+            # The second condition holds for a document that exceeds the budget by less than it would leave unused.
+            .filter((F.col("until") <= F.col("rest")) | (2 * F.col("until") - F.col("tokens") < 2 * F.col("rest")))
             .groupBy("mix_path").agg(F.max("place").alias("last_place")))
     # Without a document inside the end slice the prefix stops right before that slice.
     plan = (plan.join(ends.select("mix_path", F.shiftleft(F.col("slice").cast("long"), 64 - SLICES_BITS).alias("first")),

@@ -64,6 +64,14 @@ def test_mix_keeps_to_its_budget(spark, odd):
     assert mixture.mix_to_weights(odd.limit(0), [F.col("source")], {}).count() == 0
 
 
+def test_mix_ends_nearest_to_the_budget(spark):
+    docs = spark.createDataFrame([(i, "word " * 100, f"s{i}") for i in range(3)] + [(i, "word", "many") for i in range(10, 110)],
+                                 "doc_id bigint, text string, source string")
+    for share, want in ((0.6, {"s0": 100, "s1": 100, "s2": 100, "many": 60}), (0.4, {"many": 40})):
+        got = mixture.mix_to_weights(docs, [F.col("source")], {}, budget_share=share)
+        assert {r.source: r.n for r in got.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()} == want
+
+
 def test_addresses(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     urls = ["http://A.example.com/en/x?q", "https://www.example.com/en/", "x://notexample.com/en/", "example.com/en/", None]
