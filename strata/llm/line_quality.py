@@ -22,7 +22,11 @@ NAVIGATION = r"[|»›•·]"
 # Phrases of notices that repeat on every page of a site.
 BOILERPLATE = (r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|"
                r"(?:use|uses|accept) cookies|enable javascript|javascript is disabled|"
-               r"subscribe to our newsletter|licen[sc]ed under|click here to)\b")
+               r"subscribe to our newsletter|licen[sc]ed under|click here to)\b"
+               r"|(?iu)(?<!\p{L})(?:alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|verwende[nt] cookies|"
+               r"tous droits réservés|politique de confidentialité|conditions d['’]utilisation|utilis(?:e|ons) des cookies|"
+               r"todos los derechos reservados|política de (?:privacidad|cookies)|(?:términos|condiciones) de uso|"
+               r"utiliza(?:mos)? cookies)(?!\p{L})")
 
 # Runs of marks that prose does not contain: "!!", "***", "%%%".
 NOISE = r"[#*$%&]{3}|!!"
@@ -42,6 +46,19 @@ def failing_rule(line: Column) -> Column:
             .when(line.rlike(BOILERPLATE), "boilerplate"))
 
 
+def outside_menus(lines: Column) -> Column:
+    """The lines that are not in a run of three or more short lines without an end mark, as menus with one entry per line are."""
+    short = F.transform(lines, lambda x: ~x.rlike(r"[.!?…:;,\"'”»)][\x20\x09-\x0D]*$")
+                        & (F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")) <= 3))
+
+    def in_run(flags: Column, i: Column) -> Column:
+        def at(k: int) -> Column:
+            return F.coalesce(F.get(flags, i + k), F.lit(False))
+        return at(0) & (at(-1) & at(-2) | at(-1) & at(1) | at(1) & at(2))
+
+    return let(short, lambda flags: F.filter(lines, lambda x, i: ~in_run(flags, i)))
+
+
 def repeated_window_words(words: Column, size: int) -> Column:
     """Words covered by ``size``-word windows that occur twice or more in the text.
 
@@ -95,7 +112,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5, min_
         "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": repeated_window_words(F.col("_words"), window),
-        "_good": F.filter("_lines", lambda x: failing_rule(x).isNull()),
+        "_good": F.filter(outside_menus(F.col("_lines")), lambda x: failing_rule(x).isNull()),
         "_line_chars": F.length(F.concat_ws("", "_lines")),
     })
     rows = rows.withColumns({

@@ -35,6 +35,14 @@ def test_line_rules(spark, odd):
     assert line_quality.clean_lines(noisy).first().clean_text == PROSE
 
 
+def test_menus_line_by_line_and_notices_in_other_languages(spark):
+    menu = "Home\nAbout us\nContact\n"
+    notices = "\nAlle Rechte vorbehalten.\nTous droits réservés.\nPolitique de confidentialité\nTodos los derechos reservados."
+    rows = spark.createDataFrame([(0, menu * 7), (1, menu + PROSE + notices), (2, "A title\n" + PROSE)], "i int, text string")
+    got = [(r.kept, r.clean_text) for r in line_quality.clean_lines(rows, max_repeated=100).orderBy("i").collect()]
+    assert got == [(False, ""), (True, PROSE), (True, "A title\n" + PROSE)]
+
+
 def test_secrets_are_found_and_redacted(spark, odd):
     found = secret_scan.find_secrets(odd)
     text = found.where("doc_id = 6").select(secret_scan.redact(F.col("text"), F.col("secret_spans")).alias("t")).first().t
