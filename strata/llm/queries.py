@@ -6,11 +6,13 @@ as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, html_extract, line_quality, mixture, secret_scan, simhash_dedup, substring_dedup
-from strata.llm import toxicity, url_filter
+from strata.llm import centroid_clusters, decontaminate, html_extract, line_quality, mixture, secret_scan, simhash_dedup
+from strata.llm import source_divergence, substring_dedup, token_counts, toxicity, url_filter
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/"))
@@ -98,3 +100,20 @@ def mix_sources(spark: SparkSession, source_root: str) -> DataFrame:
     docs = _table(spark, source_root, "documents")
     return mixture.mix_to_weights(docs, [domain(F.col("source")), F.col("lang"), F.col("source")], MIX_WEIGHTS,
                                   columns=["doc_id", "lang", "source"])
+
+
+def compare_sources(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms each overuses."""
+    return source_divergence.audit_sources(_table(spark, source_root, "documents"), min_docs=30, top=50)
+
+
+def count_document_tokens(spark: SparkSession, source_root: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 1,024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(_table(spark, source_root, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def cluster_embeddings(spark: SparkSession, source_root: str) -> DataFrame:
+    """Cluster of every vector, with its distance and the cluster's figures."""
+    return centroid_clusters.cluster_vectors(_table(spark, source_root, "embeddings"), clusters=16, rounds=3, seed=1)
