@@ -37,6 +37,8 @@ _TEXT_CONTROL = re.compile(r"\\*(?:### |</turn>)")
 _ESCAPED = re.compile(r"\\(\\*(?:### |: |</turn>))")
 _TEXT_ESCAPED = re.compile(r"\\(\\*(?:### |</turn>))")
 
+_LONG_BLANKS = re.compile(r"\s{1000}")
+
 CHUNK = 1 << 16
 
 
@@ -58,14 +60,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text. The split pattern looks back over a whole run of white space, so long runs are encoded in parts."""
+    ends = [0, *(blanks.end() for blanks in _LONG_BLANKS.finditer(text)), len(text)]
+    return [i for start, end in zip(ends, ends[1:]) for i in encoding.encode_ordinary(text[start:end])]
+
+
 def turn_segments(role: str, text: str, encoding: tiktoken.Encoding) -> list[tuple[list[int], int]]:
     """Segments (ids, in loss) of one turn."""
     base = encoding.n_vocab
-    body = encoding.encode_ordinary(escape(text))
+    body = encode_text(encoding, escape(text))
     if role in KNOWN_ROLES:
         head = [([base + KNOWN_ROLES.index(role)], 0)]
     else:
-        head = [([base + OPEN_ROLE], 0), (encoding.encode_ordinary(escape(role, True)), 0), ([base + CLOSE_ROLE], 0)]
+        head = [([base + OPEN_ROLE], 0), (encode_text(encoding, escape(role, True)), 0), ([base + CLOSE_ROLE], 0)]
     return [*head, (body, int(role == "assistant")), ([base + END_TURN], 0)]
 
 
