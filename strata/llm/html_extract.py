@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import attach
+from strata.llm.common import attach, unused_name
 
 # Comments, declarations, self-closed drawings, elements whose content is not text, and tags; quotes in tags may hold ">".
 _TOKEN = re.compile(
@@ -32,6 +32,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
+_ADDRESS = re.compile(r"\bhref\b", re.IGNORECASE)
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 BLOCKS = CONTAINERS | {
@@ -55,7 +57,8 @@ LONG_PARTS = {
     "ad", "ads", "advert", "advertisement", "advertisements", "advertising", "adverts", "comment", "commentlist", "comments",
     "consent", "contentinfo", "cookie", "cookiebanner", "cookiebar", "cookieconsent", "cookies", "disqus", "footer", "replies"}
 PAGE_HEADS = {"header", "masthead"}
-DEEPEST = 40
+# Browsers read elements that are nested deeper as siblings, too.
+DEEPEST = 512
 PROSE_ENDS = frozenset(".!?…:;\"'”»)")
 
 
@@ -195,6 +198,7 @@ def read_page(html: str | None) -> Page:
     are decoded and white space becomes one space. Scripts, styles, forms,
     menus and other parts that are never article text are left out, unless they
     wrap the article; an ``article`` or ``main`` counts wherever it lies.
+    Containers nested more than 512 deep count as one, as in browsers.
     """
     page, html = Page(), html or ""
     stack, top = [], Element("", "", 0, False)
@@ -263,7 +267,8 @@ def read_page(html: str | None) -> Page:
                 pieces.setdefault(top.part, []).append(" ")
             continue
         if tag == "a":
-            link = True
+            # An anchor without an address is a place in the page, and often never closed.
+            link = _ADDRESS.search(token[4] or token[5] or "") is not None
         if block and stack:
             implied = IMPLIED_END.get(tag, ())
             n = len(stack)
@@ -308,26 +313,28 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") ->
     pages give ''. An existing column ``article`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), "://([^/?#]*)", 1))
-    rows = pages.drop("article").withColumn("_host", host)
+    # Names that no column of the pages has.
+    own_host, own_path, own_html = [unused_name(pages, name) for name in ("_host", "_path", "_html")]
+    rows = pages.drop("article").withColumn(own_host, host)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = [read_page(v.as_py()).best_path() for v in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], names=["_host", "_path"])
 
-    votes = rows.select("_host", F.col(html)).mapInArrow(vote, "_host string, _path string").filter("_path <> ''")
+    votes = rows.select(F.col(own_host).alias("_host"), F.col(html)).mapInArrow(vote, "_host string, _path string").filter("_path <> ''")
     winners = (votes.groupBy("_host", "_path").agg(F.count("*").alias("votes"))
-               .groupBy("_host").agg(F.max(F.struct("votes", "_path"))["_path"].alias("_path")))
-    joined = attach(rows, winners, ["_host"])
+               .groupBy("_host").agg(F.max(F.struct("votes", "_path"))["_path"].alias(own_path)).withColumnRenamed("_host", own_host))
+    joined = attach(rows, winners, [own_host])
     columns = [c for c in pages.columns if c.lower() != "article"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for path, value in zip(batch.column("_path").to_pylist(), batch.column("_html")):
+            for path, value in zip(batch.column(own_path).to_pylist(), batch.column(own_html)):
                 texts.append(read_page(value.as_py()).article(path))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())],
                                              names=[*columns, "article"])
 
     schema = joined.select(*columns, F.lit("").cast("string").alias("article")).schema
-    return joined.select(*columns, "_path", F.col(html).alias("_html")).mapInArrow(extract, schema)
+    return joined.select(*columns, own_path, F.col(html).alias(own_html)).mapInArrow(extract, schema)
