@@ -49,15 +49,16 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc_id`` and the fingerprint of each row as a signed 64-bit number."""
+    """``doc_id``, a hash of the text, and the fingerprint of each row as a signed 64-bit number."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.fromiter((fingerprint(v.as_py(), shingle) for v in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            prints = np.fromiter((fingerprint(v.as_py(), shingle) for v in batch.column(2)), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                       F.col(text).cast("binary").alias("text"))
+    return rows.mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 class BKTree:
@@ -123,7 +124,9 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     for kept in combinations(range(BLOCKS), BLOCKS - radius):
         mask = sum(((1 << BLOCK_BITS) - 1) << (BLOCK_BITS * b) for b in kept)
         masks.append(mask - (1 << 64) if mask >= 1 << 63 else mask)
-    keyed = prints.select("fingerprint", F.posexplode(F.array(*[F.lit(m).cast("bigint") for m in masks])).alias("shard", "mask"))
+    # Each fingerprint is copied into many shards, so even a small table is worth many tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(tasks, "fingerprint").select("fingerprint", F.posexplode(F.array(*[F.lit(m).cast("bigint") for m in masks])).alias("shard", "mask"))
     shards = (keyed.groupBy("shard", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("common"))
               .agg(F.collect_list("fingerprint").alias("members")).filter(F.size("members") > 1).select("members"))
 
@@ -167,7 +170,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, radius: int = 2, shingle: int = 3, text: str = "text",
                     key: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``component`` and ``component_id`` of every row.
+
+    ``component`` is the smallest fingerprint that is reachable; two components
+    can share a ``component_id`` only if different texts share an id.
 
     ``component_id`` is the smallest id reachable over links of at most
     ``radius`` differing bits, the document itself included. Texts without
@@ -183,19 +189,21 @@ def near_duplicates(docs: DataFrame, radius: int = 2, shingle: int = 3, text: st
     labels = (distinct.join(connected, distinct.fingerprint == connected.node, "left")
               .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
     ids = labels.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = labels.join(ids, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = labels.join(ids, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, radius: int = 2, shingle: int = 3, text: str = "text",
                      key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its component.
 
-    Rows without an id cannot be compared by id; they are kept. Of rows that
-    repeat an id one is kept.
+    Rows without an id cannot be compared by id; they are kept. Of near copies
+    that share an id one is kept; unrelated texts that share an id both stay.
     """
     groups = near_duplicates(docs, radius, shingle, text, key)
-    leaders = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    leaders = (groups.filter("doc_id = component_id").groupBy("doc_id", "component")
+               .agg(F.min("text_hash").alias("text_hash")))
     named = docs.filter(F.col(key).isNotNull())
-    return (named.join(leaders, key, "left_semi").dropDuplicates([key])
+    leads = (named[key] == leaders["doc_id"]) & (F.xxhash64(named[text]) == leaders["text_hash"])
+    return (named.join(leaders, leads, "left_semi").dropDuplicates([key, text])
             .unionByName(docs.filter(F.col(key).isNull())))
