@@ -85,11 +85,10 @@ def against_text(token: Column) -> Column:
         equal = F.aggregate(F.array_distinct(x), F.lit(0.0), lambda total, c: total + F.pow(
             F.size(F.filter(x, lambda y: y == c)).cast("double"), F.lit(2.0)))
 
-        def kind(c: Column) -> Column:
-            return F.when(c.between(48, 57), 1).when(c.between(65, 90), 2).when(c.between(97, 122), 3).otherwise(4)
-
-        switches = F.size(F.filter(x, lambda c, i: F.coalesce(
-            kind(F.get(x, i + 1)) != kind(c), F.lit(False)) & (i < F.size(x) - 1))).cast("double")
+        # Names such as getUserName and src/main/app are writing: a capital that starts a word and a mark
+        # between words change no class.
+        as_words = F.regexp_replace(F.regexp_replace(token, "[A-Z](?=[a-z])", "a"), "[/+_-]", "")
+        switches = F.greatest(F.lit(0), F.regexp_count(as_words, F.lit("[a-z]+|[A-Z]+|[0-9]+")) - 1).cast("double")
         total = F.aggregate(x, F.lit(0.0), lambda t, c: t + c)
 
         def serial_score(mean: Column) -> Column:
@@ -157,10 +156,10 @@ def find_secrets(docs: DataFrame, text: str = "text", rate: float = 0.001) -> Da
         return F.transform(F.sort_array(keyed), lambda k: k["span"])
 
     rows = rows.withColumn("format_spans", ordered(F.concat(*by_kind)))
-    rows = rows.withColumn("_random", F.when(whole.rlike(TOKEN), random_tokens(whole, rate)).otherwise(_no_spans()))
-    new = F.filter("_random", lambda r: ~F.exists(
+    random = F.when(whole.rlike(TOKEN), random_tokens(whole, rate)).otherwise(_no_spans())
+    new = F.filter(random, lambda r: ~F.exists(
         "format_spans", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return rows.withColumn("secret_spans", ordered(F.concat("format_spans", new))).drop("_random")
+    return rows.withColumn("secret_spans", ordered(F.concat("format_spans", new)))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
