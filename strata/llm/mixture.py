@@ -13,6 +13,8 @@ seeded order, and only the slice that holds its end is looked at row by row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +42,9 @@ def budget_leaves(leaves: DataFrame, depth: int, weights: Mapping[tuple, float],
     of room per weight: those whose room is below the common level are full,
     and the others share what is left by weight.
     """
-    room = leaves.select("path", (F.col("tokens") * F.lit(max_epochs)).cast("double").alias("room"))
+    # A branch that is left out has no room at any level, so its parent hands on no budget for it.
+    open_path = reduce(and_, [_weight(F.slice("path", 1, level), weights) > 0 for level in range(1, depth + 1)])
+    room = leaves.select("path", F.when(open_path, F.col("tokens") * F.lit(max_epochs)).otherwise(0).cast("double").alias("room"))
     nodes = room.agg(F.coalesce(F.sum("room"), F.lit(0.0)).alias("room"),
                      F.coalesce(F.sum(F.col("room") / max_epochs), F.lit(0.0)).alias("tokens"))
     nodes = nodes.select(F.array().cast("array<string>").alias("parent"),
@@ -49,7 +53,6 @@ def budget_leaves(leaves: DataFrame, depth: int, weights: Mapping[tuple, float],
         children = (room.groupBy(F.slice("path", 1, level).alias("path")).agg(F.sum("room").alias("room"))
                     .withColumn("parent", F.slice("path", 1, level - 1))
                     .withColumn("weight", _weight(F.col("path"), weights))
-                    .withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0))
                     .join(nodes, "parent"))
         siblings = Window.partitionBy("parent")
         filled = siblings.orderBy("ratio", "path").rowsBetween(Window.unboundedPreceding, -1)
