@@ -9,10 +9,13 @@ shuffle, whatever the size of a source or a group of copies.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import WORD_BREAKS, let, split_words
+from strata.llm.common import WORD_BREAKS, let, split_words, unused_name
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -28,6 +31,13 @@ BOILERPLATE = (r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy p
                r"todos los derechos reservados|política de (?:privacidad|cookies)|(?:términos|condiciones) de uso|"
                r"utiliza(?:mos)? cookies)(?!\p{L})")
 
+# Whole lines that name a part of a site, as menus do.
+MENU_ENTRY = (r"(?iu)^\s*(?:home(?:page)?|about(?: us)?|contact(?: us)?|news|blog|shop|cart|login|log in|sign (?:in|up)|register|"
+              r"search|sitemap|faq|help|support|careers|privacy|imprint|"
+              r"startseite|über uns|kontakt|impressum|datenschutz|anmelden|suche|warenkorb|hilfe|"
+              r"accueil|à propos|contactez-nous|connexion|recherche|panier|mentions légales|aide|"
+              r"inicio|sobre nosotros|quiénes somos|contacto|iniciar sesión|buscar|carrito|ayuda)\s*$")
+
 # Runs of marks that prose does not contain: "!!", "***", "%%%".
 NOISE = r"[#*$%&]{3}|!!"
 
@@ -47,7 +57,12 @@ def failing_rule(line: Column) -> Column:
 
 
 def outside_menus(lines: Column) -> Column:
-    """The lines that are not in a run of three or more short lines without an end mark, as menus with one entry per line are."""
+    """The lines that are not in a menu with one entry per line.
+
+    A menu is a run of three or more short lines without an end mark, of which
+    one at most three lines away names a part of a site. Poems, lists of
+    ingredients and code have such runs, too, but no such names.
+    """
     short = F.transform(lines, lambda x: ~x.rlike(r"[.!?…:;,\"'”»)][\x20\x09-\x0D]*$")
                         & (F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")) <= 3))
 
@@ -56,7 +71,13 @@ def outside_menus(lines: Column) -> Column:
             return F.coalesce(F.get(flags, i + k), F.lit(False))
         return at(0) & (at(-1) & at(-2) | at(-1) & at(1) | at(1) & at(2))
 
-    return let(short, lambda flags: F.filter(lines, lambda x, i: ~in_run(flags, i)))
+    names = F.transform(lines, lambda x: x.rlike(MENU_ENTRY))
+
+    def near_name(named: Column, i: Column) -> Column:
+        return reduce(or_, [F.coalesce(F.get(named, i + k), F.lit(False)) for k in range(-3, 4)])
+
+    return let(names, lambda named: F.when(F.exists(named, lambda x: x), let(short, lambda flags: F.filter(
+        lines, lambda x, i: ~(in_run(flags, i) & near_name(named, i))))).otherwise(lines))
 
 
 def repeated_window_words(words: Column, size: int) -> Column:
@@ -101,26 +122,27 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5, min_
     whole = F.coalesce(F.col(text), F.lit(""))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "clean_text", "lost", "kept"]
+    words, lines, good, line_chars = [unused_name(docs, name) for name in ("_words", "_lines", "_good", "_line_chars")]
     rows = docs.drop(*[c for c in docs.columns if c.lower() in added and c.lower() != text.lower()])
     rows = rows.withColumns({
-        "_words": split_words(F.col(text)),
-        "_lines": F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
+        words: split_words(F.col(text)),
+        lines: F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
     })
     rows = rows.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.concat_ws("", "_words")).cast("long"),
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.length(F.concat_ws("", words)).cast("long"),
         "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_window_words(F.col("_words"), window),
-        "_good": F.filter(outside_menus(F.col("_lines")), lambda x: failing_rule(x).isNull()),
-        "_line_chars": F.length(F.concat_ws("", "_lines")),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_repeat_words": repeated_window_words(F.col(words), window),
+        good: F.filter(outside_menus(F.col(lines)), lambda x: failing_rule(x).isNull()),
+        line_chars: F.length(F.concat_ws("", lines)),
     })
     rows = rows.withColumns({
         "base_failed": (F.col("n_words") < min_words)
         | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated),
-        "clean_text": F.concat_ws("\n", "_good"),
-        "lost": F.when(F.col("_line_chars") > 0,
-                       1 - F.length(F.concat_ws("", "_good")) / F.col("_line_chars")).otherwise(F.lit(0.0)),
+        "clean_text": F.concat_ws("\n", good),
+        "lost": F.when(F.col(line_chars) > 0,
+                       1 - F.length(F.concat_ws("", good)) / F.col(line_chars)).otherwise(F.lit(0.0)),
     })
     return (rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= max_lost))
-            .drop("_words", "_lines", "_good", "_line_chars"))
+            .drop(words, lines, good, line_chars))
