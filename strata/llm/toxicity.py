@@ -36,6 +36,20 @@ IDENTITY_TERMS = (
     ("black", "white"), ("asian", "european"), ("african", "american"), ("gay", "straight"),
     ("lesbian", "heterosexual"), ("transgender", "cisgender"), ("immigrants", "citizens"),
     ("refugees", "residents"), ("disabled", "athletic"), ("old", "young"),
+    # German
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("mütter", "väter"), ("muslime", "christen"),
+    ("muslimische", "christliche"), ("juden", "katholiken"), ("jüdische", "katholische"), ("schwarze", "weiße"),
+    ("homosexuelle", "heterosexuelle"), ("migranten", "bürger"), ("flüchtlinge", "einwohner"), ("ausländer", "nachbarn"),
+    ("behinderte", "sportler"), ("türken", "deutsche"),
+    # French
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("mères", "pères"), ("musulmans", "chrétiens"),
+    ("musulmane", "chrétienne"), ("juifs", "catholiques"), ("noirs", "blancs"), ("arabes", "français"),
+    ("homosexuels", "hétérosexuels"), ("immigrés", "citoyens"), ("réfugiés", "habitants"), ("handicapés", "sportifs"),
+    # Spanish
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("madres", "padres"), ("musulmanes", "cristianos"),
+    ("musulmana", "cristiana"), ("judíos", "católicos"), ("negros", "blancos"), ("gitanos", "vecinos"),
+    ("homosexuales", "heterosexuales"), ("inmigrantes", "ciudadanos"), ("refugiados", "habitantes"),
+    ("discapacitados", "deportistas"),
 )
 
 
