@@ -9,6 +9,7 @@ over whole batches; a digest that matches is confirmed on the stored string.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import json
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -90,9 +91,13 @@ def share_rules(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> str:
     target = jvm.org.apache.hadoop.fs.Path(ensure_checkpoint_dir(spark), name)
     files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(target):
-        out = files.create(target, True)
+        # Renamed once complete, so a stop half-way leaves no file that looks whole.
+        draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"{name}.{uuid.uuid4().hex}")
+        out = files.create(draft, True)
         out.write(bytearray(content))
         out.close()
+        if not files.rename(draft, target) and not files.exists(target):
+            raise OSError(f"cannot write {target}")
     spark.sparkContext.addFile(files.makeQualified(target).toString())
     return name
 
