@@ -9,12 +9,14 @@ reader as a pushed predicate).
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.upsert import stored_schema
+from strata.session import path_exists
 
 _PERIOD = {
     "hour": dt.timedelta(hours=1),
@@ -23,12 +25,25 @@ _PERIOD = {
 }
 
 
+def _has_rows_or_schema(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was ever completed; a first write that was stopped leaves a folder without data files."""
+    if not path_exists(spark, path):
+        return False
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return False
+        raise
+
+
 def _advance(ts: dt.datetime, period: str, n: int) -> dt.datetime:
+    """``ts`` moved by ``n`` periods; a day that the month lacks becomes its last day."""
     if period in _PERIOD:
         return ts + _PERIOD[period] * n
     months = {"month": 1, "quarter": 3, "year": 12}[period] * n
     y, m = divmod(ts.year * 12 + ts.month - 1 + months, 12)
-    return ts.replace(year=y, month=m + 1)
+    return ts.replace(year=y, month=m + 1, day=min(ts.day, calendar.monthrange(y, m + 1)[1]))
 
 
 def period_slices(start: dt.datetime, stop: dt.datetime, period: str) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -57,7 +72,7 @@ def insert_by_period(spark: SparkSession, source: DataFrame, target: str, timest
     """
     stop = (stop_date or dt.datetime.now()) - dt.timedelta(milliseconds=1)
     start = start_date
-    fresh = full_refresh or stored_schema(spark, target) is None
+    fresh = full_refresh or not _has_rows_or_schema(spark, target)
     if not fresh:
         newest = spark.read.parquet(target).agg(F.max(timestamp_field)).first()[0]
         if newest is not None:

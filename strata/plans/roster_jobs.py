@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import anti_join_null_safe
+from strata.operators.joins import match_null_safe
 from strata.operators.ranking import with_previous
 from strata.session import new_run_dir
 from strata.sources import files as FS
@@ -84,9 +84,9 @@ def roster_changes(spark: SparkSession, root: str) -> DataFrame:
     now = pairs.join(players, "response_id")
     before = pairs.join(players.withColumnRenamed("response_id", "prev_response_id"), "prev_response_id")
     key_now = players.select(F.col("response_id").alias("prev_response_id"), "player_id")
-    joined = anti_join_null_safe(now, key_now, ["prev_response_id", "player_id"]).withColumn(
+    joined = match_null_safe(now, key_now, ["prev_response_id", "player_id"], "left_anti").withColumn(
         "change", F.lit("joined"))
-    left = anti_join_null_safe(before, players, ["response_id", "player_id"]).withColumn(
+    left = match_null_safe(before, players, ["response_id", "player_id"], "left_anti").withColumn(
         "change", F.lit("left"))
     cols = ["team_id", "response_id", "requested_at", "player_id", "change"]
     return joined.select(*cols).unionByName(left.select(*cols))

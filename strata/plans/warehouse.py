@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.suite import Check, append_results, run_checks
-from strata.operators.upsert import guard_schema, overwrite, read_table, replace_partitions, stored_schema, upsert
+from strata.operators.tables import current_version, read_table, write_version
+from strata.operators.upsert import guard_schema, upsert
 from strata.plans import models as M
 from strata.session import ensure_checkpoint_dir
-from strata.sources.feeds import current_load, read_table as read_source
+from strata.sources.feeds import DRIVER_FEED_SCHEMA, LOAN_FEED_SCHEMA, current_load, read_table as read_source
 
 SILVER_CUSTOMERS = "silver/customer_information"
 SILVER_DRIVERS = "silver/daily_customer_drivers"
@@ -93,10 +94,10 @@ def _p(warehouse: str, table: str) -> str:
 def warehouse_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The silver and gold tables of a warehouse folder, by model name."""
     return {
-        "customer_information": spark.read.parquet(_p(warehouse, SILVER_CUSTOMERS)).select(*M.CUSTOMER_COLUMNS),
-        "daily_customer_drivers": spark.read.parquet(_p(warehouse, SILVER_DRIVERS)).select(*M.DRIVER_COLUMNS),
-        "loan_transactions": spark.read.parquet(_p(warehouse, SILVER_LOANS)).select(*M.LOAN_COLUMNS),
-        "loan_transactions_w_drivers": spark.read.parquet(_p(warehouse, GOLD_ENRICHED)).select(*M.ENRICHED_COLUMNS),
+        "customer_information": read_table(spark, _p(warehouse, SILVER_CUSTOMERS)).select(*M.CUSTOMER_COLUMNS),
+        "daily_customer_drivers": read_table(spark, _p(warehouse, SILVER_DRIVERS)).select(*M.DRIVER_COLUMNS),
+        "loan_transactions": read_table(spark, _p(warehouse, SILVER_LOANS)).select(*M.LOAN_COLUMNS),
+        "loan_transactions_w_drivers": read_table(spark, _p(warehouse, GOLD_ENRICHED)).select(*M.ENRICHED_COLUMNS),
     }
 
 
@@ -128,9 +129,9 @@ def run_day(spark: SparkSession, feeds: Feeds, day: dt.date, warehouse: str,
     for table, batch in ((SILVER_CUSTOMERS, customer_batch), (SILVER_DRIVERS, driver_batch),
                          (SILVER_LOANS, loan_batch), (GOLD_ENRICHED, gold_batch),
                          (GOLD_AGG, M.aggregate_loans(gold_batch))):
-        existing = stored_schema(spark, _p(warehouse, table))
+        existing = current_version(spark, _p(warehouse, table))
         if existing is not None:
-            guard_schema(existing, batch.schema)
+            guard_schema(existing.schema, batch.schema)
     customers = upsert(spark, customer_batch, _p(warehouse, SILVER_CUSTOMERS), M.CUSTOMER_KEY)
     drivers = upsert(spark, driver_batch, _p(warehouse, SILVER_DRIVERS), M.DRIVER_KEY, partition_by="date")
     loans = upsert(spark, loan_batch, _p(warehouse, SILVER_LOANS), M.LOAN_KEY, partition_by="date")
@@ -163,8 +164,8 @@ def enriched_range(feeds: Feeds, start: dt.date, end: dt.date) -> DataFrame:
 
 def build_gold(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date, warehouse: str) -> None:
     """Build the two gold tables for [start, end] straight from the feeds."""
-    enriched = overwrite(spark, enriched_range(feeds, start, end), _p(warehouse, GOLD_ENRICHED), partition_by="date")
-    overwrite(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
+    enriched = write_version(spark, enriched_range(feeds, start, end), _p(warehouse, GOLD_ENRICHED), partition_by="date")
+    write_version(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
 
 
 def daily_state(enriched: DataFrame) -> DataFrame:
@@ -181,26 +182,69 @@ def daily_state(enriched: DataFrame) -> DataFrame:
         F.struct(*digests).alias("digest"))
 
 
-def restate_gold(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date, warehouse: str) -> DataFrame:
-    """Bring standing gold tables up to date with ``feeds``; only days that changed are rewritten.
+def lines_changed_since(landing: DataFrame, columns: list[str], since: dt.datetime) -> DataFrame:
+    """Distinct lines that loads from ``since`` on added to a feed's current load or removed from it.
 
-    Returns one row per such day: ``date``, and ``rows`` and ``amount`` before
-    and after. Without new loads nothing is written.
+    Only files with such loads are read. ``columns`` are those that matter, so a
+    file that was loaded again with the same values there changed nothing.
+    """
+    late = F.col("emitted_at") >= F.lit(since.isoformat(" ")).cast("timestamp_ntz")
+    rows = landing.join(landing.where(late).select("source_file").distinct(), "source_file", "left_semi")
+    before, now = [current_load(part).select(*columns, F.lit(sign).alias("_sign"))
+                   for part, sign in ((rows.where(~late), -1), (rows, 1))]
+    return (before.unionByName(now).groupBy(*columns).agg(F.sum("_sign").alias("_more"))
+            .where(F.col("_more") != 0).drop("_more"))
+
+
+def days_to_restate(spark: SparkSession, source_root: str, since: dt.datetime, start: dt.date, end: dt.date) -> list[dt.date]:
+    """Days in [start, end] whose enriched loans may differ through loads from ``since`` on.
+
+    These are the days of changed loan and driver lines, and the days on which
+    a customer borrowed while a version with a changed gender was in force.
+    """
+    def changed(name: str, columns: list[str]) -> DataFrame:
+        return lines_changed_since(read_source(spark, source_root, name), columns, since).where(F.col("date").between(start, end))
+
+    customers = M.customer_batch(M.bronze_customer_cdc(current_load(read_source(spark, source_root, "customer_cdc"))),
+                                 start=start, end=end)
+    versions = changed("customer_cdc", ["customerId", "date", "gender"]).select("customerid", "date").distinct()
+    later = customers.select("customerid", F.col("date").alias("_later"))
+    in_force = (versions.join(later, (versions["customerid"] == later["customerid"]) & (later["_later"] > versions["date"]), "left")
+                .groupBy(versions["customerid"], "date").agg(F.min("_later").alias("until")).withColumnRenamed("date", "since"))
+    loans = read_source(spark, source_root, "loan_trx").select(F.col("customerId").alias("customerid"), "date").distinct()
+    borrowed = loans.join(in_force, "customerid").where(
+        F.col("date").between(F.col("since"), F.lit(end)) & (F.col("until").isNull() | (F.col("date") < F.col("until"))))
+    days = (borrowed.select("date").unionAll(changed("loan_trx", LOAN_FEED_SCHEMA.names).select("date"))
+            .unionAll(changed("customer_drivers", DRIVER_FEED_SCHEMA.names).select("date")))
+    # Bounded by the calendar.
+    return sorted(row.date for row in days.distinct().collect())
+
+
+def restate_gold(spark: SparkSession, source_root: str, built: dt.datetime, start: dt.date, end: dt.date,
+                 warehouse: str) -> DataFrame:
+    """Bring gold tables that were built at ``built`` up to date with later loads; only days that changed are rewritten.
+
+    Only days that a late load can have affected are computed again. Returns one
+    row per changed day: ``date``, and ``rows`` and ``amount`` before and after.
+    Without new loads nothing is written.
     """
     ensure_checkpoint_dir(spark)
+    suspects = days_to_restate(spark, source_root, built, start, end)
+    on_suspects = F.col("date").isin(suspects)
+    feeds = load_feeds(spark, source_root)
+    feeds = Feeds(feeds.customers, feeds.drivers.where(on_suspects), feeds.loans.where(on_suspects))
     fresh = enriched_range(feeds, start, end).checkpoint()
-    stored = read_table(spark, _p(warehouse, GOLD_ENRICHED), fresh.schema).where(F.col("date").between(start, end))
+    stored = read_table(spark, _p(warehouse, GOLD_ENRICHED)).where(on_suspects)
     old, new = daily_state(stored).alias("old"), daily_state(fresh).alias("new")
     changes = (old.join(new, "date", "full_outer").where(~F.col("old.digest").eqNullSafe(F.col("new.digest")))
                .select("date", *[F.coalesce(f"{side}.{c}", F.lit(0)).alias(f"{c}_{when}") for c in ("rows", "amount")
                                  for side, when in (("old", "before"), ("new", "after"))]).checkpoint())
-    # One row per changed day: bounded by the calendar.
     days = changes.select("date", "rows_after").collect()
     if days:
         changed = fresh.where(F.col("date").isin([r.date for r in days]))
-        gone = [r.date for r in days if not r.rows_after]
-        replace_partitions(spark, changed, _p(warehouse, GOLD_ENRICHED), "date", gone)
-        replace_partitions(spark, M.aggregate_loans(changed), _p(warehouse, GOLD_AGG), "date", gone)
+        gone = [str(r.date) for r in days if not r.rows_after]
+        write_version(spark, changed, _p(warehouse, GOLD_ENRICHED), "date", gone)
+        write_version(spark, M.aggregate_loans(changed), _p(warehouse, GOLD_AGG), "date", gone)
     return changes
 
 
@@ -214,14 +258,14 @@ def backfill(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date,
     (their keys include the date) and the customers' latest rows; gold pairs
     each loan with the customer version in force on its day.
     """
-    customers = overwrite(spark, M.latest_customer_rows(
+    customers = write_version(spark, M.latest_customer_rows(
         M.customer_batch(feeds.customers, start=start, end=end)), _p(warehouse, SILVER_CUSTOMERS))
-    drivers = overwrite(spark, M.clean_drivers(feeds.drivers, start=start, end=end),
+    drivers = write_version(spark, M.clean_drivers(feeds.drivers, start=start, end=end),
                         _p(warehouse, SILVER_DRIVERS), partition_by="date")
-    loans = overwrite(spark, M.clean_loans(feeds.loans, start=start, end=end),
+    loans = write_version(spark, M.clean_loans(feeds.loans, start=start, end=end),
                       _p(warehouse, SILVER_LOANS), partition_by="date")
     history = M.customer_batch(feeds.customers, start=start, end=end)
-    enriched = overwrite(spark, M.enrich_loans(loans, M.drivers_with_gender(history, drivers)),
+    enriched = write_version(spark, M.enrich_loans(loans, M.drivers_with_gender(history, drivers)),
                          _p(warehouse, GOLD_ENRICHED), partition_by="date")
     out = {
         "customer_information": customers,
@@ -230,5 +274,5 @@ def backfill(spark: SparkSession, feeds: Feeds, start: dt.date, end: dt.date,
         "loan_transactions_w_drivers": enriched,
     }
     if aggregates:
-        out["agg_loan_transactions"] = overwrite(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
+        out["agg_loan_transactions"] = write_version(spark, M.aggregate_loans(enriched), _p(warehouse, GOLD_AGG), partition_by="date")
     return out

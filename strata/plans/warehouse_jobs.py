@@ -78,6 +78,22 @@ def daily_customer_drivers(spark: SparkSession, source_root: str, day: dt.date =
     return table.where(F.col("date") == F.lit(day))
 
 
+def current_drivers_by_category(spark: SparkSession, source_root: str, start: dt.date = RANGE_START,
+                                nights: tuple[dt.date, ...] = NIGHTS) -> DataFrame:
+    """Each customer's latest risk drivers in a table split by category, after a first load and several nightly upserts.
+
+    Segments read only their own folder. A customer who changes category leaves
+    the old one, and categories without a customer of the night stay as they are.
+    """
+    drivers = M.bronze_customer_drivers(_feed(spark, source_root, "customer_drivers"))
+    path = f"{new_run_dir(spark, 'current_drivers_by_category')}/silver/current_customer_drivers"
+    loaded = M.clean_drivers(drivers, start=start, end=nights[0] - dt.timedelta(days=1))
+    table = upsert(spark, M.latest_customer_rows(loaded), path, M.CUSTOMER_KEY, partition_by="category")
+    for night in nights:
+        table = upsert(spark, M.clean_drivers(drivers, night), path, M.CUSTOMER_KEY, partition_by="category")
+    return table
+
+
 def silver_loan_transactions(spark: SparkSession, source_root: str, day: dt.date = RUN_DAY) -> DataFrame:
     """One day's loans with the amount floor, upserted on the loan key."""
     loans = M.bronze_loan_transactions(_feed(spark, source_root, "loan_trx"))
@@ -176,7 +192,7 @@ def restate_gold_after_late_loads(spark: SparkSession, source_root: str, start:
     """Days whose enriched loans changed through loads that came after the gold tables were built."""
     wh = new_run_dir(spark, "restated_gold")
     W.build_gold(spark, W.load_feeds(spark, source_root, before=built), start, end, wh)
-    return W.restate_gold(spark, W.load_feeds(spark, source_root), start, end, wh)
+    return W.restate_gold(spark, source_root, built, start, end, wh)
 
 
 def customer_validity_ranges(spark: SparkSession, source_root: str) -> DataFrame:

@@ -134,6 +134,13 @@ WITH {CURRENT_LOAD_CTES}, {_CLEAN_DRIVERS}
 SELECT * FROM drv WHERE date = DATE '2024-03-15'
 """
 
+CURRENT_DRIVERS_BY_CATEGORY_SQL = f"""
+WITH {CURRENT_LOAD_CTES}, {_CLEAN_DRIVERS},
+loaded AS (SELECT * FROM drv WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31')
+SELECT l.* FROM loaded l
+JOIN (SELECT customerid, max(date) AS date FROM loaded GROUP BY 1) m ON m.customerid = l.customerid AND m.date = l.date
+"""
+
 SILVER_LOAN_TRANSACTIONS_SQL = f"""
 WITH {CURRENT_LOAD_CTES}, {_CLEAN_LOANS}
 SELECT * FROM loans WHERE date = DATE '2024-03-15'

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import null_safe_condition
-from strata.operators.upsert import read_table, stored_schema, upsert
+from strata.operators.joins import match_null_safe, null_safe_condition
+from strata.operators.tables import current_version, read_table, read_version
+from strata.operators.upsert import upsert
 from strata.plans import models as M
 from strata.session import ensure_checkpoint_dir
 from strata.sources.feeds import RELOAD_WINDOW_HOURS
@@ -66,12 +67,12 @@ def apply_loan_batch(spark: SparkSession, batch: DataFrame, target: str) -> None
     log = f"{target.rstrip('/')}__loads"
     emission_times(batch).coalesce(1).write.mode("append").parquet(log)
     rows = M.clean_loans(M.bronze_loan_transactions(batch, ORIGIN), keep=ORIGIN)
-    if stored_schema(spark, target) is not None:
-        # Business dates of the batch: bounded by the calendar.
-        days = [r.date for r in rows.select("date").distinct().collect()]
-        keys = rows.select(*M.LOAN_KEY).distinct()
-        stored = read_table(spark, target, rows.schema).where(F.col("date").isin(days))
-        rows = rows.unionByName(stored.join(keys, null_safe_condition(stored, keys, M.LOAN_KEY), "left_semi"))
+    current = current_version(spark, target)
+    if current is not None:
+        # Business dates of the batch, perhaps with NULL: bounded by the calendar.
+        days = [r.day for r in rows.select(F.col("date").cast("string").alias("day")).distinct().collect()]
+        stored = read_version(spark, target, current, days)
+        rows = rows.unionByName(match_null_safe(stored, rows, M.LOAN_KEY, "left_semi"))
     kept = latest_load_rows(rows, find_loads(spark.read.parquet(log)), M.LOAN_KEY)
     upsert(spark, kept.checkpoint(), target, M.LOAN_KEY, partition_by="date")
 
@@ -89,4 +90,4 @@ def ingest_loan_loads(spark: SparkSession, landing: str, target: str, checkpoint
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(target).select(*M.LOAN_COLUMNS)
+    return read_table(spark, target).select(*M.LOAN_COLUMNS)

@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
+from strata.operators.tables import read_table
 from strata.operators.upsert import SchemaDriftError, upsert
 from strata.plans import models as M
 from strata.plans import warehouse as W
@@ -91,8 +92,8 @@ def test_backfill_equals_day_by_day_runs(spark):
     bulk = new_run_dir(spark, "test_bulk")
     W.backfill(spark, feeds, D1, D3, bulk)
     for table in (W.SILVER_CUSTOMERS, W.SILVER_DRIVERS, W.SILVER_LOANS, W.GOLD_ENRICHED, W.GOLD_AGG):
-        a = spark.read.parquet(f"{daily}/{table}")
-        b = spark.read.parquet(f"{bulk}/{table}").select(*a.columns)
+        a = read_table(spark, f"{daily}/{table}")
+        b = read_table(spark, f"{bulk}/{table}").select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
 
 
@@ -102,7 +103,7 @@ def test_replaying_an_old_day_reverts_its_customers(spark):
     for day in (D1, D2, D3):
         W.run_day(spark, feeds, day, wh, check=False)
     W.run_day(spark, feeds, D1, wh, check=False)
-    state = {r.customerid: r.gender for r in spark.read.parquet(f"{wh}/{W.SILVER_CUSTOMERS}").collect()}
+    state = {r.customerid: r.gender for r in read_table(spark, f"{wh}/{W.SILVER_CUSTOMERS}").collect()}
     assert state["A"] == "Female"
 
 
@@ -165,7 +166,7 @@ def test_schema_drift_is_refused_before_any_write(spark, change):
              "retyped": batch.withColumn("p", batch.p.cast("string"))}[change]
     with pytest.raises(SchemaDriftError):
         upsert(spark, batch, path, ["date", "k", "p"], partition_by="date")
-    assert [r.v for r in spark.read.parquet(path).collect()] == [1.0]
+    assert [r.v for r in read_table(spark, path).collect()] == [1.0]
 
 
 def test_upsert_accepts_reordered_and_differently_cased_columns(spark):
@@ -181,10 +182,10 @@ def test_daily_run_refuses_drift_before_any_write(spark):
     feeds = _sample_feeds(spark)
     wh = new_run_dir(spark, "test_run_drift")
     W.run_day(spark, feeds, D1, wh, check=False)
-    before = spark.read.parquet(f"{wh}/{W.SILVER_CUSTOMERS}").count()
+    before = read_table(spark, f"{wh}/{W.SILVER_CUSTOMERS}").count()
     drifted = W.Feeds(customers=feeds.customers, drivers=feeds.drivers,
                       loans=feeds.loans.withColumn("paymentperiod", feeds.loans.paymentperiod.cast("string")))
     with pytest.raises(SchemaDriftError):
         W.run_day(spark, drifted, D2, wh, check=False)
-    assert spark.read.parquet(f"{wh}/{W.SILVER_CUSTOMERS}").count() == before
-    assert spark.read.parquet(f"{wh}/{W.SILVER_CUSTOMERS}").where(f"date = '{D2}'").count() == 0
+    assert read_table(spark, f"{wh}/{W.SILVER_CUSTOMERS}").count() == before
+    assert read_table(spark, f"{wh}/{W.SILVER_CUSTOMERS}").where(f"date = '{D2}'").count() == 0
