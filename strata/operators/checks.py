@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.ranking import exact_quantiles, null_safe_join, rank_within_groups, with_previous
+from strata.operators.ranking import exact_quantiles, with_neighbour
 
 
 def _c(x) -> Column:
@@ -216,18 +216,18 @@ def increasing(df: DataFrame, column: str, sort_column: list | str | None = None
                decreasing: bool = False) -> DataFrame:
     """Rows not above (below) the previous row in sort order, per group.
 
-    The first row of a group and NULLs on either side pass. The previous row
-    comes from a skew-safe exact rank, so a hot group is split across tasks.
+    The first row of a group and NULLs on either side pass. A hot group is split
+    across tasks.
     """
     sort_cols = sort_column if isinstance(sort_column, list) else [sort_column or column]
     base = _filtered(df, row_condition)
-    prev = with_previous(base, group_by or [], sort_cols, [column])
+    prev = with_neighbour(base, group_by or [], sort_cols, [column])
     cur, before = F.col(column), F.col("prev_" + column)
     if decreasing:
         ok = cur < before if strictly else cur <= before
     else:
         ok = cur > before if strictly else cur >= before
-    return prev.where(fails(ok)).drop("_rank")
+    return prev.where(fails(ok))
 
 
 def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
@@ -237,15 +237,14 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: s
     Gaps and repeats both fail; the first row passes. With ``datepart`` the
     step is that many date parts (``day``, ``week``, ``month``, ...).
     """
-    prev = with_previous(df, group_by or [], [column], [column])
+    prev = with_neighbour(df, group_by or [], [column], [column])
     before = F.col("prev_" + column)
     if datepart:
         expected = F.timestamp_add(datepart, F.lit(interval), before)
         ok = F.col(column).cast("timestamp_ntz") == expected.cast("timestamp_ntz")
     else:
         ok = F.col(column) == before + F.lit(interval)
-    return (prev.where(before.isNotNull() & ~F.coalesce(ok, F.lit(False)))
-            .drop("_rank"))
+    return prev.where(before.isNotNull() & ~F.coalesce(ok, F.lit(False)))
 
 
 def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_bound_column: str,
@@ -259,13 +258,10 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
     successor test.
     """
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
-    parts = partition_by or []
-    ranked = rank_within_groups(df, parts, [lower_bound_column, upper_bound_column])
-    nxt = ranked.select(*parts, (F.col("_rank") - 1).alias("_rank"),
-                        F.col(lower_bound_column).alias("_next_lower"), F.lit(True).alias("_followed"))
-    joined = null_safe_join(ranked, nxt, parts + ["_rank"], "left")
+    joined = with_neighbour(df.withColumn("_followed", F.lit(True)), partition_by or [], [lower_bound_column, upper_bound_column],
+                            [lower_bound_column, "_followed"], "_next_", following=True)
     within = lo <= hi if zero_length_range_allowed else lo < hi
-    nl = F.col("_next_lower")
+    nl = F.col("_next_" + lower_bound_column)
     if gaps == "allowed":
         step = hi <= nl
     elif gaps == "not_allowed":
@@ -274,8 +270,8 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
         step = hi < nl
     else:
         raise ValueError(f"unknown gaps option: {gaps}")
-    ok = lo.isNotNull() & hi.isNotNull() & within & (F.col("_followed").isNull() | step)
-    return joined.where(~F.coalesce(ok, F.lit(False))).drop("_rank", "_next_lower", "_followed")
+    ok = lo.isNotNull() & hi.isNotNull() & within & (F.col("_next__followed").isNull() | step)
+    return joined.where(~F.coalesce(ok, F.lit(False))).select(*df.columns)
 
 
 def consistent_casing(df: DataFrame, column: str, display_inconsistent_columns: bool = True) -> DataFrame:
@@ -543,7 +539,10 @@ def column_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 def not_null_proportion(df: DataFrame, columns: list[str] | None = None, at_least: float = 0.0,
                         at_most: float = 1.0) -> DataFrame:
     """Share of non-NULLs per column with a pass flag; an empty table passes."""
-    s = column_summary(df, columns)
+    columns = columns or df.columns
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_nn{i}") for i, c in enumerate(columns)])
+    stack = ", ".join(f"'{c}', _nn{i}" for i, c in enumerate(columns))
+    s = counts.selectExpr("_rows AS row_count", f"stack({len(columns)}, {stack}) AS (column_name, non_null)")
     prop = F.try_divide(F.col("non_null").cast("double"), F.col("row_count"))
     return s.select("column_name", prop.alias("proportion"),
                     F.coalesce(between_predicate(prop, at_least, at_most), F.lit(True)).alias("passed"))

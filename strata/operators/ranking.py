@@ -1,4 +1,4 @@
-"""Exact ranks, previous-row lookups and quantiles within groups, skew-safe.
+"""Exact ranks, neighbouring rows and quantiles within groups, skew-safe.
 
 A window partitioned by a group key sends the whole group to one task. When
 one key holds a large share of the rows (a house account, a hot source file)
@@ -11,6 +11,7 @@ per-slice counts turns local numbers into exact group ranks.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,18 +69,29 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list,
             .drop("_slice", "_mid", "_first", "_before"))
 
 
-def with_previous(df: DataFrame, group_cols: list[str], order_cols: list, value_cols: list[str],
-                  prefix: str = "prev_") -> DataFrame:
-    """Add the previous row's ``value_cols`` (in order, per group) as ``prev_*``.
+def with_neighbour(df: DataFrame, group_cols: list[str], order_cols: list, value_cols: list[str],
+                   prefix: str = "prev_", following: bool = False) -> DataFrame:
+    """Add the ``value_cols`` of the previous (or ``following``) row in order, per group.
 
-    The first row of a group gets NULLs and ``_rank`` = 1. Implemented as an
-    exact rank followed by an equi-join on (group, rank - 1), whose keys are
-    unique, so no task ever holds a whole group.
+    Rows are range-partitioned on (group, order), so a hot group is spread over
+    many slices. Each slice compares its own rows; only its edge row is carried
+    to the next slice. The first row of a group gets NULLs. Groups may be NULL.
     """
-    ranked = rank_within_groups(df, group_cols, order_cols)
-    prev = ranked.select(*group_cols, (F.col("_rank") + 1).alias("_rank"),
-                         *[F.col(v).alias(prefix + v) for v in value_cols])
-    return null_safe_join(ranked, prev, group_cols + ["_rank"], "left")
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(g).asc_nulls_last() for g in group_cols] + [
+        F.col(o).asc_nulls_last() if isinstance(o, str) else _as_col(o) for o in order_cols]
+    # The checkpoint pins the slices, so that edges and rows agree on them.
+    sliced = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_slice", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    row = F.struct(F.struct(F.lit(0), *group_cols).alias("group"), F.struct(*value_cols).alias("values"))
+    direction = F.desc if following else F.asc
+    # One row per slice, so neither the window nor the broadcast grows with the data of a slice.
+    edges = (sliced.groupBy("_slice").agg((F.min_by if following else F.max_by)(row, "_mid").alias("_edge"))
+             .withColumn("_edge", F.lag("_edge").over(Window.orderBy(direction("_slice")))))
+    within = Window.partitionBy("_slice").orderBy(direction("_mid"))
+    near = sliced.join(F.broadcast(edges), "_slice").withColumn("_near", F.coalesce(F.lag(row).over(within), "_edge"))
+    same_group = reduce(and_, [F.col(f"_near.group.{g}").eqNullSafe(F.col(g)) for g in group_cols], F.col("_near").isNotNull())
+    return near.select(*df.columns, *[F.when(same_group, F.col(f"_near.values.{v}")).alias(prefix + v) for v in value_cols])
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,

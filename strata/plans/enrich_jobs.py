@@ -12,7 +12,7 @@ from strata.functions import measures as M
 from strata.functions import text as X
 from strata.functions import times as TZ
 from strata.functions import url as U
-from strata.operators.ranking import with_previous
+from strata.operators.ranking import with_neighbour
 from strata.plans import calendar as CAL
 from strata.sources import roster as RO
 from strata.sources.feeds import read_table
@@ -161,7 +161,7 @@ def add_distance(spark: SparkSession, root: str) -> DataFrame:
     exact rank over the distinct ids (range-partitioned, not one task).
     """
     teams = _t(spark, root, "roster_responses").select("team_id").distinct()
-    nxt = with_previous(teams, [], ["team_id"], ["team_id"]).where(F.col("prev_team_id").isNotNull())
+    nxt = with_neighbour(teams, [], ["team_id"], ["team_id"]).where(F.col("prev_team_id").isNotNull())
 
     def lat(t):
         return F.pmod(t, F.lit(180)) - 90

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import dates as D
 from strata.operators import checks as C
-from strata.operators.ranking import with_previous
+from strata.operators.ranking import with_neighbour
 from strata.plans.models import UNCLASSIFIED_CATEGORY, clean_drivers, floored_amount
 from strata.sources.feeds import current_load, read_table
 
@@ -45,7 +45,7 @@ def customer_churn_by_category(spark: SparkSession, source_root: str) -> DataFra
     """
     changes = (_current(spark, source_root, "customer_cdc").where(F.col("is_active").isNotNull())
                .select("customerId", "date", "emitted_at", "record_id", "is_active"))
-    ordered = with_previous(changes, ["customerId"], ["date", "emitted_at", "record_id"], ["is_active"])
+    ordered = with_neighbour(changes, ["customerId"], ["date", "emitted_at", "record_id"], ["is_active"])
     left = (ordered.where(F.col("prev_is_active") & ~F.col("is_active"))
             .groupBy("customerId", "date").agg(F.count(F.lit(1)).alias("n")))
     category = F.when(F.coalesce("category", F.lit("")) == "", UNCLASSIFIED_CATEGORY).otherwise(F.col("category"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.joins import match_null_safe
-from strata.operators.ranking import with_previous
+from strata.operators.ranking import with_neighbour
 from strata.session import new_run_dir
 from strata.sources import files as FS
 from strata.sources import roster as RO
@@ -77,7 +77,7 @@ def roster_changes(spark: SparkSession, root: str) -> DataFrame:
     the comparisons are anti-joins on (answer, player).
     """
     answers = RO.usable_answers(_answers(spark, root)).select("team_id", "response_id", "requested_at")
-    pairs = with_previous(answers, ["team_id"], ["requested_at", "response_id"], ["response_id"]).where(
+    pairs = with_neighbour(answers, ["team_id"], ["requested_at", "response_id"], ["response_id"]).where(
         F.col("prev_response_id").isNotNull()).select("team_id", "response_id", "requested_at",
                                                       "prev_response_id")
     players = RO.flatten_roster(_answers(spark, root)).select("response_id", "player_id").distinct()

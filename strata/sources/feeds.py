@@ -10,6 +10,9 @@ once per record.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,27 +134,21 @@ def number_loads(landing: DataFrame, window_hours: int = RELOAD_WINDOW_HOURS,
 
     A load is a run of a file's rows each emitted within ``window_hours`` of
     the previous row; ``file_cols`` identify a file (add a feed column to
-    number several feeds in one pass). Rows are ordered per file with the
-    skew-safe rank, so a hot file is spread over many tasks. The load starts
-    form a small table, one row per load of a daily file, so it is
-    broadcast; each row finds its load by file and rank interval.
+    number several feeds in one pass). A hot file is spread over many tasks. The load
+    starts form a small table, one row per load of a daily file, so it is
+    broadcast; each row finds its load by file and emission time.
     """
     from pyspark.sql import Window
 
-    from strata.operators.ranking import with_previous
+    from strata.operators.ranking import with_neighbour
     files = list(file_cols)
-    ranked = with_previous(landing, files, ["emitted_at", "record_id"], ["emitted_at"])
+    ordered = with_neighbour(landing, files, ["emitted_at", "record_id"], ["emitted_at"])
     gap = F.col("emitted_at") > F.col("prev_emitted_at") + F.make_interval(hours=F.lit(window_hours))
     keys = [F.col(c).alias(f"_f_{c}") for c in files]
-    per_file = Window.partitionBy(*[f"_f_{c}" for c in files]).orderBy("_start_rank")
-    starts = (ranked.where(F.col("prev_emitted_at").isNull() | gap)
-              .select(*keys, F.col("_rank").alias("_start_rank"), F.col("emitted_at").alias("load_start"))
+    per_file = Window.partitionBy(*[f"_f_{c}" for c in files]).orderBy("load_start")
+    starts = (ordered.where(F.col("prev_emitted_at").isNull() | gap).select(*keys, F.col("emitted_at").alias("load_start"))
               .withColumn("load_no", F.row_number().over(per_file))
-              .withColumn("_end_rank", F.lead("_start_rank").over(per_file)))
-    same_file = [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in files]
-    in_load = same_file[0]
-    for cond in same_file[1:]:
-        in_load = in_load & cond
-    in_load = (in_load & (F.col("_rank") >= F.col("_start_rank"))
-               & (F.col("_end_rank").isNull() | (F.col("_rank") < F.col("_end_rank"))))
-    return ranked.join(F.broadcast(starts), in_load).select(*landing.columns, "load_no", "load_start")
+              .withColumn("_next_start", F.lead("load_start").over(per_file)))
+    in_load = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in files], F.col("emitted_at") >= F.col("load_start"))
+    in_load = in_load & (F.col("_next_start").isNull() | (F.col("emitted_at") < F.col("_next_start")))
+    return landing.join(F.broadcast(starts), in_load).select(*landing.columns, "load_no", "load_start")

@@ -9,11 +9,12 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import checks as C
-from strata.operators.ranking import exact_quantiles, rank_within_groups, with_previous
+from strata.operators.ranking import exact_quantiles, rank_within_groups, with_neighbour
 
 
 def _skewed(spark, n=3000, seed=3):
@@ -34,12 +35,23 @@ def test_rank_within_groups_matches_row_number(spark):
     assert got.count() == df.count()
 
 
-def test_with_previous_matches_lag(spark):
+@pytest.mark.parametrize("groups", [["g"], []])
+def test_neighbours_match_lag_and_lead(spark, groups):
+    """Also over many slices, whose edge rows are carried on."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
     df = _skewed(spark)
-    got = with_previous(df, ["g"], ["id"], ["v"])
-    w = Window.partitionBy("g").orderBy("id")
-    want = df.withColumn("prev_v", F.lag("v").over(w))
-    assert got.select("id", "prev_v").exceptAll(want.select("id", "prev_v")).count() == 0
+    w = Window.partitionBy(*groups).orderBy("id")
+    want = df.withColumn("prev_v", F.lag("v").over(w)).withColumn("next_v", F.lead("v").over(w))
+    for merged in ("true", "false"):
+        spark.conf.set(setting, merged)
+        try:
+            got = with_neighbour(df, groups, ["id"], ["v"])
+            after = with_neighbour(df, groups, ["id"], ["v"], "next_", following=True)
+            assert got.count() == df.count()
+            assert got.select("id", "prev_v").exceptAll(want.select("id", "prev_v")).count() == 0
+            assert after.select("id", "next_v").exceptAll(want.select("id", "next_v")).count() == 0
+        finally:
+            spark.conf.set(setting, "true")
 
 
 def test_exact_quantiles_match_linear_interpolation(spark):
