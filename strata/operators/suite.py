@@ -19,11 +19,13 @@ import datetime as dt
 import operator
 import re
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import checks as C
+from strata.operators.tables import write_version
 
 _OPS = {"!=": operator.ne, "<>": operator.ne, "==": operator.eq, "=": operator.eq,
         ">=": operator.ge, "<=": operator.le, ">": operator.gt, "<": operator.lt}
@@ -54,8 +56,8 @@ class Check:
     fail_calc: Column | None = None
 
 
-# Row-level tests: a predicate per row that marks a violation.
-def _row_violation(check: Check) -> Column | None:
+def row_violation(check: Check) -> Column | None:
+    """Predicate that marks the rows which fail a check of single rows; None for checks that need the whole table."""
     col = F.col(check.column) if check.column else None
     p = check.params
     if check.test == "not_null":
@@ -101,7 +103,7 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
     parts: list[DataFrame] = []
     fused: dict[tuple, list[tuple[int, Check, Column]]] = {}
     for i, check in enumerate(suite):
-        pred = _row_violation(check) if check.fail_calc is None else None
+        pred = row_violation(check) if check.fail_calc is None else None
         if pred is not None:
             fused.setdefault((check.table, str(check.where)), []).append((i, check, pred))
             continue
@@ -147,6 +149,29 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
             .orderBy("_i").drop("_i"))
 
 
+def write_checked(spark: SparkSession, df: DataFrame, path: str, table: str, suite: list[Check],
+                  partition_by: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rebuild a table and check it in the same pass; returns the table and one status row per check.
+
+    ``suite`` may only hold checks of single rows without a filter of their own;
+    statuses are those that ``run_checks`` would give afterwards.
+    """
+    tests = {f"f{i}": row_violation(check) for i, check in enumerate(suite)}
+    wrong = [c.test for c, test in zip(suite, tests.values()) if test is None or c.where is not None or c.fail_calc is not None]
+    if wrong:
+        raise ValueError(f"these checks need the whole table: {wrong}")
+    seen = Observation()
+    written = write_version(spark, df, path, partition_by, figures={n: F.count_if(test) for n, test in tests.items()},
+                            observation=seen)
+    counts = seen.get
+    rows = [(i, c.column, c.test, c.severity, int(counts.get(f"f{i}") or 0)) for i, c in enumerate(suite)]
+    found = spark.createDataFrame(rows, "_i int, column_name string, test string, severity string, failures bigint")
+    status = reduce(lambda other, i: F.when(F.col("_i") == i, _status(
+        F.col("failures"), F.col("severity"), suite[i].warn_if, suite[i].error_if)).otherwise(other), range(len(suite)), F.lit("pass"))
+    return written, found.select(F.lit(table).alias("table_name"), "column_name", "test", "failures", "severity",
+                                 status.alias("status"))
+
+
 def append_results(spark: SparkSession, results: DataFrame, path: str,
                    run_at: dt.datetime | None = None) -> DataFrame:
     """Append suite results with the run time to a Parquet results table."""

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,12 +102,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None,
-                  replaced: Iterable[str | None] | None = None) -> DataFrame:
+                  replaced: Iterable[str | None] | None = None, figures: Mapping[str, Column] | None = None,
+                  observation: Observation | None = None) -> DataFrame:
     """Write ``df`` and publish it as part of the table; returns the table.
 
     Without ``replaced`` it becomes the whole table. Else it takes the place of
     the partitions that it has rows for and of those with a value in
     ``replaced``, and the others stay. ``df`` may read the table itself.
+
+    ``figures`` are aggregates of the written rows, which ``observation`` has
+    afterwards. They are taken in the tasks that write, so nothing is read twice
+    and a repeated task counts once.
     """
     current = current_version(spark, path)
     stamp = uuid.uuid4().hex
@@ -115,6 +120,8 @@ def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: s
     if partition_by:
         # Each task writes few partitions, and adaptive execution splits a hot one over several tasks.
         rows = rows.hint("rebalance", partition_by)
+    if observation:
+        rows = rows.observe(observation, *[figure.alias(name) for name, figure in figures.items()])
     rows.write.mode("append").partitionBy(*([partition_by] if partition_by else []), STAMP).parquet(path)
 
     pattern, files = _files(spark, f"{path.rstrip('/')}/{'*/' if partition_by else ''}{STAMP}={stamp}")

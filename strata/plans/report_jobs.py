@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from strata.functions import dates as D
 from strata.operators import checks as C
 from strata.operators.ranking import with_neighbour
+from strata.operators.summaries import merge_summaries, summarize
+from strata.operators.tables import write_version
 from strata.plans.models import UNCLASSIFIED_CATEGORY, clean_drivers, floored_amount
+from strata.session import new_run_dir
 from strata.sources.feeds import current_load, read_table
 
 FEEDS = ("customer_cdc", "customer_drivers", "loan_trx")
@@ -180,3 +183,20 @@ def rows_landed_by_local_period(spark: SparkSession, source_root: str, now: dt.d
             F.count_if("is_last_week").alias("last_week"), F.count_if("is_last_month").alias("last_month"))
             .select(F.lit(feed).alias("feed"), "*"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def period_figures_from_daily_summaries(spark: SparkSession, source_root: str) -> DataFrame:
+    """Loans, borrowers and median amount per channel and week, month and quarter, from stored daily summaries.
+
+    The loans are read once, to store a small summary per day and channel. A day
+    that is loaded again replaces only its own summaries.
+    """
+    loans = _current(spark, source_root, "loan_trx").select("date", "evaluationChannel", "customerId", "loanAmount")
+    path = f"{new_run_dir(spark, 'daily_summaries')}/gold/loan_summaries"
+    daily = write_version(spark, summarize(loans, ["date", "evaluationChannel"], "customerId", "loanAmount"), path, "date", [])
+    periods = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), F.trunc("date", name).alias("period_start"))
+                                  for name in ("week", "month", "quarter")]))
+    figures = merge_summaries(daily.select("*", periods.alias("_in")).select("*", "_in.*"),
+                              ["period", "period_start", "evaluationChannel"])
+    return figures.select("period", "period_start", F.col("evaluationChannel").alias("evaluationchannel"), F.col("n").alias("loans"),
+                          F.col("different").alias("customers"), F.col("quantile").alias("median_amount"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators import checks as C
 from strata.operators.upsert import upsert
 from strata.plans import models as M
+from strata.plans import quarantine as Q
 from strata.plans import warehouse as W
 from strata.session import new_run_dir
 from strata.operators.reshape import with_group_quantile
@@ -195,6 +196,11 @@ def restate_gold_after_late_loads(spark: SparkSession, source_root: str, start:
     return W.restate_gold(spark, source_root, built, start, end, wh)
 
 
+def quarantine_failing_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load all feeds into silver, hold back the rows that fail a column check, and list why."""
+    return Q.load_checked(spark, source_root, new_run_dir(spark, "checked_load"))
+
+
 def customer_validity_ranges(spark: SparkSession, source_root: str) -> DataFrame:
     """Validity range of each customer version: [change date, next change date).
 

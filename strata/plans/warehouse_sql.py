@@ -319,3 +319,15 @@ SELECT date, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
        coalesce(b.amount, 0.0) AS amount_before, coalesce(a.amount, 0.0) AS amount_after
 FROM changed LEFT JOIN b USING (date) LEFT JOIN a USING (date)
 """
+
+QUARANTINE_FAILING_ROWS_SQL = f"""
+WITH {CURRENT_LOAD_CTES}
+SELECT 'customer_cdc' AS feed, record_id, 'firstName' AS column_name, date, customerId AS customerid, NULL::DOUBLE AS value
+FROM cus_cur WHERE firstName IS NULL
+UNION ALL SELECT 'customer_cdc', record_id, 'lastName', date, customerId, NULL FROM cus_cur WHERE lastName IS NULL
+UNION ALL SELECT 'customer_drivers', record_id, 'monthly_salary', date, customerId, monthly_salary
+FROM drv_cur WHERE monthly_salary NOT BETWEEN 600 AND 150000
+UNION ALL SELECT 'customer_drivers', record_id, 'health_score', date, customerId, health_score FROM drv_cur WHERE health_score > 900
+UNION ALL SELECT 'loan_trx', record_id, 'paymentPeriod', date, customerId, paymentPeriod FROM loan_cur WHERE paymentPeriod < 12
+UNION ALL SELECT 'loan_trx', record_id, 'interest_rate', date, customerId, interest_rate FROM loan_cur WHERE interest_rate < 0.05
+"""
