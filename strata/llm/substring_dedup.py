@@ -12,9 +12,11 @@ report where a phrase was seen before; neighbouring reports join into factors,
 and as every phrase of a document is looked up, phrases across the boundary of
 two factors are found too.
 
-A block takes its phrases from all documents as sorted, packed arrays, and its
-size does not depend on how often one passage is repeated. Phrases are equal if
-their 64-bit hashes are.
+A block takes its phrases from all documents as sorted, packed arrays. Tasks
+read about two million words at a time; of the documents there that share a
+phrase only the one with the smallest id asks the block about it, as the others
+have been answered. So a passage that is repeated everywhere costs its block one
+entry per batch of documents. Phrases are equal if their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -34,6 +37,10 @@ FLUSH_WORDS = 1 << 21
 BLOCK_WORDS = 1 << 22
 _LAST = np.iinfo(np.int64).max
 
+# What a packed row holds. Reports reach a group of documents before its texts.
+PACKED = "block kind doc_id data docs"
+REPORT, TEXT, PHRASES = range(3)
+
 
 def phrase_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` neighbouring word hashes."""
@@ -81,13 +88,35 @@ def _batch(names: str, *columns: list) -> pa.RecordBatch:
                                       names=names.split())
 
 
+def _reports(ids: np.ndarray, checks: np.ndarray, at: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Places ``at`` of phrases that a document with a smaller id also holds, packed by group of documents."""
+    order = np.lexsort((at, checks, ids))
+    ids, checks, at = ids[order], checks[order], at[order]
+    cuts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1])]) if len(ids) else []
+    by_group = defaultdict(list)
+    for start, end in zip(cuts, [*cuts[1:], len(ids)]):
+        by_group[_row_group(int(ids[start]), groups)].append((start, end))
+    out = [(group, pack(np.concatenate([at[a:b] for a, b in parts])),
+            pack(ids[[a for a, _ in parts]], checks[[a for a, _ in parts]],
+                 np.array([b - a for a, b in parts], np.uint32))) for group, parts in by_group.items()]
+    return _batch(PACKED, [r[0] for r in out], [REPORT] * len(out), [None] * len(out), *([r[i] for r in out] for i in (1, 2)))
+
+
+def least_id(phrases: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For sorted ``phrases``, the smallest of the ``ids`` that hold the same one."""
+    if not len(phrases):
+        return ids
+    starts = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]])
+    return np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.r_[starts, len(phrases)]))
+
+
 def _phrases(window: int, blocks: int):
-    """Pack the phrases of all texts by block."""
+    """Pack the phrases of all texts by block, and report those that the same batch holds under a smaller id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         hashes, ids, checks = [], [], []
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
             sizes = np.array([len(h) for h in hashes])
             starts = np.r_[0, np.cumsum(sizes)]
             whole = phrase_hashes(np.concatenate(hashes), window)
@@ -97,6 +126,12 @@ def _phrases(window: int, blocks: int):
             whole, place = whole[inside], place[inside]
             order = np.argsort(whole, kind="stable")
             whole, place = whole[order], place[order]
+            own = np.array(ids)[owner[place]]
+            first = own == least_id(whole, own)
+            known = place[~first]
+            yield _reports(own[~first], np.array(checks, np.uint32)[owner[known]],
+                           (known - starts[owner[known]]).astype(np.uint32), blocks)
+            whole, place = whole[first], place[first]
             # Blocks are equal ranges of the upper half of the hash.
             edges = np.array([-(-(b << 32) // blocks) << 32 for b in range(1, blocks)], np.uint64)
             cuts = np.r_[0, np.searchsorted(whole, edges), len(whole)]
@@ -109,7 +144,7 @@ def _phrases(window: int, blocks: int):
                     at = (at - starts[docs][local] + offsets[local]).astype(np.uint32)
                     out.append((b, pack(np.diff(part, prepend=np.uint64(0)), at), pack(
                         np.array(ids)[docs], np.array(checks, np.uint32)[docs], offsets[:-1].astype(np.uint32))))
-            return _batch("block phrases docs", *([r[i] for r in out] for i in range(3)))
+            yield _batch(PACKED, [r[0] for r in out], [PHRASES] * len(out), [None] * len(out), *([r[i] for r in out] for i in (1, 2)))
 
         waiting = 0
         for batch in batches:
@@ -122,20 +157,23 @@ def _phrases(window: int, blocks: int):
                     checks.append(_check(text))
                     waiting += len(words)
                 if waiting >= FLUSH_WORDS:
-                    yield flush()
+                    yield from flush()
                     hashes, ids, checks, waiting = [], [], [], 0
         if hashes:
-            yield flush()
+            yield from flush()
 
     return run
 
 
 def _seen_before(groups: int):
-    """Phrases that a document with a smaller id also holds, packed by group of documents."""
+    """Report the phrases of a block that a document with a smaller id also holds; earlier reports pass through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for batch in batches:
-            for phrases, docs in zip(batch.column("phrases"), batch.column("docs")):
+            reports = pc.equal(batch.column("kind"), REPORT)
+            yield batch.filter(reports)
+            asked = batch.filter(pc.invert(reports))
+            for phrases, docs in zip(asked.column("data"), asked.column("docs")):
                 steps, at = unpack(phrases.as_py(), np.uint64, np.uint32)
                 ids, checks, offsets = unpack(docs.as_py(), np.int64, np.uint32, np.uint32)
                 local = np.searchsorted(offsets, at, "right") - 1
@@ -145,21 +183,8 @@ def _seen_before(groups: int):
         phrase, ids, checks, at = (np.concatenate(c) for c in zip(*found))
         found.clear()
         order = np.argsort(phrase, kind="stable")
-        phrase, sorted_ids = phrase[order], ids[order]
-        starts = np.flatnonzero(np.r_[True, phrase[1:] != phrase[:-1]])
-        least = np.repeat(np.minimum.reduceat(sorted_ids, starts), np.diff(np.r_[starts, len(phrase)]))
-        again = order[sorted_ids > least]
-        ids, checks, at = ids[again], checks[again], at[again]
-        order = np.lexsort((at, checks, ids))
-        ids, checks, at = ids[order], checks[order], at[order]
-        cuts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1])]) if len(ids) else []
-        by_group = defaultdict(list)
-        for start, end in zip(cuts, [*cuts[1:], len(ids)]):
-            by_group[_row_group(int(ids[start]), groups)].append((start, end))
-        out = [(group, None, pack(np.concatenate([at[a:b] for a, b in parts])),
-                pack(ids[[a for a, _ in parts]], checks[[a for a, _ in parts]],
-                     np.array([b - a for a, b in parts], np.uint32))) for group, parts in by_group.items()]
-        yield _batch("block kind doc_id data docs", [r[0] for r in out], [0] * len(out), *([r[i] for r in out] for i in (1, 2, 3)))
+        again = order[ids[order] > least_id(phrase[order], ids[order])]
+        yield _reports(ids[again], checks[again], at[again], groups)
 
     return run
 
@@ -171,7 +196,7 @@ def _texts(groups: int):
         for batch in batches:
             ids = batch.column(0).to_pylist()
             texts = [v.as_py() or b"" for v in batch.column(1)]
-            yield _batch("block kind doc_id data docs", [_row_group(i, groups) for i in ids], [1] * len(ids), ids,
+            yield _batch(PACKED, [_row_group(i, groups) for i in ids], [TEXT] * len(ids), ids,
                          [small.compress(t) for t in texts], [None] * len(ids))
 
     return run
@@ -190,7 +215,7 @@ def _factors(window: int):
                                                      batch.column(3), batch.column(4)):
                 if own != block:
                     block, reports = own, defaultdict(list)
-                if kind == 0:
+                if kind == REPORT:
                     ids, checks, counts = unpack(docs.as_py(), np.int64, np.uint32, np.uint32)
                     parts = np.split(unpack(data.as_py(), np.uint32)[0], np.cumsum(counts[:-1]))
                     for row, places in zip(zip(ids.tolist(), checks.tolist()), parts):
@@ -229,10 +254,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, text: str = "tex
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     # Enough blocks that the phrases of one fit into a task's memory.
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // 6 // BLOCK_WORDS + 1)
-    seen = (rows.mapInArrow(_phrases(window, blocks), "block int, phrases binary, docs binary")
-            .repartitionById(blocks, "block")
-            .mapInArrow(_seen_before(blocks), "block int, kind int, doc_id bigint, data binary, docs binary"))
-    texts = rows.mapInArrow(_texts(blocks), "block int, kind int, doc_id bigint, data binary, docs binary")
+    packed = "block int, kind int, doc_id bigint, data binary, docs binary"
+    seen = (rows.mapInArrow(_phrases(window, blocks), packed).repartitionById(blocks, "block")
+            .mapInArrow(_seen_before(blocks), packed))
+    texts = rows.mapInArrow(_texts(blocks), packed)
     return (seen.unionAll(texts).repartitionById(blocks, "block").sortWithinPartitions("block", "kind")
             .mapInArrow(_factors(window), "doc_id bigint, n_words bigint, n_removed bigint, "
                         "spans array<struct<start:bigint,end:bigint>>, kept_text string"))

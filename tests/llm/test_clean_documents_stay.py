@@ -6,10 +6,12 @@ import os
 import random
 import string
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import html_extract, line_quality, mixture, secret_scan, simhash_dedup
+from strata.llm import html_extract, line_quality, mixture, secret_scan, simhash_dedup, substring_dedup
 from strata.llm.chat_digest import digest_conversations
 
 PROSE = " ".join(f"Word{i} follows the one before it, and so on." for i in range(12))
@@ -69,3 +71,19 @@ def test_poems_recipes_and_code_are_no_menus(spark):
     rows = spark.createDataFrame([(0, poem), (1, recipe), (2, code), (3, menu + "\n" + PROSE)], "_words int, text string")
     got = [(r.kept, r.clean_text) for r in line_quality.clean_lines(rows, max_repeated=100).orderBy("_words").collect()]
     assert got == [(True, poem), (True, recipe), (True, code), (True, PROSE)]
+
+
+def test_a_repeated_passage_costs_its_block_one_entry_per_batch(spark):
+    """100,000 copies ask about their phrases once, and all but the first are still cut."""
+    passage = " ".join(f"w{i}" for i in range(15))
+    sizes = []
+    for copies in (10, 100_000):
+        ids = pa.array(range(copies), pa.int64())
+        batch = pa.RecordBatch.from_arrays([ids, pa.array([passage.encode()] * copies)], names=["doc_id", "text"])
+        rows = [r for b in substring_dedup._phrases(13, 4)(iter([batch])) for r in b.to_pylist()]
+        asked = [substring_dedup.unpack(r["data"], np.uint64, np.uint32)[0] for r in rows if r["kind"] == substring_dedup.PHRASES]
+        sizes.append(sum(map(len, asked)))
+    assert sizes == [3, 3]
+    docs = spark.range(2000, numPartitions=3).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text"))
+    got = substring_dedup.remove_repeated_passages(docs).groupBy("n_removed").count().collect()
+    assert {r.n_removed: r["count"] for r in got} == {0: 1, 15: 1999}
