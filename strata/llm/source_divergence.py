@@ -120,15 +120,17 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     chunks = stored(chunk_counts(docs))
     terms = stored(split_chunks(chunks))
     # A term is in as many documents of a source as its commonest chunk, or more, and at most in as many as all its chunks.
-    counts = stored(chunks.join(terms, "chunk").groupBy("lang", "source", "term").agg(
+    # Dealing rows by language and term serves both groupings; rare terms then end here.
+    by_source = (chunks.join(terms, "chunk").repartition("lang", "term").groupBy("lang", "term", "source").agg(
         F.sum(F.col("n") * F.col("times")).alias("n"), F.max("n_docs").alias("least"), F.sum("n_docs").alias("most")))
-    bounds = counts.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
-    common = bounds.filter(F.col("least") >= min_docs).select("lang", "term")
-    unsure = bounds.filter((F.col("least") < min_docs) & (F.col("most") >= min_docs)).select("lang", "term")
-    open_chunks = stored(chunks.select("lang", "chunk").distinct().join(terms, "chunk").join(unsure, ["lang", "term"])
-                         .select("lang", "chunk", "term"))
-    settled = documents_with(docs, open_chunks).filter(F.col("n_docs") >= min_docs).select("lang", "term")
-    return counts.join(common.unionAll(settled), ["lang", "term"]).select("lang", "source", "term", "n")
+    counts = stored(by_source.groupBy("lang", "term").agg(
+        F.sum("least").alias("least"), F.sum("most").alias("most"), F.collect_list(F.struct("source", "n")).alias("sources"))
+        .filter(F.col("most") >= min_docs))
+    is_open = F.col("least") < min_docs
+    open_chunks = stored(counts.filter(is_open).select("lang", "term").join(terms, "term").select("lang", "chunk", "term"))
+    settled = documents_with(docs, open_chunks).filter(F.col("n_docs") >= min_docs)
+    kept = counts.filter(~is_open).unionByName(counts.join(settled, ["lang", "term"], "left_semi"))
+    return kept.select("lang", "term", F.inline("sources")).select("lang", "source", "term", "n")
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
