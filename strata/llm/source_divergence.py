@@ -31,7 +31,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Shares are counted in parts of this number, with so many occurrences added to each term.
 PARTS, SMOOTHING = 1_000_000_000, 5
 
-_HELD_CHUNKS = 1 << 19
+_HELD_CHUNKS = 3 << 18
 _BITS = 1 << 26
 
 
@@ -200,7 +200,8 @@ def audit_sources(docs: DataFrame, min_docs: int = 30, top: int = 50) -> DataFra
     shares = counts.join(sizes, ["lang", "source"]).select(
         "lang", "source", "term", share(F.col("n"), F.col("total"), F.col("terms")).alias("share"))
 
-    others = groups.join(groups.select("lang", F.col("source").alias("item")), "lang").filter("source <> item")
+    others = (sizes.select("lang", "source").join(sizes.select("lang", F.col("source").alias("item")), "lang")
+              .filter("source <> item"))
     pairs = (others.join(pair_distances(shares, dict(unseen)), ["lang", "source", "item"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
 
