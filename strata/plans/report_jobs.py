@@ -19,7 +19,7 @@ from strata.operators.summaries import merge_summaries, summarize
 from strata.operators.tables import write_version
 from strata.plans.models import UNCLASSIFIED_CATEGORY, clean_drivers, floored_amount
 from strata.session import new_run_dir
-from strata.sources.feeds import current_load, read_table
+from strata.sources.feeds import RELOAD_WINDOW_HOURS, current_load, read_table
 
 FEEDS = ("customer_cdc", "customer_drivers", "loan_trx")
 EMAIL_PATTERN = r"[^@ ]+@[^@ ]+\.[A-Za-z]+"
@@ -27,6 +27,8 @@ SNAPSHOT_DAYS = (dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31
 TREND_DAY = dt.date(2024, 3, 20)
 REPORT_TIME = dt.datetime(2024, 3, 20, 5)
 REPORT_ZONE = "America/Los_Angeles"
+AUDITED_FIELDS = ("firstName", "lastName", "phone", "email", "gender", "address", "is_active")
+FIRST_MORNING, LAST_MORNING, REPORT_HOUR = dt.date(2024, 1, 2), dt.date(2024, 4, 10), 6
 
 
 def _current(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -200,3 +202,46 @@ def period_figures_from_daily_summaries(spark: SparkSession, source_root: str) -
                               ["period", "period_start", "evaluationChannel"])
     return figures.select("period", "period_start", F.col("evaluationChannel").alias("evaluationchannel"), F.col("n").alias("loans"),
                           F.col("different").alias("customers"), F.col("quantile").alias("median_amount"))
+
+
+def customer_field_changes(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every change of a single customer field, with its old and new value and the line that brought it.
+
+    Values are compared exactly, and NULL is a value. A customer's first line changes nothing.
+    """
+    lines = with_neighbour(_current(spark, source_root, "customer_cdc"), ["customerId"], ["date", "emitted_at", "record_id"],
+                           ["record_id", *AUDITED_FIELDS])
+    values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"prev_{f}").cast("string").alias("old_value"),
+                                F.col(f).cast("string").alias("new_value")) for f in AUDITED_FIELDS])
+    changed = F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return (lines.where(F.col("prev_record_id").isNotNull())
+            .select("record_id", "date", F.col("customerId").alias("customerid"), F.inline(changed))
+            .select("record_id", "field", "date", "customerid", "old_value", "new_value"))
+
+
+def monthly_loans_as_reported(spark: SparkSession, source_root: str, first: dt.date = FIRST_MORNING, last: dt.date = LAST_MORNING,
+                              hour: int = REPORT_HOUR, window_hours: int = RELOAD_WINDOW_HOURS) -> DataFrame:
+    """Monthly loan totals as they could be read each morning.
+
+    A row is reported from the first morning after its emission until the first
+    one that knows a later load of its file. Rows are added up per such span, so
+    only these sums are copied to the mornings, never the loans.
+    """
+    def next_morning(emitted: Column) -> Column:
+        return F.date_add((emitted - F.make_interval(hours=F.lit(hour))).cast("date"), 1)
+
+    loans = read_table(spark, source_root, "loan_trx").select("record_id", "source_file", "emitted_at", "date", "loanAmount")
+    # A file has few mornings with news: one per load.
+    news = (loans.groupBy("source_file", next_morning(F.col("emitted_at")).alias("morning")).agg(F.max("emitted_at").alias("latest"))
+            .groupBy("source_file").agg(F.collect_list(F.struct("morning", "latest")).alias("news")))
+    replaced = F.array_min(F.transform(
+        F.filter("news", lambda n: n["latest"] >= F.col("emitted_at") + F.make_interval(hours=F.lit(window_hours))),
+        lambda n: n["morning"]))
+    spans = (loans.distinct().join(news, "source_file")
+             .select(F.greatest(next_morning(F.col("emitted_at")), F.lit(first)).alias("start"),
+                     F.least(F.date_sub(replaced, 1), F.lit(last)).alias("end"), F.trunc("date", "month").alias("month"), "loanAmount")
+             .where(F.col("start") <= F.col("end"))
+             .groupBy("start", "end", "month")
+             .agg(F.count(F.lit(1)).alias("loans"), F.sum(F.coalesce(floored_amount(F.col("loanAmount")), F.lit(0.0))).alias("amount")))
+    return (spans.withColumn("reported_on", F.explode(F.sequence("start", "end")))
+            .groupBy("reported_on", "month").agg(F.sum("loans").alias("loans"), F.sum("amount").alias("amount")))

@@ -88,3 +88,40 @@ SELECT feed, count(*) FILTER (t >= TIMESTAMP '2024-03-19 07:00:00' AND t < TIMES
        count(*) FILTER (t >= TIMESTAMP '2024-02-01 08:00:00' AND t < TIMESTAMP '2024-03-01 08:00:00') AS last_month
 FROM r GROUP BY feed
 """
+
+CUSTOMER_FIELD_CHANGES_SQL = f"""
+WITH {CURRENT_LOAD_CTES},
+v AS (SELECT record_id, date, customerId, emitted_at, unnest([
+        {{'field': 'firstName', 'v': firstName}}, {{'field': 'lastName', 'v': lastName}}, {{'field': 'phone', 'v': phone}},
+        {{'field': 'email', 'v': email}}, {{'field': 'gender', 'v': gender}}, {{'field': 'address', 'v': address}},
+        {{'field': 'is_active', 'v': CAST(is_active AS VARCHAR)}}]) AS f FROM cus_cur),
+o AS (SELECT *, lag(f.v) OVER w AS old, row_number() OVER w AS n FROM v
+      WINDOW w AS (PARTITION BY customerId, f.field ORDER BY date, emitted_at, record_id))
+SELECT record_id, f.field AS field, date, customerId AS customerid, old AS old_value, f.v AS new_value
+FROM o WHERE n > 1 AND old IS DISTINCT FROM f.v
+"""
+
+MONTHLY_LOANS_AS_REPORTED_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(DATE '2024-01-02', DATE '2024-04-10', INTERVAL 1 DAY)) AS DATE) AS day),
+f AS (SELECT day, source_file, max(emitted_at) AS latest FROM m JOIN loan_trx ON emitted_at < day + INTERVAL 6 HOUR GROUP BY ALL)
+SELECT day AS reported_on, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS loans,
+       sum(CASE WHEN loanAmount IS NULL THEN 0 WHEN loanAmount < 1000 THEN 1000 ELSE loanAmount END) AS amount
+FROM f JOIN (SELECT DISTINCT ON (record_id) * FROM loan_trx) l
+  ON l.source_file = f.source_file AND emitted_at < day + INTERVAL 6 HOUR AND emitted_at > latest - INTERVAL 12 HOUR
+GROUP BY ALL
+"""
+
+LOAN_TRAINING_FEATURES_SQL = f"""
+WITH {CURRENT_LOAD_CTES},
+d AS (SELECT DISTINCT customerId, date FROM loan_cur),
+h AS (SELECT d.customerId, d.date, count(*) FILTER (l.date >= d.date - 30) AS n,
+             sum(coalesce(l.loanAmount, 0)) FILTER (l.date >= d.date - 30) AS amount, max(l.date) AS last
+      FROM d JOIN (SELECT customerId, date, loanAmount FROM loan_cur) l ON l.customerId = d.customerId AND l.date < d.date GROUP BY ALL),
+r AS (SELECT d.customerId, d.date, c.health_score, c.current_debt, c.category
+      FROM d JOIN drv_cur c ON c.customerId = d.customerId AND c.date < d.date
+      QUALIFY row_number() OVER (PARTITION BY d.customerId, d.date ORDER BY c.date DESC, c.emitted_at DESC, c.record_id DESC) = 1)
+SELECT l.record_id, l.date, l.customerId AS customerid, l.loanAmount AS loanamount, coalesce(h.n, 0) AS loans_30d,
+       coalesce(h.amount, 0.0) AS amount_30d, l.date - h.last AS days_since_loan, r.health_score, r.current_debt, r.category
+FROM loan_cur l LEFT JOIN h ON h.customerId = l.customerId AND h.date = l.date
+LEFT JOIN r ON r.customerId = l.customerId AND r.date = l.date
+"""
