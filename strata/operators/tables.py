@@ -103,12 +103,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None,
                   replaced: Iterable[str | None] | None = None, figures: Mapping[str, Column] | None = None,
-                  observation: Observation | None = None) -> DataFrame:
+                  observation: Observation | None = None, added: bool = False) -> DataFrame:
     """Write ``df`` and publish it as part of the table; returns the table.
 
     Without ``replaced`` it becomes the whole table. Else it takes the place of
     the partitions that it has rows for and of those with a value in
-    ``replaced``, and the others stay. ``df`` may read the table itself.
+    ``replaced``, and the others stay. ``df`` may read the table itself. With
+    ``added`` its rows come on top of all that the table holds.
 
     ``figures`` are aggregates of the written rows, which ``observation`` has
     afterwards. They are taken in the tasks that write, so nothing is read twice
@@ -128,9 +129,21 @@ def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: s
     found = [status.getPath() for status in files.globStatus(pattern) or []]
     new = [f"{folder.getParent().getName()}/{folder.getName()}" if partition_by else folder.getName() for folder in found]
     kept = []
-    if current and replaced is not None:
+    if current and added:
+        kept = list(current.folders)
+    elif current and replaced is not None:
         gone = {partition_value(folder) for folder in new} | set(replaced)
         kept = [folder for folder in current.folders if partition_value(folder) not in gone]
     version = Version(current.number + 1 if current else 1, df.schema, partition_by, tuple(sorted([*kept, *new])))
     publish(spark, path, version)
     return read_version(spark, path, version)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` that the current version no longer names, for whoever cleans up the storage."""
+    version = current_version(spark, path)
+    used = set(version.folders) if version else set()
+    pattern, files = _files(spark, f"{path.rstrip('/')}/{'*/' if version and version.partition_by else ''}{STAMP}=*")
+    found = [status.getPath() for status in files.globStatus(pattern) or []]
+    names = {(f"{f.getParent().getName()}/{f.getName()}" if version and version.partition_by else f.getName()): str(f) for f in found}
+    return sorted(place for name, place in names.items() if name not in used)

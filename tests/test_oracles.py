@@ -22,6 +22,7 @@ PAIRS = [
     ("strata.plans.enrich_jobs", "strata.plans.roster_sql"),
     ("strata.plans.load_jobs", "strata.plans.load_sql"),
     ("strata.plans.report_jobs", "strata.plans.report_sql"),
+    ("strata.plans.borrowers", "strata.plans.report_sql"),
 ]
 
 

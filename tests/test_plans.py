@@ -14,7 +14,8 @@ from strata.plans import warehouse as W
 from strata.session import new_run_dir
 
 JOB_MODULES = ["strata.plans.warehouse_jobs", "strata.plans.check_jobs", "strata.plans.reshape_jobs",
-               "strata.plans.enrich_jobs", "strata.plans.roster_jobs", "strata.plans.report_jobs"]
+               "strata.plans.enrich_jobs", "strata.plans.roster_jobs", "strata.plans.report_jobs",
+               "strata.plans.borrowers"]
 # Jobs that write tables or cut lineage first; their returned plans read what they wrote.
 SKIP = {"warehouse_checks", "rerun_past_day", "run_check_suite"}
 
