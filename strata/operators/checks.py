@@ -602,11 +602,38 @@ def rowcount_comparison(df: DataFrame, compare_df: DataFrame) -> DataFrame:
          .alias("fewer_failures"))
 
 
-def equality(df: DataFrame, compare_df: DataFrame, compare_columns: list[str] | None = None) -> DataFrame:
-    """Symmetric set difference tagged ``a_minus_b`` / ``b_minus_a``; NULLs equal."""
+def differing_parts(a: DataFrame, b: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of two tables in those of ``parts`` hash parts whose content differs.
+
+    One pass adds up the row hashes per part, so only sums are shuffled. Equal
+    sums mean equal rows, up to a chance of one in 2^128 per part.
+    """
+    def split(rows: DataFrame) -> DataFrame:
+        # Hashing skips NULLs, so they are hashed as flags.
+        values = [*[F.col(c) for c in rows.columns], *[F.col(c).isNull() for c in rows.columns]]
+        return rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(0), *values), F.lit(parts)).cast("int")).withColumn(
+            "_digest", F.struct(*[F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)").alias(f"h{salt}") for salt in (1, 2)]))
+
+    sides = [split(rows) for rows in (a, b)]
+    sums = [side.groupBy("_part").agg(F.struct(F.sum("_digest.h1"), F.sum("_digest.h2")).alias(name))
+            for side, name in zip(sides, ("_a", "_b"))]
+    # At most ``parts`` rows.
+    different = F.broadcast(sums[0].join(sums[1], "_part", "full_outer").where(~F.col("_a").eqNullSafe(F.col("_b"))).select("_part"))
+    first, second = [side.join(different, "_part", "left_semi").drop("_part", "_digest") for side in sides]
+    return first, second
+
+
+def equality(df: DataFrame, compare_df: DataFrame, compare_columns: list[str] | None = None, parts: int = 0) -> DataFrame:
+    """Symmetric set difference tagged ``a_minus_b`` / ``b_minus_a``; NULLs equal.
+
+    For large tables that should be nearly equal, set ``parts`` to some
+    thousands: rows are then only compared in parts whose digests differ.
+    """
     cols = compare_columns or df.columns
     a = df.select(*cols)
     b = compare_df.select(*cols)
+    if parts:
+        a, b = differing_parts(a, b, parts)
     return (a.subtract(b).select(F.lit("a_minus_b").alias("which_diff"), *cols)
             .unionByName(b.subtract(a).select(F.lit("b_minus_a").alias("which_diff"), *cols)))
 

@@ -292,7 +292,7 @@ def table_equality_check(spark: SparkSession, root: str) -> DataFrame:
     """Loan lines of each file's first load versus its current load."""
     loans = _t(spark, root, "loan_trx")
     cols = ["date", "customerId", "loanAmount"]
-    return C.equality(first_load(loans).select(*cols), current_load(loans).select(*cols))
+    return C.equality(first_load(loans).select(*cols), current_load(loans).select(*cols), parts=4096)
 
 
 def cardinality_equality_check(spark: SparkSession, root: str) -> DataFrame:

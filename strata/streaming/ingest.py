@@ -10,12 +10,14 @@ Each load replaces the target rows whose key it carries. The target keeps where
 its rows came from, and a small log beside it (``<target>__loads``) says when
 each load ran. So a later part of a load joins the earlier part instead of
 replacing it, and a micro-batch can be applied twice without any change: the
-stream's checkpoint and this make every load count exactly once.
+stream's checkpoint and this make every load count exactly once. The log has one
+folder per source file, and a micro-batch reads those of its own files and of the
+rows that it may replace. So its time does not grow with the number of past loads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,7 @@ from strata.session import ensure_checkpoint_dir
 from strata.sources.feeds import RELOAD_WINDOW_HOURS
 
 ORIGIN = ("source_file", "emitted_at", "record_id")
+LOG_SCHEMA = "source_file string, first timestamp_ntz, last timestamp_ntz"
 
 
 def load_stream(spark: SparkSession, landing: str, schema: T.StructType,
@@ -41,6 +44,17 @@ def emission_times(rows: DataFrame) -> DataFrame:
             .agg(F.min("emitted_at").alias("first"), F.max("emitted_at").alias("last")).drop("_hour"))
 
 
+def log_folder(source_file: str = "source_file") -> Column:
+    """Log folder of a source file. Two files may share one; their rows still carry the file's name."""
+    return F.xxhash64(source_file)
+
+
+def logged_times(spark: SparkSession, log: str, rows: DataFrame) -> DataFrame:
+    """Emission times of the source files of ``rows``; a micro-batch touches as many as the calendar allows."""
+    folders = [r.folder for r in rows.select(log_folder().alias("folder")).distinct().collect()]
+    return spark.read.schema(LOG_SCHEMA).parquet(*[f"{log}/folder={folder}" for folder in folders])
+
+
 def find_loads(times: DataFrame, window_hours: int = RELOAD_WINDOW_HOURS) -> DataFrame:
     """``source_file``, ``load_at`` and ``load_end`` of every load, from its emission times."""
     in_order = Window.partitionBy("source_file").orderBy("first", "last")
@@ -65,7 +79,9 @@ def apply_loan_batch(spark: SparkSession, batch: DataFrame, target: str) -> None
     ensure_checkpoint_dir(spark)
     batch = batch.checkpoint()
     log = f"{target.rstrip('/')}__loads"
-    emission_times(batch).coalesce(1).write.mode("append").parquet(log)
+    if batch.isEmpty():
+        return
+    emission_times(batch).withColumn("folder", log_folder()).coalesce(1).write.mode("append").partitionBy("folder").parquet(log)
     rows = M.clean_loans(M.bronze_loan_transactions(batch, ORIGIN), keep=ORIGIN)
     current = current_version(spark, target)
     if current is not None:
@@ -73,7 +89,8 @@ def apply_loan_batch(spark: SparkSession, batch: DataFrame, target: str) -> None
         days = [r.day for r in rows.select(F.col("date").cast("string").alias("day")).distinct().collect()]
         stored = read_version(spark, target, current, days)
         rows = rows.unionByName(match_null_safe(stored, rows, M.LOAN_KEY, "left_semi"))
-    kept = latest_load_rows(rows, find_loads(spark.read.parquet(log)), M.LOAN_KEY)
+    rows = rows.checkpoint()
+    kept = latest_load_rows(rows, find_loads(logged_times(spark, log, rows)), M.LOAN_KEY)
     upsert(spark, kept.checkpoint(), target, M.LOAN_KEY, partition_by="date")
 
 
