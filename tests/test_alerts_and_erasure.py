@@ -12,9 +12,9 @@ from strata.operators.checks import equality
 from strata.operators.tables import current_version, read_table, superseded_folders
 from strata.plans.borrowers import next_month_borrowers
 from strata.plans.erasure import FEED_TABLES, erase_customers, land_rows
-from strata.session import new_run_dir
+from strata.session import new_run_dir, path_exists
 from strata.sources.feeds import landing_schema, read_table as read_source
-from strata.streaming.alerts import closing_mark, loans_without_drivers, raise_alerts
+from strata.streaming.alerts import closing_mark, judge_due_loans, loans_without_drivers, raise_alerts
 
 NOON = dt.datetime(2024, 3, 1, 12)
 DAY, HOUR, TICK = dt.timedelta(days=1), dt.timedelta(hours=1), dt.timedelta(microseconds=1)
@@ -55,6 +55,26 @@ def test_alerts_survive_restarts_and_are_not_withdrawn(spark):
     assert land([], []) == ["l1", "l3"]
 
 
+def test_waiting_rows_are_kept_in_a_table_until_they_no_longer_matter(spark):
+    run, day = new_run_dir(spark, "test_waiting"), NOON.date()
+
+    def land(at):
+        for feed in ("loan_trx", "customer_drivers"):
+            # The driver rows belong to another customer.
+            feed_rows(spark, feed, [(f"{feed} {at}", feed, day, at)]).write.mode("append").parquet(f"{run}/{feed}")
+        raise_alerts(spark, f"{run}/loan_trx", f"{run}/customer_drivers", f"{run}/alerts", f"{run}/checkpoint")
+        return sorted(str(r.day) for r in read_table(spark, f"{run}/alerts__recent").select("day").distinct().collect())
+
+    assert land(NOON) == ["2024-03-01"]
+    assert land(NOON + 20 * DAY) == ["2024-03-01", "2024-03-21"]
+    assert land(NOON + 40 * DAY) == ["2024-03-21", "2024-04-10"]
+    assert not path_exists(spark, f"{run}/checkpoint/state")
+    # A micro-batch that comes again after a stop changes nothing.
+    before = sorted(read_table(spark, f"{run}/alerts").collect(), key=str)
+    judge_due_loans(spark, read_table(spark, f"{run}/alerts__recent").drop("day"), f"{run}/alerts")
+    assert sorted(read_table(spark, f"{run}/alerts").collect(), key=str) == before
+
+
 def test_erased_customers_stay_away_and_other_days_are_not_rewritten(spark):
     warehouse = new_run_dir(spark, "test_erasure")
     monday, tuesday = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
