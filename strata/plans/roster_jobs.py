@@ -46,10 +46,13 @@ def roster_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roster_tsv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Export the latest squads as headerless TSV, then reload them into a fixed table."""
+    """Export the latest squads as headerless TSV, then reload them into a fixed table.
+
+    The table's ids are 32-bit integers. A player whose id is larger is kept, with NULL for the id.
+    """
     run = new_run_dir(spark, "roster_tsv")
     squads = RO.latest_squads(_answers(spark, root)).select(
-        F.col("player_id").cast("int").alias("player_id"), *PLAYER_COLUMNS[1:])
+        F.col("player_id").try_cast("int").alias("player_id"), *PLAYER_COLUMNS[1:])
     FS.export_tsv(squads, f"{run}/export/team_players.tsv")
     return FS.reload_tsv(spark, f"{run}/export/team_players.tsv", RO.PLAYERS_TABLE_SCHEMA,
                          f"{run}/ods/team_players")

@@ -31,7 +31,7 @@ WHERE pl.position IN ('Goalkeeper', 'Defender', 'Midfielder', 'Attacker')
 """
 
 ROSTER_TSV_ROUNDTRIP_SQL = _LATEST + """
-SELECT CAST(pl.id AS INTEGER) AS player_id, pl.name AS name, pl.age AS age, pl.number AS number,
+SELECT TRY_CAST(pl.id AS INTEGER) AS player_id, pl.name AS name, pl.age AS age, pl.number AS number,
        pl.position AS position, pl.photo AS photo
 FROM p JOIN latest USING (team_id, response_id)
 """

@@ -6,6 +6,7 @@ Every file and row here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.periods import insert_by_period
 from strata.plans import models as M
+from strata.plans.roster_jobs import roster_tsv_roundtrip
 from strata.session import new_run_dir
 from strata.sources import files as FS
 from strata.sources import roster as RO
@@ -66,6 +68,16 @@ def test_tsv_round_trip_keeps_nulls_and_empty_text(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_players_with_large_ids_survive_the_tsv_round_trip(spark, tmp_path):
+    # A made-up squad answer.
+    body = json.dumps({"response": [{"players": [{"id": i, "name": n} for i, n in ((7, "Ann"), (2**31 - 1, "Bob"), (2**31 + 7, "Cy"))]}]})
+    answers = spark.createDataFrame([(1, 1, 200, dt.datetime(2024, 3, 1), body)],
+                                    "response_id long, team_id long, http_status int, requested_at timestamp_ntz, body string")
+    answers.write.parquet(str(tmp_path / "roster_responses.parquet"))
+    players = roster_tsv_roundtrip(spark, str(tmp_path))
+    assert {(p.player_id, p.name) for p in players.collect()} == {(7, "Ann"), (2**31 - 1, "Bob"), (None, "Cy")}
+
+
 # Made-up values that a text file could confuse with its own marks.
 ODD_TEXTS = ["", " ", None, "\\N", "\\", "a\\", "\\\\n", "two\nlines", "cr\rlf\r\nend\n", "tab\there", '"', 'say "hi"', '\\"', ",", "NULL", "é"]
 
