@@ -3,6 +3,7 @@ no cartesian products, partition pruning on date-partitioned tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import importlib
 import inspect
 import os
@@ -11,7 +12,9 @@ import pytest
 
 from strata.plans import models as M
 from strata.plans import warehouse as W
+from strata.plans.erasure import register_requests, without_erased
 from strata.session import new_run_dir
+from strata.sources.feeds import number_loads, read_table
 
 JOB_MODULES = ["strata.plans.warehouse_jobs", "strata.plans.check_jobs", "strata.plans.reshape_jobs",
                "strata.plans.enrich_jobs", "strata.plans.roster_jobs", "strata.plans.report_jobs",
@@ -48,7 +51,6 @@ def test_no_python_udf_and_no_cartesian_product(spark, data_root, job):
 
 def test_day_filter_reaches_the_scan(spark, data_root):
     feeds = W.load_feeds(spark, os.path.join(data_root, "sf0.001"))
-    import datetime as dt
     plan = _plan(M.clean_loans(feeds.loans, dt.date(2024, 3, 15)))
     pushed = [line.split("PushedFilters: ")[1] for line in plan.splitlines()
               if "FileScan parquet [date" in line][0]
@@ -56,7 +58,6 @@ def test_day_filter_reaches_the_scan(spark, data_root):
 
 
 def test_silver_reads_prune_date_partitions(spark, data_root):
-    import datetime as dt
     from pyspark.sql import functions as F
     feeds = W.load_feeds(spark, os.path.join(data_root, "sf0.001"))
     wh = new_run_dir(spark, "test_prune")
@@ -70,3 +71,18 @@ def test_projection_is_pruned_at_the_scan(spark, data_root):
     plan = _plan(check_jobs.range_check(spark, os.path.join(data_root, "sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<health_score:int,record_id:string>" in scan
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables too large to be broadcast unasked."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_files_loaded_late_do_not_land_whole_in_one_task(spark, data_root, large_tables):
+    loans = read_table(spark, os.path.join(data_root, "sf0.001"), "loan_trx")
+    plan = _plan(W.lines_changed_since(loans, ["customerId", "date"], dt.datetime(2024, 3, 16, 6)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
