@@ -86,3 +86,8 @@ def test_files_loaded_late_do_not_land_whole_in_one_task(spark, data_root, large
     loans = read_table(spark, os.path.join(data_root, "sf0.001"), "loan_trx")
     plan = _plan(W.lines_changed_since(loans, ["customerId", "date"], dt.datetime(2024, 3, 16, 6)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_loads_are_numbered_without_sorting_the_rows(spark, data_root):
+    plan = _plan(number_loads(read_table(spark, os.path.join(data_root, "sf0.001"), "loan_trx")))
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan and "rangepartitioning" not in plan
