@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
 from strata.operators.tables import current_version, read_table, read_version, write_version
 from strata.plans.warehouse import GOLD_ENRICHED, SILVER_CUSTOMERS, SILVER_DRIVERS, SILVER_LOANS
 from strata.session import ensure_checkpoint_dir
@@ -30,17 +31,23 @@ def customer_digest(customer_id: Column) -> Column:
     return F.sha2(F.lower(F.trim(customer_id)), 256)
 
 
+def erased_digests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The register, sent to the tables' rows as long as a million digests (about 100 MB) can hold it."""
+    return broadcast_if_small(read_table(spark, f"{warehouse}/{REGISTER}"), 1_000_000)
+
+
 def without_erased(spark: SparkSession, rows: DataFrame, warehouse: str) -> DataFrame:
     """``rows`` without those of registered customers. Rows without a customer id stay."""
     if current_version(spark, f"{warehouse}/{REGISTER}") is None:
         return rows
-    register = read_table(spark, f"{warehouse}/{REGISTER}")
+    register = erased_digests(spark, warehouse)
     return rows.join(register, customer_digest(rows["customerId"]) == register["digest"], "left_anti")
 
 
 def land_rows(spark: SparkSession, rows: DataFrame, warehouse: str, feed: str) -> DataFrame:
     """Add loaded rows to a feed's landing table, except those of erased customers; returns the table."""
-    return write_version(spark, without_erased(spark, rows, warehouse), f"{warehouse}/{FEED_TABLES[feed]}", "date", added=True)
+    return write_version(spark, without_erased(spark, rows, warehouse), f"{warehouse}/{FEED_TABLES[feed]}", "date", added=True,
+                         gather=False)
 
 
 def register_requests(spark: SparkSession, requests: DataFrame, warehouse: str) -> None:
@@ -60,7 +67,7 @@ def erase_from(spark: SparkSession, path: str, warehouse: str) -> DataFrame:
     """
     version = current_version(spark, path)
     table = read_version(spark, path, version)
-    register = read_table(spark, f"{warehouse}/{REGISTER}")
+    register = erased_digests(spark, warehouse)
     marked = table.select("date", customer_digest(F.col("customerId")).alias("digest")).join(
         register.withColumn("erased", F.lit(1)), "digest", "left")
     report = marked.groupBy("date").agg(F.count("erased").alias("rows_erased"),
@@ -70,7 +77,7 @@ def erase_from(spark: SparkSession, path: str, warehouse: str) -> DataFrame:
     if days:
         touched = read_version(spark, path, version, days if version.partition_by else None)
         write_version(spark, without_erased(spark, touched, warehouse), path, version.partition_by,
-                      days if version.partition_by else None)
+                      days if version.partition_by else None, gather=False)
     return report
 
 

@@ -91,3 +91,10 @@ def test_files_loaded_late_do_not_land_whole_in_one_task(spark, data_root, large
 def test_loads_are_numbered_without_sorting_the_rows(spark, data_root):
     plan = _plan(number_loads(read_table(spark, os.path.join(data_root, "sf0.001"), "loan_trx")))
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan and "rangepartitioning" not in plan
+
+
+def test_erasure_does_not_shuffle_the_rows(spark, data_root, large_tables):
+    warehouse = new_run_dir(spark, "test_erasure_plan")
+    loans = read_table(spark, os.path.join(data_root, "sf0.001"), "loan_trx")
+    register_requests(spark, loans.limit(5), warehouse)
+    assert "Exchange hashpartitioning" not in _plan(without_erased(spark, loans, warehouse))
